@@ -22,5 +22,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql,tol", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, sf001, job, sql, tol):
-    assert_rows_match(job(spark, sf001), sf001, sql, abs_tol=tol)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_job_matches_reference_sql(spark, data_root, folder, job, sql, tol):
+    data_dir = str(data_root / folder)
+    assert_rows_match(job(spark, data_dir), data_dir, sql, abs_tol=tol)

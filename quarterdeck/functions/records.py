@@ -94,7 +94,7 @@ def _typed(v: Column, key: str, dtype: str) -> Column:
     text = F.trim(F.try_variant_get(v, path, "string"))
     # A numeric string such as "12.7" does not cast straight to an integer
     # type; read it as a decimal first so the fraction truncates like a number.
-    from_text = F.coalesce(F.try_cast(text, dtype), F.try_cast(text, "decimal(38,10)").try_cast(dtype))
+    from_text = F.coalesce(text.try_cast(dtype), text.try_cast("decimal(38,10)").try_cast(dtype))
     is_number = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | kind.startswith(
         "DECIMAL"
     )

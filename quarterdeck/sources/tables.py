@@ -40,7 +40,7 @@ class TableStore:
         return f"{self.database}.{name}"
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
     def read(self, name: str, columns: Sequence[str] | None = None) -> DataFrame:
         """Read a stored table by name, optionally in a given column order."""

@@ -99,6 +99,47 @@ class TableStore:
             self.spark.sql(f"ALTER TABLE {_quote(self.qualified(name))} SET TBLPROPERTIES ({kv})")
         return int(obs.get["rows"])
 
+    def ensure(self, name: str, schema: T.StructType, partition_by: Sequence[str] = ()) -> None:
+        """Create an empty table ``name`` with ``schema`` unless it exists."""
+        if self.exists(name):
+            return
+        empty = self.spark.createDataFrame([], schema)
+        self.write(empty, name, partition_by)
+
+    def append(self, df: DataFrame, name: str, schema_mode: str = "strict") -> int:
+        """Append ``df`` to table ``name``; return the rows appended.
+
+        Columns are matched by name; table columns missing from ``df`` are
+        NULL. With ``schema_mode="merge"`` new columns are first added to the
+        table (existing rows read them as NULL); a type conflict raises.
+        """
+        current = self.read(name).schema
+        have = {f.name: f.dataType for f in current.fields}
+        new = [f for f in df.schema.fields if f.name not in have]
+        for f in df.schema.fields:
+            if f.name in have and have[f.name] != f.dataType:
+                raise TypeError(
+                    f"column {f.name!r} is {have[f.name].simpleString()} in {name} "
+                    f"but {f.dataType.simpleString()} in the new rows"
+                )
+        if new:
+            if schema_mode != "merge":
+                raise TypeError(f"new columns {[f.name for f in new]} for {name}")
+            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in new)
+            self.spark.sql(f"ALTER TABLE {_quote(self.qualified(name))} ADD COLUMNS ({cols})")
+            self.spark.catalog.refreshTable(self.qualified(name))
+        aligned = df.select(
+            *[
+                (F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType)).alias(f.name)
+                for f in self.read(name).schema.fields
+            ]
+        )
+        obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+        aligned = aligned.observe(obs, F.count(F.lit(1)).alias("rows"))
+        aligned.write.mode("append").saveAsTable(self.qualified(name))
+        self.spark.catalog.refreshTable(self.qualified(name))
+        return int(obs.get["rows"])
+
     def properties(self, name: str) -> dict[str, str]:
         rows = self.spark.sql(f"SHOW TBLPROPERTIES {_quote(self.qualified(name))}").collect()
         return {r.key: r.value for r in rows}

@@ -83,7 +83,9 @@ class TableStore:
         path = f"{self.root}/{name}/v-{uuid.uuid4().hex[:12]}"
         writer = df.write.format("parquet").mode("overwrite").option("path", path)
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
+            # Stored with the table, so later partition overwrites (see
+            # overwrite_partitions) replace only the partitions they write.
+            writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
         staged = f"{name}__staged_{uuid.uuid4().hex[:8]}"
         writer.saveAsTable(self.qualified(staged))
         # Swap the catalog entry only after the new version is fully written.
@@ -140,6 +142,42 @@ class TableStore:
         self.spark.catalog.refreshTable(self.qualified(name))
         return int(obs.get["rows"])
 
+    def overwrite_partitions(self, df: DataFrame, name: str) -> int:
+        """Replace only the partitions of ``name`` that ``df`` has rows for.
+
+        ``df`` is first staged under the table's folder, so it may be computed
+        from the very partitions it replaces; the staged rows then go in with
+        dynamic partition overwrite, which swaps each partition when the job
+        commits.
+        """
+        schema = self.read(name).schema
+        cols = [f.name for f in schema.fields]
+        staged = f"{self.root}/{name}/_staged-{uuid.uuid4().hex[:12]}"
+        df.select(*cols).write.mode("errorifexists").parquet(staged)
+        obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+        part_cols = [f.name for f in schema.fields][-self._partition_count(name):]
+        rows = self.spark.read.schema(schema).parquet(staged).select(*cols)
+        # One writer task per partition value keeps each partition to few files.
+        rows = rows.repartition(*part_cols).observe(obs, F.count(F.lit(1)).alias("rows"))
+        if self.properties_of_storage(name).get("partitionOverwriteMode") != "dynamic":
+            raise ValueError(f"{name} was not created for partition overwrites")
+        rows.write.mode("overwrite").insertInto(self.qualified(name))
+        self.spark.catalog.refreshTable(self.qualified(name))
+        return int(obs.get["rows"])
+
+    def _partition_count(self, name: str) -> int:
+        cols = self.spark.catalog.listColumns(self.qualified(name))
+        return sum(1 for c in cols if c.isPartition)
+
+    def properties_of_storage(self, name: str) -> dict[str, str]:
+        """Storage options recorded with the table."""
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(self.qualified(name))}").collect()
+        for r in rows:
+            if r.col_name == "Storage Properties":
+                body = r.data_type.strip("[]")
+                return dict(kv.split("=", 1) for kv in body.split(", ") if "=" in kv)
+        return {}
+
     def properties(self, name: str) -> dict[str, str]:
         rows = self.spark.sql(f"SHOW TBLPROPERTIES {_quote(self.qualified(name))}").collect()
         return {r.key: r.value for r in rows}

@@ -68,3 +68,10 @@ def assert_rows_match(spark_df, data_dir: str, sql: str, abs_tol: float = 1e-9):
     exp_s = sorted(expected, key=_key)
     for g, e in zip(got_s, exp_s):
         assert all(_close(a, b, abs_=abs_tol) for a, b in zip(g, e)), (g, e)
+
+
+def assert_same(a, b):
+    """Two Spark DataFrames hold the same columns and the same multiset of rows."""
+    assert a.columns == b.columns, (a.columns, b.columns)
+    assert a.exceptAll(b).count() == 0
+    assert b.exceptAll(a).count() == 0

@@ -201,14 +201,19 @@ def read_landed_files(spark: SparkSession, root: str) -> DataFrame:
     return lines_of_files(raw, base)
 
 
-def lines_of_files(raw: DataFrame, base: str) -> DataFrame:
-    """Split whole-file text rows (with ``_metadata``) into numbered lines."""
+def lines_of_files(raw: DataFrame, label: str, root_name: str | None = None) -> DataFrame:
+    """Split whole-file text rows (with ``_metadata``) into numbered lines.
+
+    ``file_path`` is ``label`` followed by the path below the folder named
+    ``root_name`` (by default ``label`` itself).
+    """
+    root_name = root_name or label
     meta = raw.select(
         F.col("_metadata.file_path").alias("abs_path"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.split(F.regexp_replace("value", r"\n$", ""), "\n").alias("ls"),
     )
-    rel = F.concat(F.lit(base + "/"), F.substring_index("abs_path", f"/{base}/", -1))
+    rel = F.concat(F.lit(label + "/"), F.substring_index("abs_path", f"/{root_name}/", -1))
     return meta.select(
         rel.alias("file_path"), F.posexplode("ls").alias("pos", "line"), "landed_at"
     ).select("file_path", (F.col("pos") + 1).cast("int").alias("line_no"), "line", "landed_at")

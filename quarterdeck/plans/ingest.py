@@ -19,7 +19,8 @@ from quarterdeck.schemas import (
     SILVER_COLUMNS,
     SILVER_EXPECTATIONS,
 )
-from quarterdeck.sources import pages
+from quarterdeck.session import new_run_dir
+from quarterdeck.sources import landing_writer, pages
 from quarterdeck.sources.raw import read_raw
 
 FINANCIALS_COLUMNS = [n for n, _ in FINANCIALS_FIELDS]
@@ -230,3 +231,25 @@ def declared_tables_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
     counted = row_counts({name: store.read(name) for name, _, _ in layers})
     quality = F.create_map(*[x for name, q, _ in layers for x in (F.lit(name), F.lit(q))])
     return counted.select("table_name", quality[F.col("table_name")].alias("quality"), "row_count")
+
+
+def latest_records(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """``(dataset, record)`` for the records of each endpoint's latest fetch run."""
+    responses = api_pages(spark, raw_dir)
+    latest = pages.latest_runs(responses).select("run_id")
+    recs = pages.scan_records(responses.join(latest, "run_id", "left_semi"))
+    return recs.select(F.col("endpoint").alias("dataset"), "record")
+
+
+def land_ndjson(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Land each endpoint's latest records as ndjson files; read the files back."""
+    root = f"{new_run_dir(spark, 'land_ndjson')}/landing"
+    landing_writer.land_records(latest_records(spark, raw_dir), root, "ndjson").count()
+    return landing_writer.read_ndjson_landing(spark, root)
+
+
+def land_json_array(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Land each endpoint's latest records as gzip JSON-array files; read them back."""
+    root = f"{new_run_dir(spark, 'land_json_array')}/landing"
+    landing_writer.land_records(latest_records(spark, raw_dir), root, "arrays").count()
+    return landing_writer.read_array_landing(spark, root)

@@ -12,7 +12,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,8 +69,8 @@ class TableStore:
         ``"merge"`` keeps the union of old and new columns, old ones first,
         NULL where a side lacks a column, and fails on a type conflict.
         Partitioned writes ask AQE to rebalance by the partition columns, so
-        each partition's files stay few and evenly sized. The row count is
-        observed during the write instead of recounted afterwards.
+        each partition's files stay few and evenly sized. The row count comes
+        from the stored files' footers.
         """
         if schema_mode == "merge" and self.exists(name):
             df = merge_schema(self.read(name).schema, df)
@@ -78,8 +78,6 @@ class TableStore:
             raise ValueError(f"unknown schema_mode {schema_mode!r}")
         if partition_by:
             df = df.hint("rebalance", *partition_by)
-        obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-        df = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         path = f"{self.root}/{name}/v-{uuid.uuid4().hex[:12]}"
         writer = df.write.format("parquet").mode("overwrite").option("path", path)
         if partition_by:
@@ -99,7 +97,7 @@ class TableStore:
         if props:
             kv = ", ".join(f"{_sql_string(k)} = {_sql_string(v)}" for k, v in props.items())
             self.spark.sql(f"ALTER TABLE {_quote(self.qualified(name))} SET TBLPROPERTIES ({kv})")
-        return int(obs.get["rows"])
+        return self.read(name).count()
 
     def ensure(self, name: str, schema: T.StructType, partition_by: Sequence[str] = ()) -> None:
         """Create an empty table ``name`` with ``schema`` unless it exists."""
@@ -136,11 +134,10 @@ class TableStore:
                 for f in self.read(name).schema.fields
             ]
         )
-        obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-        aligned = aligned.observe(obs, F.count(F.lit(1)).alias("rows"))
-        aligned.write.mode("append").saveAsTable(self.qualified(name))
+        staged = self._stage(aligned, name)
+        staged.write.mode("append").saveAsTable(self.qualified(name))
         self.spark.catalog.refreshTable(self.qualified(name))
-        return int(obs.get["rows"])
+        return staged.count()
 
     def overwrite_partitions(self, df: DataFrame, name: str) -> int:
         """Replace only the partitions of ``name`` that ``df`` has rows for.
@@ -152,18 +149,25 @@ class TableStore:
         """
         schema = self.read(name).schema
         cols = [f.name for f in schema.fields]
-        staged = f"{self.root}/{name}/_staged-{uuid.uuid4().hex[:12]}"
-        df.select(*cols).write.mode("errorifexists").parquet(staged)
-        obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+        staged = self._stage(df.select(*cols), name)
         part_cols = [f.name for f in schema.fields][-self._partition_count(name):]
-        rows = self.spark.read.schema(schema).parquet(staged).select(*cols)
         # One writer task per partition value keeps each partition to few files.
-        rows = rows.repartition(*part_cols).observe(obs, F.count(F.lit(1)).alias("rows"))
+        rows = staged.repartition(*part_cols)
         if self.properties_of_storage(name).get("partitionOverwriteMode") != "dynamic":
             raise ValueError(f"{name} was not created for partition overwrites")
         rows.write.mode("overwrite").insertInto(self.qualified(name))
         self.spark.catalog.refreshTable(self.qualified(name))
-        return int(obs.get["rows"])
+        return staged.count()
+
+    def _stage(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` once under the table's folder and return it read back.
+
+        Later steps (the swap into the table, the row count) read these files
+        instead of recomputing ``df``; Parquet counts come from file footers.
+        """
+        path = f"{self.root}/{name}/_staged-{uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def _partition_count(self, name: str) -> int:
         cols = self.spark.catalog.listColumns(self.qualified(name))

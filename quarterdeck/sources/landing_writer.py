@@ -10,7 +10,6 @@ file; a landing never overwrites an existing file.
 from __future__ import annotations
 
 import datetime as dt
-import gzip
 from collections.abc import Iterator
 
 import pandas as pd
@@ -58,12 +57,19 @@ def land_records(
     if any(f"_{stamp}_" in info.base_name for info in existing):
         raise FileExistsError(f"files stamped {stamp} already exist under {root}")
 
+    # The writer runs in executor Python workers; it refers to nothing from
+    # this package, so executors need only pyarrow and pandas.
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import gzip as gzip_
+        from pyarrow import fs as pafs
         from pyspark import TaskContext
 
         ctx = TaskContext.get()
         part, attempt = ctx.partitionId(), ctx.attemptNumber()
-        fs_, base_ = _filesystem(root)
+        if "://" in root or root.startswith("file:"):
+            fs_, base_ = pafs.FileSystem.from_uri(root)
+        else:
+            fs_, base_ = pafs.LocalFileSystem(), root
         buffers: dict[str, list[str]] = {}
         for pdf in batches:
             for ds, group in pdf.groupby("dataset", sort=False):
@@ -80,7 +86,7 @@ def land_records(
                 lines = [
                     "[" + ",".join(recs[i:i + array_size]) + "]\n" for i in range(0, len(recs), array_size)
                 ]
-                payload = gzip.compress("".join(lines).encode("utf-8"))
+                payload = gzip_.compress("".join(lines).encode("utf-8"))
             with fs_.open_output_stream(tmp) as f:
                 f.write(payload)
             if fs_.get_file_info(final).type.name == "NotFound":

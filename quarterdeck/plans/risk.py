@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterdeck.operators import risk
@@ -36,7 +36,6 @@ def failure_risk_model(spark: SparkSession, raw_dir: str, holdout_share: float =
     model = risk.fit_risk_model(labeled)
     latest = risk.latest_per_bank(feats)
     scored = risk.score(model, latest).select("cert", "report_date", "risk_score")
-    # One row per bank: the global rank sorts a bank-sized table, not filings.
-    ranked = scored.withColumn("risk_rank", F.rank().over(Window.orderBy(F.col("risk_score").desc())))
     store.write(spark.createDataFrame([(auc,)], "holdout_auc double"), "model_evaluation")
-    return ranked.select("cert", "report_date", "risk_score", F.col("risk_rank").cast("int"))
+    store.write(scored, "risk_scores")
+    return store.read("risk_scores")

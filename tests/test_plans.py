@@ -25,8 +25,11 @@ def test_no_python_udf_and_partitioned_windows(spark, sf0001, job):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     windows = [ln for ln in plan.splitlines() if ln.lstrip(" +-:").startswith("Window [")]
     for line in windows:
-        # The physical node prints "Window [functions], [partition keys], [order]".
-        assert "], [], [" not in line, line
+        # windowspecdefinition(...) lists partition keys first, then sort
+        # orders (ASC/DESC), then the frame: a partitioned window starts with a key.
+        for spec in line.split("windowspecdefinition(")[1:]:
+            first = spec.split(",", 1)[0]
+            assert not (" ASC" in first or " DESC" in first or first.startswith(("specifiedwindowframe", "unspecifiedframe"))), line
 
 
 def test_dedup_limits_before_the_shuffle(spark, sf0001):

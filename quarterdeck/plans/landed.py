@@ -60,11 +60,26 @@ def scan_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # --- document tables ---------------------------------------------------------
 
+DOCUMENT_DDL = (
+    "dataset STRING, source_file STRING, line_no INT, item_no INT, raw_data STRING, "
+    "loaded_at TIMESTAMP DEFAULT current_timestamp()"
+)
+
+
+def ensure_bronze_tables(store: TableStore, datasets: Sequence[str] = DATASETS) -> list[str]:
+    """Create the store's database and one raw document table per dataset if absent.
+
+    ``loaded_at`` defaults to the time of the insert.
+    """
+    for ds in datasets:
+        store.ensure_ddl(f"raw_{ds}", DOCUMENT_DDL)
+    return [f"raw_{ds}" for ds in datasets]
+
+
 def document_store(spark: SparkSession, name: str) -> TableStore:
     """A store with one raw document table per dataset, created if absent."""
     store = _store(spark, name)
-    for ds in DATASETS:
-        store.ensure(f"raw_{ds}", DOCUMENT_SCHEMA)
+    ensure_bronze_tables(store)
     return store
 
 

@@ -106,6 +106,18 @@ class TableStore:
         empty = self.spark.createDataFrame([], schema)
         self.write(empty, name, partition_by)
 
+    def ensure_ddl(self, name: str, columns: str) -> None:
+        """Create table ``name`` from a SQL column list (defaults allowed) unless it exists.
+
+        For example ``"raw_data STRING, loaded_at TIMESTAMP DEFAULT current_timestamp()"``:
+        rows inserted without ``loaded_at`` get the insert time.
+        """
+        path = f"{self.root}/{name}/v-{uuid.uuid4().hex[:12]}"
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {_quote(self.qualified(name))} ({columns}) "
+            f"USING parquet LOCATION {_sql_string(path)}"
+        )
+
     def append(self, df: DataFrame, name: str, schema_mode: str = "strict") -> int:
         """Append ``df`` to table ``name``; return the rows appended.
 

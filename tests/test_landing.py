@@ -153,3 +153,17 @@ def test_load_files_institutions(spark, data_root, folder):
     df = landed.bronze_load_files(spark, d)
     assert df.columns == [*cols, "_source_file", "line_no"]
     assert sorted((tuple(r) for r in df.collect()), key=repr) == sorted(want, key=repr)
+
+
+def test_bronze_tables_default_load_time(spark):
+    from quarterdeck.plans.medallion import _store
+
+    store = _store(spark, "test_bronze_tables")
+    names = landed.ensure_bronze_tables(store)
+    assert names == [f"raw_{d}" for d in landed.DATASETS]
+    landed.ensure_bronze_tables(store)  # a second call changes nothing
+    table = store.qualified("raw_failures")
+    spark.sql(f"INSERT INTO {table} (dataset, source_file, line_no, item_no, raw_data) "
+              "VALUES ('failures', 'f.json', 1, 0, '{}')")
+    row = spark.table(table).first()
+    assert row.loaded_at is not None and row.raw_data == "{}"

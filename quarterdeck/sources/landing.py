@@ -143,21 +143,34 @@ def field_drift(lines: DataFrame) -> DataFrame:
     """Per (dataset, upper-cased field): first file, files, records holding it, JSON nulls.
 
     Records are every parsed ndjson line and array element, envelope removed.
+    Each record's keys are upper-cased and merged inside the row (a key is
+    null only if every spelling of it is null), so the shuffle carries one
+    partial count per (dataset, field, file), not one row per record field.
     """
     recs = records(parsed_lines(lines))
-    kv = recs.select(
-        "dataset", "file_path", "line_no", "item_no", "landed_at",
-        F.explode(F.try_variant_get("rec", "$", "map<string,variant>")).alias("k", "v"),
+    m = F.try_variant_get("rec", "$", "map<string,variant>")
+    keys = F.array_distinct(F.transform(F.map_keys(m), lambda k: F.upper(k)))
+    per_key = F.transform(
+        keys,
+        lambda key: F.struct(
+            key.alias("field"),
+            F.forall(
+                F.filter(F.map_entries(m), lambda e: F.upper(e["key"]) == key),
+                lambda e: F.is_variant_null(e["value"]),
+            ).alias("is_null"),
+        ),
     )
-    per_rec = kv.groupBy("dataset", F.upper("k").alias("field"), "file_path", "line_no", "item_no").agg(
+    kv = recs.select("dataset", "file_path", "landed_at", F.explode(per_key).alias("f"))
+    per_file = kv.groupBy("dataset", F.col("f.field").alias("field"), "file_path").agg(
         F.max("landed_at").alias("landed_at"),
-        F.min(F.is_variant_null("v")).alias("is_null"),
+        F.count(F.lit(1)).alias("records"),
+        F.count_if("f.is_null").alias("null_records"),
     )
-    out = per_rec.groupBy("dataset", "field").agg(
+    out = per_file.groupBy("dataset", "field").agg(
         F.min(F.struct("landed_at", "file_path")).alias("first"),
-        F.countDistinct("file_path").alias("files"),
-        F.count(F.lit(1)).alias("records"),
-        F.count_if("is_null").alias("null_records"),
+        F.count(F.lit(1)).alias("files"),
+        F.sum("records").cast("bigint").alias("records"),
+        F.sum("null_records").cast("bigint").alias("null_records"),
     )
     return out.select(
         "dataset", "field", F.col("first.file_path").alias("first_file"), "files", "records",

@@ -6,7 +6,7 @@ import datetime as dt
 import json
 from decimal import Decimal
 
-from tests.brute_pages import canon, convert, load, unwrap
+from tests.brute_pages import canon, convert, unwrap
 
 WS = " \t\n\r\x0b\x0c"
 

@@ -1,7 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from quarterdeck.functions import compact_date, fiscal_quarter, safe_divide
 from quarterdeck.functions.records import field, parse_json_value, unwrap
 from quarterdeck.functions.sql import register_sql_functions

@@ -248,14 +248,16 @@ INSTITUTION_LOAD_COLUMNS = [
 def bronze_load_files(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Load landed ndjson files of four datasets into widening bronze tables; show institutions.
 
-    The load runs twice over the same folder; the second run adds nothing.
+    Running the load again over the same files adds nothing (see
+    ``load_ndjson_files``).
     """
     store = _store(spark, "bronze_load_files")
-    lines = landing_lines(spark, raw_dir)
-    load_ndjson_files(store, lines, LOAD_FILE_DATASETS)
-    again = load_ndjson_files(store, lines, LOAD_FILE_DATASETS)
-    if any(again.values()):
-        raise RuntimeError(f"a rerun over the same files added rows: {again}")
+    load_ndjson_files(store, landing_lines(spark, raw_dir), LOAD_FILE_DATASETS)
+    return institutions_view(store)
+
+
+def institutions_view(store: TableStore) -> DataFrame:
+    """The loaded institutions table in its published column order."""
     table = store.read("bronze_institutions")
     cols = [
         (F.col(c) if c in table.columns else F.lit(None).cast("string")).alias(c)

@@ -167,3 +167,26 @@ def test_bronze_tables_default_load_time(spark):
               "VALUES ('failures', 'f.json', 1, 0, '{}')")
     row = spark.table(table).first()
     assert row.loaded_at is not None and row.raw_data == "{}"
+
+
+def test_load_files_rerun_adds_nothing_and_new_fields_widen(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from quarterdeck.plans.medallion import _store
+    from quarterdeck.sources.raw import read_raw
+
+    store = _store(spark, "test_load_files")
+    lines = read_raw(spark, sf001, "landing_lines")
+    first = landed.load_ndjson_files(store, lines, landed.LOAD_FILE_DATASETS)
+    assert first["institutions"] > 0
+    assert landed.load_ndjson_files(store, lines, landed.LOAD_FILE_DATASETS) == {d: 0 for d in landed.LOAD_FILE_DATASETS}
+    # Made-up later file for the test: it adds a ZIP field.
+    later = spark.createDataFrame(
+        [("landing/ndjson/institutions/institutions_20990101T000000Z.json", 1,
+          '{"CERT": 9, "NAME": "Test Bank", "ZIP": "01234"}', None)],
+        "file_path string, line_no int, line string, landed_at timestamp",
+    ).withColumn("landed_at", F.current_timestamp())
+    assert landed.load_ndjson_files(store, later, ["institutions"]) == {"institutions": 1}
+    table = store.read("bronze_institutions")
+    assert table.filter(F.col("ZIP").isNotNull()).count() == 1
+    assert table.filter(F.col("ZIP").isNull()).count() == first["institutions"]

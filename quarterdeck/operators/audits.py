@@ -149,3 +149,42 @@ def bank_profiles(gold: DataFrame) -> DataFrame:
         F.avg("nim").alias("avg_nim"),
         F.max("total_assets").alias("max_total_assets"),
     )
+
+
+def capital_watchlist(gold: DataFrame, minimum: float = 8.0, drop: float = 2.0) -> DataFrame:
+    """Filings whose tier-1 capital ratio is under ``minimum`` or fell ``drop`` points or more.
+
+    The prior filing is gold's prior row (same bank, previous report date,
+    spanning missing quarters).
+    """
+    prior = F.lag("tier1_capital_ratio", 1).over(period_window())
+    rows = gold.select("cert", "report_date", "tier1_capital_ratio", "peer_group", prior.alias("prior_ratio"))
+    rows = rows.filter(F.col("cert").isNotNull() & F.col("report_date").isNotNull())
+    change = F.col("tier1_capital_ratio") - F.col("prior_ratio")
+    out = rows.select(
+        "cert", "report_date", "tier1_capital_ratio",
+        F.col("prior_ratio").alias("prior_tier1_capital_ratio"),
+        change.alias("ratio_change"),
+        F.coalesce(F.col("tier1_capital_ratio") < minimum, F.lit(False)).alias("below_minimum"),
+        F.coalesce(change <= -drop, F.lit(False)).alias("sharp_drop"),
+        "peer_group",
+    )
+    return out.filter(F.col("below_minimum") | F.col("sharp_drop"))
+
+
+def balance_growth_qoq(gold: DataFrame) -> DataFrame:
+    """Quarter-over-quarter growth of deposits and net loans per filing, in percent.
+
+    Growth is against the prior row, NULL unless the prior value is positive.
+    """
+    w = period_window()
+    prior_dep = F.lag("total_deposits", 1).over(w)
+    prior_loans = F.lag("net_loans", 1).over(w)
+    return gold.select(
+        "cert", "report_date", "total_deposits",
+        prior_dep.alias("prior_deposits"),
+        pct_change("total_deposits", prior_dep).alias("deposits_qoq_chg"),
+        "net_loans",
+        prior_loans.alias("prior_net_loans"),
+        pct_change("net_loans", prior_loans).alias("loans_qoq_chg"),
+    )

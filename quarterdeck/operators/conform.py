@@ -59,3 +59,29 @@ def publish(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def with_metric(df: DataFrame, column: str) -> DataFrame:
     """Keep rows where ``column`` holds a value."""
     return df.filter(F.col(column).isNotNull())
+
+
+def stamp_batch(
+    df: DataFrame, source: str, at: Column | None = None, prefix: str = "", batch_format: str = "yyyyMMdd_HHmmss"
+) -> DataFrame:
+    """Add ingest audit columns: ingest time, a constant source tag and a batch id.
+
+    ``at`` defaults to the query's current time; the batch id is ``at``
+    formatted in the session time zone (UTC for the jobs here). ``prefix``
+    (such as ``"_"``) is put before each audit column name.
+    """
+    at = F.current_timestamp() if at is None else at
+    return df.withColumns(
+        {
+            f"{prefix}ingested_at": at,
+            f"{prefix}source": F.lit(source),
+            f"{prefix}batch_id": F.date_format(at, batch_format),
+        }
+    )
+
+
+def stamp_file(df: DataFrame, file_col: str = "_source_file", time_col: str = "_loaded_at") -> DataFrame:
+    """Add the source file name and the load time to rows read from files."""
+    return df.withColumns(
+        {file_col: F.col("_metadata.file_name"), time_col: F.current_timestamp()}
+    )

@@ -168,3 +168,13 @@ def summary_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
         "silver_assets",
         (F.col("summary_assets") - F.col("silver_assets")).alias("asset_gap"),
     )
+
+
+def capital_watchlist(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Filings with a tier-1 capital ratio under 8% or down 2 points or more on the prior filing."""
+    return audits.capital_watchlist(gold_of(spark, raw_dir))
+
+
+def deposit_growth_qoq(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Quarter-over-quarter deposit and loan growth per bank filing."""
+    return audits.balance_growth_qoq(gold_of(spark, raw_dir))

@@ -208,3 +208,29 @@ SELECT coalesce(a.report_date, b.report_date) AS report_date,
   b.silver_banks::BIGINT AS silver_banks, b.silver_assets::BIGINT AS silver_assets,
   (a.summary_assets - b.silver_assets)::BIGINT AS asset_gap
 FROM a FULL OUTER JOIN b ON a.report_date = b.report_date"""
+
+CAPITAL_WATCHLIST = f"""
+{GOLD_ROWS},
+p AS (
+  SELECT cert, report_date, tier1_capital_ratio, peer_group,
+    lag(tier1_capital_ratio) OVER (PARTITION BY cert ORDER BY report_date ASC NULLS FIRST) AS prior_ratio
+  FROM gold)
+SELECT cert, report_date, tier1_capital_ratio, prior_ratio AS prior_tier1_capital_ratio,
+  tier1_capital_ratio - prior_ratio AS ratio_change,
+  coalesce(tier1_capital_ratio < 8.0, false) AS below_minimum,
+  coalesce(tier1_capital_ratio - prior_ratio <= -2.0, false) AS sharp_drop,
+  peer_group
+FROM p
+WHERE cert IS NOT NULL AND report_date IS NOT NULL
+  AND (coalesce(tier1_capital_ratio < 8.0, false) OR coalesce(tier1_capital_ratio - prior_ratio <= -2.0, false))"""
+
+DEPOSIT_GROWTH_QOQ = f"""
+{GOLD_ROWS},
+p AS (
+  SELECT *, lag(total_deposits) OVER w AS prior_deposits, lag(net_loans) OVER w AS prior_net_loans
+  FROM gold WINDOW w AS (PARTITION BY cert ORDER BY report_date ASC NULLS FIRST))
+SELECT cert, report_date, total_deposits, prior_deposits,
+  CASE WHEN prior_deposits > 0 THEN (total_deposits - prior_deposits) / prior_deposits * 100 END AS deposits_qoq_chg,
+  net_loans, prior_net_loans,
+  CASE WHEN prior_net_loans > 0 THEN (net_loans - prior_net_loans) / prior_net_loans * 100 END AS loans_qoq_chg
+FROM p"""

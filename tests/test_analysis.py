@@ -20,6 +20,8 @@ CASES = [
     (analysis.institution_scd2, analysis_sql.INSTITUTION_SCD2, 1e-9),
     (analysis.history_action_counts, analysis_sql.HISTORY_ACTION_COUNTS, 1e-9),
     (analysis.summary_reconciliation, analysis_sql.SUMMARY_RECONCILIATION, 1e-9),
+    (analysis.capital_watchlist, analysis_sql.CAPITAL_WATCHLIST, 1e-9),
+    (analysis.deposit_growth_qoq, analysis_sql.DEPOSIT_GROWTH_QOQ, 1e-9),
 ]
 
 

@@ -37,3 +37,20 @@ def test_json_fields_case_envelope_and_numeric_text(spark):
     v = unwrap(parse_json_value("s", kind="object"))
     rows = df.select(field(v, "CERT", "bigint"), field(v, "ASSET", "bigint"), field(v, "REPDTE", "string")).collect()
     assert [tuple(r) for r in rows] == [(12, 12, "20230331"), (7, -3, "x"), (5, None, None), (None, None, None)]
+
+
+def test_stamps(spark, tmp_path):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from quarterdeck.operators.conform import stamp_batch, stamp_file
+
+    df = spark.createDataFrame([(1,)], "k int")
+    at = F.lit(dt.datetime(2024, 5, 6, 7, 8, 9)).cast("timestamp")
+    row = stamp_batch(df, "api/financials", at, prefix="_").first()
+    assert (row._source, row._batch_id) == ("api/financials", "20240506_070809")
+    path = tmp_path / "x.json"
+    path.write_text('{"k": 1}\n')
+    read = stamp_file(spark.read.json(str(path))).first()
+    assert read._source_file == "x.json" and read._loaded_at is not None

@@ -125,9 +125,10 @@ def fetch_latest(
     run = pages.latest_runs(responses, [endpoint])
     mine = responses.join(run.select("run_id"), "run_id", "left_semi")
     accepted = pages.accepted_pages(mine)
-    chain = pages.chain_state(accepted).join(pages.requested_extent(mine), "run_id")
-    stats = mine.agg(F.max("fetched_at").alias("last_at")).collect()[0]
-    state = chain.collect()
+    extent = pages.requested_extent(mine).join(
+        mine.groupBy("run_id").agg(F.max("fetched_at").alias("last_at")), "run_id"
+    )
+    state = pages.chain_state(accepted).join(extent, "run_id").collect()
     if not state:
         raise IncompleteFetch(f"no accepted page for the latest {endpoint} run")
     s = state[0]
@@ -141,7 +142,7 @@ def fetch_latest(
         )
     recs = pages.page_records(mine, accepted)
     recs = recs.filter(F.col("page_offset") + F.col("item_no") < F.lit(min(need, cap)))
-    return recs, stats.last_at
+    return recs, s.last_at
 
 
 def bronze_financials_from_api(

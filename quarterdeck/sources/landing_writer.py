@@ -58,9 +58,10 @@ def land_records(
         raise FileExistsError(f"files stamped {stamp} already exist under {root}")
 
     # The writer runs in executor Python workers; it refers to nothing from
-    # this package, so executors need only pyarrow and pandas.
+    # this package, so executors need only pyarrow and pandas. Records stream
+    # straight into the files, so a partition is never held in memory.
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import gzip as gzip_
+        import pyarrow as pa
         from pyarrow import fs as pafs
         from pyspark import TaskContext
 
@@ -70,31 +71,45 @@ def land_records(
             fs_, base_ = pafs.FileSystem.from_uri(root)
         else:
             fs_, base_ = pafs.LocalFileSystem(), root
-        buffers: dict[str, list[str]] = {}
+        ext = "json.gz" if style == "arrays" else "json"
+        open_files: dict[str, list] = {}
+
+        def sink(ds: str) -> list:
+            if ds not in open_files:
+                final = f"{base_}/{ds}/{ds}_{stamp}_{part:05d}.{ext}"
+                tmp = f"{final}.inprogress-{attempt}"
+                fs_.create_dir(f"{base_}/{ds}", recursive=True)
+                raw = fs_.open_output_stream(tmp)
+                out = pa.CompressedOutputStream(raw, "gzip") if style == "arrays" else raw
+                # [stream, final path, temp path, records written, records in the open array]
+                open_files[ds] = [out, final, tmp, 0, 0]
+            return open_files[ds]
+
         for pdf in batches:
             for ds, group in pdf.groupby("dataset", sort=False):
-                buffers.setdefault(ds, []).extend(group["record"].tolist())
+                f = sink(ds)
+                for rec in group["record"]:
+                    if style == "ndjson":
+                        f[0].write((rec + "\n").encode("utf-8"))
+                    else:
+                        sep = "[" if f[4] == 0 else ","
+                        f[0].write((sep + rec).encode("utf-8"))
+                        f[4] += 1
+                        if f[4] == array_size:
+                            f[0].write(b"]\n")
+                            f[4] = 0
+                    f[3] += 1
         out = []
-        for ds, recs in buffers.items():
-            ext = "json.gz" if style == "arrays" else "json"
-            final = f"{base_}/{ds}/{ds}_{stamp}_{part:05d}.{ext}"
-            tmp = f"{final}.inprogress-{attempt}"
-            fs_.create_dir(f"{base_}/{ds}", recursive=True)
-            if style == "ndjson":
-                payload = "".join(r + "\n" for r in recs).encode("utf-8")
-            else:
-                lines = [
-                    "[" + ",".join(recs[i:i + array_size]) + "]\n" for i in range(0, len(recs), array_size)
-                ]
-                payload = gzip_.compress("".join(lines).encode("utf-8"))
-            with fs_.open_output_stream(tmp) as f:
-                f.write(payload)
+        for ds, (stream, final, tmp, n, pending) in open_files.items():
+            if style == "arrays" and pending:
+                stream.write(b"]\n")
+            stream.close()
             if fs_.get_file_info(final).type.name == "NotFound":
                 fs_.move(tmp, final)
             else:
                 # An earlier attempt of this task already moved identical content in.
                 fs_.delete_file(tmp)
-            out.append((ds, final, len(recs)))
+            out.append((ds, final, n))
         yield pd.DataFrame(out, columns=["dataset", "file_path", "records"])
 
     written = records.select("dataset", "record").mapInPandas(

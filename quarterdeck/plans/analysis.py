@@ -9,7 +9,7 @@ from quarterdeck.functions.dates import compact_date
 from quarterdeck.operators import audits, dimensions
 from quarterdeck.operators.conform import conform
 from quarterdeck.operators.quality import reason_counts, with_reasons
-from quarterdeck.plans.medallion import _store, filings, gold_of, silver_of
+from quarterdeck.plans.medallion import run_store, filings, gold_of, silver_of
 from quarterdeck.sources.raw import read_raw
 
 
@@ -20,7 +20,7 @@ def bronze_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
     their reasons list, to the quarantine table. The two row counts are
     observed during the writes and must add up to the input.
     """
-    store = _store(spark, "bronze_quarantine")
+    store = run_store(spark, "bronze_quarantine")
     raw = filings(spark, raw_dir)
     tagged = with_reasons(raw)
     n_clean = store.write(tagged.filter(F.size("reasons") == 0).drop("reasons"), "bronze_clean")
@@ -76,7 +76,7 @@ def institutions_upsert(spark: SparkSession, raw_dir: str) -> DataFrame:
     Matched banks update when the pull wins, new banks are inserted, and no
     stored bank is deleted.
     """
-    store = _store(spark, "institutions_upsert")
+    store = run_store(spark, "institutions_upsert")
     pulls = read_raw(spark, raw_dir, "institutions")
     empty = dimensions.current_institutions(pulls.limit(0))
     store.write(empty, "institutions")

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from quarterdeck.operators.dedup import keep_latest
 from quarterdeck.operators.panel import gold_metrics
-from quarterdeck.plans.medallion import SILVER_FLAGGED_COLUMNS, _store, build_silver, filings
+from quarterdeck.plans.medallion import SILVER_FLAGGED_COLUMNS, run_store, build_silver, filings
 from quarterdeck.schemas import GOLD_COLUMNS, SILVER_KEYS, SILVER_MEASURES
 from quarterdeck.sources.tables import TableStore
 
@@ -105,13 +105,13 @@ def apply_batches(layers: IncrementalLayers, raw: DataFrame) -> None:
 
 def silver_incremental_merge(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Silver after merging every ingest batch in order; equal to a full rebuild."""
-    layers = IncrementalLayers(_store(spark, "silver_incremental_merge"))
+    layers = IncrementalLayers(run_store(spark, "silver_incremental_merge"))
     apply_batches(layers, filings(spark, raw_dir))
     return layers.silver()
 
 
 def gold_incremental_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Gold after refreshing only the touched banks per batch; equal to a full rebuild."""
-    layers = IncrementalLayers(_store(spark, "gold_incremental_refresh"), with_gold=True)
+    layers = IncrementalLayers(run_store(spark, "gold_incremental_refresh"), with_gold=True)
     apply_batches(layers, filings(spark, raw_dir))
     return layers.gold()

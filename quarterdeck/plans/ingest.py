@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quarterdeck.functions.records import typed_fields
 from quarterdeck.operators.quality import expectation_metrics, row_counts
-from quarterdeck.plans.medallion import _store, build_gold, build_silver
+from quarterdeck.plans.medallion import run_store, build_gold, build_silver
 from quarterdeck.schemas import (
     DATASET_FIELDS,
     FAILURES_FIELDS,
@@ -173,7 +173,7 @@ def bronze_ingest_api(spark: SparkSession, raw_dir: str) -> DataFrame:
 
     Fails before writing anything when a page has no successful response.
     """
-    store = _store(spark, "bronze_ingest_api")
+    store = run_store(spark, "bronze_ingest_api")
     bronze = bronze_financials_from_api(spark, api_pages(spark, raw_dir))
     store.write(bronze, "bronze_financials", partition_by=["REPDTE"])
     return store.read("bronze_financials", [*FINANCIALS_COLUMNS, "ingested_at", "source", "batch_id"])
@@ -193,7 +193,7 @@ def bronze_ingest_multi(spark: SparkSession, raw_dir: str) -> DataFrame:
     partitioned by REPDTE; institutions and failures carry ``_ingested_at``.
     One row per table with the records written.
     """
-    store = _store(spark, "bronze_ingest_multi")
+    store = run_store(spark, "bronze_ingest_multi")
     responses = api_pages(spark, raw_dir)
     counts = []
     for endpoint, (fields, cap, part, full_audit) in MULTI_DATASETS.items():
@@ -215,7 +215,7 @@ def declared_tables_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
     Silver's four expectations are measured over the stored silver and kept
     as a table beside it; they never drop rows.
     """
-    store = _store(spark, "declared_tables_refresh")
+    store = run_store(spark, "declared_tables_refresh")
     bronze = bronze_financials_from_api(spark, api_pages(spark, raw_dir))
     layers = [
         ("bronze_financials", "bronze", "Raw financial records from the paged source"),

@@ -15,7 +15,7 @@ from quarterdeck.functions.records import field, typed_fields, unwrap
 from quarterdeck.operators.dedup import keep_latest
 from quarterdeck.operators.panel import gold_metrics
 from quarterdeck.operators.quality import not_null_checks
-from quarterdeck.plans.medallion import _store
+from quarterdeck.plans.medallion import run_store
 from quarterdeck.schemas import DATASET_FIELDS, NOT_NULL_TESTS, SILVER_MEASURES, SILVER_SPEC
 from quarterdeck.sources import landing
 from quarterdeck.sources.raw import read_raw
@@ -78,7 +78,7 @@ def ensure_bronze_tables(store: TableStore, datasets: Sequence[str] = DATASETS)
 
 def document_store(spark: SparkSession, name: str) -> TableStore:
     """A store with one raw document table per dataset, created if absent."""
-    store = _store(spark, name)
+    store = run_store(spark, name)
     ensure_bronze_tables(store)
     return store
 
@@ -251,7 +251,7 @@ def bronze_load_files(spark: SparkSession, raw_dir: str) -> DataFrame:
     Running the load again over the same files adds nothing (see
     ``load_ndjson_files``).
     """
-    store = _store(spark, "bronze_load_files")
+    store = run_store(spark, "bronze_load_files")
     load_ndjson_files(store, landing_lines(spark, raw_dir), LOAD_FILE_DATASETS)
     return institutions_view(store)
 
@@ -268,7 +268,7 @@ def institutions_view(store: TableStore) -> DataFrame:
 
 def write_merge_schema(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Replace a bronze table's rows with a newer file's records, keeping old and new columns."""
-    store = _store(spark, "write_merge_schema")
+    store = run_store(spark, "write_merge_schema")
     parsed = landing.parsed_lines(landing_lines(spark, raw_dir)).filter(
         (F.col("style") == "ndjson") & (F.col("dataset") == "institutions")
     )

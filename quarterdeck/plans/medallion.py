@@ -77,7 +77,8 @@ def gold_of(spark: SparkSession, raw_dir: str) -> DataFrame:
     return build_gold(silver_of(spark, raw_dir, "none"))
 
 
-def _store(spark: SparkSession, name: str) -> TableStore:
+def run_store(spark: SparkSession, name: str) -> TableStore:
+    """A table store of its own for one run of job ``name``."""
     return TableStore(spark, new_run_dir(spark, name), new_database_name(name))
 
 
@@ -85,14 +86,14 @@ def _store(spark: SparkSession, name: str) -> TableStore:
 
 def silver_financials(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Store flagged silver, replacing the table whole, partitioned by report date."""
-    store = _store(spark, "silver_financials")
+    store = run_store(spark, "silver_financials")
     store.write(silver_of(spark, raw_dir), "silver_financials", partition_by=["report_date"])
     return store.read("silver_financials", SILVER_FLAGGED_COLUMNS)
 
 
 def gold_bank_metrics(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Store gold metrics, replacing rows and schema, partitioned by report date."""
-    store = _store(spark, "gold_bank_metrics")
+    store = run_store(spark, "gold_bank_metrics")
     store.write(gold_of(spark, raw_dir), "gold_bank_metrics", partition_by=["report_date"])
     return store.read("gold_bank_metrics", GOLD_COLUMNS)
 
@@ -122,7 +123,7 @@ def silver_quality_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def silver_expectations(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Store unflagged silver with its quality property; report expectation pass/fail."""
-    store = _store(spark, "silver_expectations")
+    store = run_store(spark, "silver_expectations")
     silver = silver_of(spark, raw_dir, "none")
     store.write(
         silver,
@@ -193,7 +194,7 @@ def approx_bank_count(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def write_partitioned(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Store flagged silver partitioned by report date; rows per stored partition."""
-    store = _store(spark, "write_partitioned")
+    store = run_store(spark, "write_partitioned")
     silver = silver_of(spark, raw_dir)
     store.write(silver, "silver_financials", partition_by=["report_date"])
     stored = store.read("silver_financials")
@@ -202,7 +203,7 @@ def write_partitioned(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def write_replace_schema(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Write silver, then overwrite the same table with gold; report the final columns."""
-    store = _store(spark, "write_replace_schema")
+    store = run_store(spark, "write_replace_schema")
     silver = silver_of(spark, raw_dir)
     store.write(silver, "layer")
     store.write(build_gold(store.read("layer")), "layer", schema_mode="replace")
@@ -211,7 +212,7 @@ def write_replace_schema(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def materialize_table(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Publish gold as a stored table with a comment and ``quality=gold``."""
-    store = _store(spark, "materialize_table")
+    store = run_store(spark, "materialize_table")
     store.write(
         gold_of(spark, raw_dir),
         "gold_bank_metrics",
@@ -236,7 +237,7 @@ def medallion_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
     Each layer reads the stored layer before it. A failing layer raises, so
     the later layers are not written and keep their previous contents.
     """
-    store = _store(spark, "medallion_refresh")
+    store = run_store(spark, "medallion_refresh")
     return refresh(store, filings(spark, raw_dir))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarterdeck.operators import risk
 from quarterdeck.operators.dimensions import latest_failures
-from quarterdeck.plans.medallion import _store, gold_of
+from quarterdeck.plans.medallion import run_store, gold_of
 from quarterdeck.sources.raw import read_raw
 
 
@@ -20,7 +20,7 @@ def failure_risk_model(spark: SparkSession, raw_dir: str, holdout_share: float =
     scores. Output: one row per bank, its latest report date, risk score and
     rank (1 = riskiest).
     """
-    store = _store(spark, "failure_risk_model")
+    store = run_store(spark, "failure_risk_model")
     failed = latest_failures(read_raw(spark, raw_dir, "failures")).select(
         F.col("CERT").alias("cert"), "fail_date"
     )

@@ -7,19 +7,27 @@ any machine see the same files and a lost executor loses nothing.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def storage_root(spark: SparkSession) -> str:
-    """The shared storage folder: ``spark.checkpoint.dir`` of this session."""
+    """The shared storage folder: ``spark.checkpoint.dir`` of this session.
+
+    A cluster must name it. A local-mode session (one machine) without one
+    gets a fresh temporary folder as its checkpoint directory.
+    """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="quarterdeck-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 

@@ -7,7 +7,7 @@ from tests.support import assert_same
 
 def test_incremental_silver_and_gold_equal_full_rebuild(spark, sf0001):
     raw = M.filings(spark, sf0001)
-    layers = I.IncrementalLayers(M._store(spark, "test_incremental"), with_gold=True)
+    layers = I.IncrementalLayers(M.run_store(spark, "test_incremental"), with_gold=True)
     order = I.batch_order(raw)
     # Merge the first half, then resume in a fresh handle on the same store.
     for b in order[: len(order) // 2]:

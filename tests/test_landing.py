@@ -156,9 +156,9 @@ def test_load_files_institutions(spark, data_root, folder):
 
 
 def test_bronze_tables_default_load_time(spark):
-    from quarterdeck.plans.medallion import _store
+    from quarterdeck.plans.medallion import run_store
 
-    store = _store(spark, "test_bronze_tables")
+    store = run_store(spark, "test_bronze_tables")
     names = landed.ensure_bronze_tables(store)
     assert names == [f"raw_{d}" for d in landed.DATASETS]
     landed.ensure_bronze_tables(store)  # a second call changes nothing
@@ -172,10 +172,10 @@ def test_bronze_tables_default_load_time(spark):
 def test_load_files_rerun_adds_nothing_and_new_fields_widen(spark, sf001):
     from pyspark.sql import functions as F
 
-    from quarterdeck.plans.medallion import _store
+    from quarterdeck.plans.medallion import run_store
     from quarterdeck.sources.raw import read_raw
 
-    store = _store(spark, "test_load_files")
+    store = run_store(spark, "test_load_files")
     lines = read_raw(spark, sf001, "landing_lines")
     first = landed.load_ndjson_files(store, lines, landed.LOAD_FILE_DATASETS)
     assert first["institutions"] > 0

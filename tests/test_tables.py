@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from quarterdeck.plans.medallion import _store
+from quarterdeck.plans.medallion import run_store
 
 
 def _rows(spark, dates):
@@ -16,7 +16,7 @@ def _rows(spark, dates):
 
 
 def test_partitioned_replace_keeps_types_and_drops_old_partitions(spark):
-    store = _store(spark, "test_tables")
+    store = run_store(spark, "test_tables")
     d1, d2, d3 = dt.date(2023, 3, 31), dt.date(2023, 6, 30), dt.date(2023, 9, 30)
     first = _rows(spark, [d1, d2, d3, None])
     assert store.write(first, "t", partition_by=["report_date"]) == 4
@@ -28,7 +28,7 @@ def test_partitioned_replace_keeps_types_and_drops_old_partitions(spark):
 
 
 def test_schema_modes(spark):
-    store = _store(spark, "test_schema_modes")
+    store = run_store(spark, "test_schema_modes")
     store.write(spark.createDataFrame([(1, "a")], "k int, a string"), "t")
     store.write(spark.createDataFrame([(2, 5)], "k int, b int"), "t", schema_mode="merge")
     t = store.read("t")
@@ -40,7 +40,7 @@ def test_schema_modes(spark):
 
 
 def test_view_reflects_appended_rows(spark):
-    store = _store(spark, "test_view")
+    store = run_store(spark, "test_view")
     store.write(spark.createDataFrame([(1,)], "k int"), "base")
     view = store.publish_view(store.read("base").select((F.col("k") * 10).alias("k10")), "v")
     assert [r.k10 for r in spark.table(view).collect()] == [10]
@@ -49,7 +49,7 @@ def test_view_reflects_appended_rows(spark):
 
 
 def test_properties_and_comment(spark):
-    store = _store(spark, "test_props")
+    store = run_store(spark, "test_props")
     store.write(spark.createDataFrame([(1,)], "k int"), "t", comment="A table", properties={"quality": "gold"})
     assert store.properties("t")["quality"] == "gold"
     assert store.comment("t") == "A table"

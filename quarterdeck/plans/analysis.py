@@ -78,8 +78,7 @@ def institutions_upsert(spark: SparkSession, raw_dir: str) -> DataFrame:
     """
     store = run_store(spark, "institutions_upsert")
     pulls = read_raw(spark, raw_dir, "institutions")
-    empty = dimensions.current_institutions(pulls.limit(0))
-    store.write(empty, "institutions")
+    store.ensure("institutions", dimensions.current_institutions(pulls).schema)
     merged = dimensions.merge_latest(store.read("institutions"), pulls)
     store.write(merged, "institutions")
     return store.read("institutions")

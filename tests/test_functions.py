@@ -54,3 +54,22 @@ def test_stamps(spark, tmp_path):
     path.write_text('{"k": 1}\n')
     read = stamp_file(spark.read.json(str(path))).first()
     assert read._source_file == "x.json" and read._loaded_at is not None
+
+
+def test_sliced_percentiles_are_exact_nearest_rank(spark):
+    import math
+    import random
+
+    from quarterdeck.operators.reports import nearest_rank_percentiles
+
+    rnd = random.Random(3)
+    # Made-up values for the test, with ties and a heavy group.
+    rows = [("a", float(rnd.randint(0, 50))) for _ in range(5000)] + [("b", float(i)) for i in range(7)]
+    rows += [("c", 1.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: (r.n, r.p10, r.p50, r.p90) for r in nearest_rank_percentiles(df, "g", "v", slices=8).collect()}
+    for g in "abc":
+        vals = sorted(v for k, v in rows if k == g)
+        n = len(vals)
+        want = (n, *[vals[math.ceil(p * n / 100) - 1] for p in (10, 50, 90)])
+        assert got[g] == want, g

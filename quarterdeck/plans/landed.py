@@ -16,7 +16,7 @@ from quarterdeck.operators.dedup import keep_latest
 from quarterdeck.operators.panel import gold_metrics
 from quarterdeck.operators.quality import not_null_checks
 from quarterdeck.plans.medallion import run_store
-from quarterdeck.schemas import DATASET_FIELDS, NOT_NULL_TESTS, SILVER_MEASURES, SILVER_SPEC
+from quarterdeck.schemas import DATASET_FIELDS, NOT_NULL_TESTS, SILVER_MEASURES, SILVER_SPEC, struct_of
 from quarterdeck.sources import landing
 from quarterdeck.sources.raw import read_raw
 from quarterdeck.sources.tables import TableStore
@@ -221,15 +221,9 @@ def load_ndjson_files(store: TableStore, lines: DataFrame, datasets: Sequence[st
     parsed = landing.parsed_lines(lines).filter(F.col("style") == "ndjson")
     for ds in datasets:
         table = f"bronze_{ds}"
-        declared = [n for n, _ in DATASET_FIELDS[ds]]
-        base = T.StructType(
-            [T.StructField(n, T.LongType() if _load_type(ds, n) == "bigint" else
-                           T.DoubleType() if _load_type(ds, n) == "double" else T.StringType())
-             for n in declared]
-            + [T.StructField("_source_file", T.StringType()), T.StructField("line_no", T.IntegerType()),
-               T.StructField("_loaded_at", T.TimestampType())]
-        )
-        store.ensure(table, base)
+        declared = [(n, _load_type(ds, n)) for n, _ in DATASET_FIELDS[ds]]
+        audit = [("_source_file", "string"), ("line_no", "int"), ("_loaded_at", "timestamp")]
+        store.ensure(table, struct_of(declared + audit))
         done = store.read(table).select(F.col("_source_file").alias("file_name")).distinct()
         mine = parsed.filter(F.col("dataset") == ds).join(done, "file_name", "left_anti")
         recs = landing.records(mine, whole_files_only=True)

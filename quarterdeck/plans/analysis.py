@@ -67,6 +67,7 @@ def bank_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def current_institutions_of(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The current record of every bank, from the raw institution pulls."""
     return dimensions.current_institutions(read_raw(spark, raw_dir, "institutions"))
 
 

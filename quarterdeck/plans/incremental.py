@@ -18,7 +18,13 @@ from pyspark.sql import types as T
 from quarterdeck.operators.dedup import keep_latest
 from quarterdeck.operators.panel import gold_metrics
 from quarterdeck.plans.medallion import SILVER_FLAGGED_COLUMNS, run_store, build_silver, filings
-from quarterdeck.schemas import GOLD_COLUMNS, SILVER_KEYS, SILVER_MEASURES
+from quarterdeck.schemas import (
+    FINANCIALS_FIELDS,
+    GOLD_COLUMNS,
+    SILVER_KEYS,
+    SILVER_MEASURES,
+    struct_of,
+)
 from quarterdeck.sources.tables import TableStore
 
 BUCKETS = 64
@@ -82,8 +88,6 @@ class IncrementalLayers:
 
 
 def _raw_schema() -> T.StructType:
-    from quarterdeck.schemas import FINANCIALS_FIELDS, struct_of
-
     return struct_of([*FINANCIALS_FIELDS, ("ingested_at", "timestamp"), ("source", "string"),
                       ("batch_id", "string")])
 

@@ -31,6 +31,7 @@ class IncompleteFetch(RuntimeError):
 
 
 def api_pages(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The recorded responses of the paged source, one row per request."""
     return read_raw(spark, raw_dir, "api_pages")
 
 

@@ -37,6 +37,7 @@ VARIANT_SILVER_COLUMNS = [c.name for c in SILVER_SPEC] + ["ingested_at", "source
 
 
 def landing_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The landed files, one row per line."""
     return read_raw(spark, raw_dir, "landing_lines")
 
 

@@ -66,14 +66,17 @@ def build_gold(silver: DataFrame) -> DataFrame:
 
 
 def filings(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The raw financial filings table."""
     return read_raw(spark, raw_dir, "filings")
 
 
 def silver_of(spark: SparkSession, raw_dir: str, quality: str = "flags") -> DataFrame:
+    """Silver built from the raw filings, not stored."""
     return build_silver(filings(spark, raw_dir), quality)
 
 
 def gold_of(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Gold built from the raw filings, not stored."""
     return build_gold(silver_of(spark, raw_dir, "none"))
 
 

@@ -72,13 +72,14 @@ class IncrementalLayers:
         if touched:
             current = self.store.read("silver").filter(F.col("bucket").isin(touched))
             merged = merge_silver(current, incoming).withColumn("bucket", cert_bucket())
-            self.store.overwrite_partitions(merged, "silver")
+            self.store.overwrite_partitions(merged, "silver", count=False)
             if self.with_gold:
                 history = self.store.read("silver").filter(F.col("bucket").isin(touched))
                 gold = gold_metrics(history.select(*SILVER_FLAGGED_COLUMNS)).withColumn("bucket", cert_bucket())
-                self.store.overwrite_partitions(gold, "gold")
+                self.store.overwrite_partitions(gold, "gold", count=False)
         log = self.store.spark.createDataFrame([(b,) for b in batch_ids], "batch_id string")
-        self.store.append(log.withColumn("merged_at", F.current_timestamp()), "merged_batches")
+        log = log.withColumn("merged_at", F.current_timestamp())
+        self.store.append(log, "merged_batches", count=False)
 
     def silver(self) -> DataFrame:
         return self.store.read("silver").select(*SILVER_FLAGGED_COLUMNS)

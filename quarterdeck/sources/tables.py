@@ -118,7 +118,7 @@ class TableStore:
             f"USING parquet LOCATION {_sql_string(path)}"
         )
 
-    def append(self, df: DataFrame, name: str, schema_mode: str = "strict") -> int:
+    def append(self, df: DataFrame, name: str, schema_mode: str = "strict", count: bool = True) -> int | None:
         """Append ``df`` to table ``name``; return the rows appended.
 
         Columns are matched by name; table columns missing from ``df`` are
@@ -146,12 +146,16 @@ class TableStore:
                 for f in self.read(name).schema.fields
             ]
         )
+        if not count:
+            aligned.write.mode("append").saveAsTable(self.qualified(name))
+            self.spark.catalog.refreshTable(self.qualified(name))
+            return None
         staged = self._stage(aligned, name)
         staged.write.mode("append").saveAsTable(self.qualified(name))
         self.spark.catalog.refreshTable(self.qualified(name))
         return staged.count()
 
-    def overwrite_partitions(self, df: DataFrame, name: str) -> int:
+    def overwrite_partitions(self, df: DataFrame, name: str, count: bool = True) -> int | None:
         """Replace only the partitions of ``name`` that ``df`` has rows for.
 
         ``df`` is first staged under the table's folder, so it may be computed
@@ -169,7 +173,7 @@ class TableStore:
             raise ValueError(f"{name} was not created for partition overwrites")
         rows.write.mode("overwrite").insertInto(self.qualified(name))
         self.spark.catalog.refreshTable(self.qualified(name))
-        return staged.count()
+        return staged.count() if count else None
 
     def _stage(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` once under the table's folder and return it read back.

@@ -16,13 +16,13 @@ def ensure_epoch_table(store: TableStore, name: str, schema: T.StructType) -> No
     store.ensure(name, T.StructType([*schema.fields, T.StructField(EPOCH, T.LongType())]), [EPOCH])
 
 
-def write_epoch(store: TableStore, df: DataFrame, name: str, epoch: int) -> int:
+def write_epoch(store: TableStore, df: DataFrame, name: str, epoch: int) -> None:
     """Replace micro-batch ``epoch``'s partition of ``name`` with ``df``.
 
     A replayed micro-batch overwrites what its earlier attempt wrote, so the
     sink is exactly-once. An empty batch still clears its partition.
     """
-    return store.overwrite_partitions(df.withColumn(EPOCH, F.lit(epoch).cast("long")), name)
+    store.overwrite_partitions(df.withColumn(EPOCH, F.lit(epoch).cast("long")), name, count=False)
 
 
 def read_epochs(store: TableStore, name: str) -> DataFrame:

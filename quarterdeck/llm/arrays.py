@@ -64,7 +64,7 @@ def blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[Block]:
 _powers = np.ones(1, np.uint64), np.ones(1, np.uint64)
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd base and of its inverse, modulo 2**64."""
     global _powers
     if len(_powers[0]) < n:
@@ -100,7 +100,7 @@ def find_words(block: Block, classes: np.ndarray) -> Words:
     opens[1:] &= ~inside[:-1] | cut[1:]
     closes[1:] = inside[:-1] & (~inside[1:] | cut[1:])
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes)
-    up, down = _power_tables(n + 1)
+    up, down = power_tables(n + 1)
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(lowered * up[:n], out=sums[1:])
     hashes = mixed((sums[ends] - sums[starts]) * down[starts])

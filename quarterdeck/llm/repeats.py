@@ -239,10 +239,10 @@ def cut_repeats(docs: DataFrame, length: int = 400, text: str = "text", as_name:
     near = docs.select("_key", "_text").join(open_runs, F.col("_key") == F.col("key")).select("_key", "_text", "runs")
     around = near.mapInArrow(_neighbourhoods(length), "shared long, key long, at long, sides binary")
     partly = around.repartition("shared").mapInArrow(_compare(length), "key long, first long, last long")
-    starts = repeated.unionByName(partly).distinct().groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("_starts"))
+    starts = repeated.unionByName(partly).distinct().groupBy(F.col("key").alias("_of")).agg(F.collect_list(F.struct("first", "last")).alias("_starts"))
     return (
-        docs.join(starts, F.col("_key") == F.col("key"), "left")
-        .withColumn(as_name, _without(length)("_text", "_starts")).drop("_text", "_key", "key", "_starts")
+        docs.join(starts, F.col("_key") == F.col("_of"), "left")
+        .withColumn(as_name, _without(length)("_text", "_starts")).drop("_text", "_key", "_of", "_starts")
     )
 
 

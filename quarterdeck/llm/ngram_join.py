@@ -9,7 +9,7 @@ out; the others are compared by counting the overlap of each fragment
 separately and adding up per pair.
 
 Large groups of near copies are not compared pair by pair. Sets with a common
-early n-gram are first compared with two of them; only sets that this leaves in
+early n-gram are first compared with the one that shares most; only sets that this leaves in
 different components are then compared with each other. No link between
 components is lost.
 """
@@ -29,7 +29,7 @@ from quarterdeck.llm.tables import settled
 from quarterdeck.sources.raw import read_raw
 
 #: Fragments in which the overlap of a pair is counted separately.
-PARTS = 8
+PARTS = 4
 
 
 def _sets(block: Block, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -155,6 +155,7 @@ def _survivors(percent: int):
         early = sizes - (-(-percent * sizes // 100)) + 1
         shared = np.bincount(owner, minlength=len(kinds))
         alive = sizes - shared < early
+        central = (np.bincount(owner, often, len(kinds)) + sizes - shared) / np.maximum(sizes, 1)
         kept = alive[owner]
         owner, grams, often = owner[kept], grams[kept], often[kept]
         order = np.lexsort((grams, often, owner))
@@ -171,8 +172,8 @@ def _survivors(percent: int):
             b = min(a + 5000, len(keys))
             own = keys[a:b] // PARTS
             yield pa.RecordBatch.from_arrays(
-                [pa.array(kinds[own]), pa.array(sizes[own]), pa.array((keys[a:b] % PARTS).astype(np.int32)), _lists(grams[at[a] : at[b]], count[a:b]), _lists(early_grams[at_early[a] : at_early[b]], earlies[a:b])],
-                names=["set_id", "size", "part", "grams", "early"])
+                [pa.array(kinds[own]), pa.array(sizes[own]), pa.array(shared[own]), pa.array(central[own]), pa.array((keys[a:b] % PARTS).astype(np.int32)), _lists(grams[at[a] : at[b]], count[a:b]), _lists(early_grams[at_early[a] : at_early[b]], earlies[a:b])],
+                names=["set_id", "size", "shared", "central", "part", "grams", "early"])
 
     return pick
 
@@ -185,39 +186,34 @@ def _similar(pairs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * F.col("both") >= percent * (F.col("size_a") + F.col("size_b") - F.col("both"))).select("a", "b")
 
 
-def _fits(size_a: str, size_b: str, percent: int) -> Column:
-    """The sizes of two sets allow the similarity."""
-    return 100 * F.least(size_a, size_b) >= percent * F.greatest(size_a, size_b)
+def _fits(a: str, b: str, percent: int) -> Column:
+    """Two sets could be similar: they overlap at most in the n-grams that the one with fewer of them shares with any set."""
+    most = F.least(f"{a}.shared", f"{b}.shared")
+    return 100 * most >= percent * (F.col(f"{a}.size") + F.col(f"{b}.size") - most)
 
 
 def linked_sets(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """``node, component`` for every distinct set that is similar to another one."""
     fragments = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counted = _fragments(docs, width, fragments).repartitionById(fragments, "fragment").mapInArrow(_count, "set_id long, size int, grams array<long>, often array<int>")
-    parts = settled(counted.repartition("set_id").mapInArrow(_survivors(percent), "set_id long, size long, part int, grams array<long>, early array<long>"))
-    early = parts.select("set_id", "size", F.explode("early").alias("gram"))
-
-    ends = early.groupBy("gram").agg(F.min(F.struct("set_id", "size")).alias("low"), F.max(F.struct("set_id", "size")).alias("high")).where("low.set_id <> high.set_id")
-    tried = (
-        early.join(ends, "gram").select("set_id", "size", F.explode(F.array("low", "high")).alias("other"))
-        .where((F.col("set_id") != F.col("other.set_id")) & _fits("size", "other.size", percent))
-        .select(F.least("set_id", "other.set_id").alias("a"), F.greatest("set_id", "other.set_id").alias("b")).distinct()
-    )
+    parts = settled(counted.repartition("set_id").mapInArrow(_survivors(percent), "set_id long, size long, shared long, central double, part int, grams array<long>, early array<long>"))
+    early = parts.select("set_id", F.struct("central", "set_id", "size", "shared").alias("one"), F.explode("early").alias("gram"))
+    pair = lambda a, b: (F.least(f"{a}.set_id", f"{b}.set_id").alias("a"), F.greatest(f"{a}.set_id", f"{b}.set_id").alias("b"))
+
+    # Of a group of near copies, the text they derive from shares most, so it links to most of them.
+    hubs = early.groupBy("gram").agg(F.max("one").alias("hub"), F.count("*").alias("n")).where("n > 1")
+    tried = early.join(hubs, "gram").where((F.col("set_id") != F.col("hub.set_id")) & _fits("one", "hub", percent)).select(*pair("one", "hub")).distinct()
     links = settled(_similar(tried, parts, percent))
     known = settled(components(links))
 
     # Sets in different components that share an early n-gram, found through the components of each n-gram.
-    labelled = early.join(known, F.col("set_id") == F.col("node"), "left").select("gram", "set_id", "size", F.coalesce("component", "set_id").alias("component"))
+    labelled = early.join(known, F.col("set_id") == F.col("node"), "left").select("gram", "one", F.coalesce("component", "set_id").alias("component"))
     mixed_grams = labelled.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("gram")
     labelled = settled(labelled.join(mixed_grams, "gram"))
     kinds = labelled.select("gram", "component").distinct()
     couples = kinds.join(kinds.withColumnRenamed("component", "other"), "gram").where("component < other")
-    others = labelled.select("gram", F.col("component").alias("other"), F.col("set_id").alias("set_b"), F.col("size").alias("size_b"))
-    crossing = (
-        couples.join(labelled, ["gram", "component"]).join(others, ["gram", "other"])
-        .where(_fits("size", "size_b", percent))
-        .select(F.least("set_id", "set_b").alias("a"), F.greatest("set_id", "set_b").alias("b")).distinct()
-    )
+    others = labelled.select(F.col("gram").alias("g"), F.col("component").alias("o"), F.col("one").alias("two"))
+    crossing = couples.join(labelled, ["gram", "component"]).join(others, (F.col("gram") == F.col("g")) & (F.col("other") == F.col("o")) & _fits("one", "two", percent)).select(*pair("one", "two")).distinct()
     return components(links.unionByName(_similar(crossing, parts, percent)))
 
 

@@ -231,7 +231,7 @@ def cut_repeats(docs: DataFrame, length: int = 400, text: str = "text", as_name:
     whole. Other columns are kept; one named like ``as_name`` is replaced.
     """
     docs = docs.drop(as_name).withColumn("_text", F.coalesce(F.col(text), F.lit(""))).withColumn("_key", F.xxhash64("_text"))
-    contexts = settled(_contexts(docs, length))
+    contexts = _contexts(docs, length)  # cheaper to find twice than to store
     kinds = settled(contexts.groupBy("anchor", "context").agg(F.sum("times").alias("times"), F.min(F.struct("key", "first", "last", "place")).alias("run")))
     repeated = contexts.join(kinds.where("times > 1").select("anchor", "context"), ["anchor", "context"]).select("key", "first", F.col("until").alias("last"))
     several = kinds.groupBy("anchor").agg(F.count("*").alias("n"), F.min("times").alias("fewest")).where("n > 1 and fewest = 1").select("anchor")

@@ -121,21 +121,24 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     frequent = counts.orderBy(F.desc("times"), "token").limit(FREQUENT).toArrow()
     tokens, times = frequent["token"].to_numpy(), frequent["times"].to_numpy()
     order = np.argsort(tokens)
-    shared = docs.sparkSession.sparkContext.broadcast((tokens[order], times[order], fit_model(training)))
+    shared = docs.sparkSession.sparkContext.broadcast((tokens[order], times[order], fit_model(training), np.full(len(tokens), np.nan)))
 
     one = pa.struct([("n_tokens", pa.int64()), ("frequent", pa.int64()), ("common", pa.float64()), ("score", pa.float64()), ("rare", pa.list_(pa.int64())), ("spelled", pa.list_(pa.float64()))])
 
     @F.arrow_udf("struct<n_tokens: bigint, frequent: bigint, common: double, score: double, rare: array<bigint>, spelled: array<double>>")
     def measure(texts: pa.Array) -> pa.Array:
-        known, often, model = shared.value
+        known, often, model, spelled_before = shared.value  # each task's process fills in the last as it meets frequent tokens
         out = []
-        for block in blocks(texts):
+        for block in blocks(texts, 8 << 20):
             words = _with_ends(find_words(block, GRAPH))
             own, chosen, which = np.unique(words.hashes, return_index=True, return_inverse=True)
             near = np.minimum(np.searchsorted(known, own.view(np.int64)), max(0, len(known) - 1))
             met = known[near] == own.view(np.int64) if len(known) else np.zeros(len(own), bool)
             times = np.where(met, often[near], 0) if len(known) else np.zeros(len(own))
-            spelled = model.log10(words, chosen)
+            spelled = np.where(met, spelled_before[near], np.nan) if len(known) else np.full(len(own), np.nan)
+            new = np.isnan(spelled)
+            spelled[new] = model.log10(words, chosen[new])
+            spelled_before[near[met]] = spelled[met]
             scores = np.where(met, np.log10(times * share + unseen * 10.0**spelled), 0.0)
             sums = [np.add.reduceat(x[which], words.rows[:-1]) for x in (met.astype(np.int64), np.log10(times + 1.0), scores)]
             rare = ~met[which]

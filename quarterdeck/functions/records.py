@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from quarterdeck.schemas import spark_type
 
 
+#: Text that counts as a number; casts alone would also take "1d", "NaN" and "Infinity".
+NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -23,24 +27,20 @@ def parse_json_value(text: Column | str, kind: str | None = None) -> Column:
     """Parse text holding exactly one JSON value into a VARIANT, NULL if it does not.
 
     ``kind`` may be ``"object"`` or ``"array"`` to also require that kind. The
-    text must start and end with the value's delimiters, which rejects the
-    trailing garbage a lenient parser would skip.
+    parser skips what follows a first value, so the text must also parse as the
+    only element of an array and as the value of a field.
     """
     text = _col(text)
-    trimmed = F.trim(text)
     parsed = F.try_parse_json(text)
+    alone = F.size(elements(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))) == 1
+    ok = alone & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull() & parsed.isNotNull()
     if kind == "object":
-        ok = trimmed.startswith("{") & trimmed.endswith("}") & is_object(parsed)
+        ok &= is_object(parsed)
     elif kind == "array":
-        ok = trimmed.startswith("[") & trimmed.endswith("]") & is_array(parsed)
-    elif kind is None:
-        first = F.substring(trimmed, 1, 1)
-        last = F.substring(trimmed, -1, 1)
-        balanced = ((first == "{") & (last == "}")) | ((first == "[") & (last == "]"))
-        ok = F.when(first.isin("{", "["), balanced).otherwise(F.lit(True))
-    else:
+        ok &= is_array(parsed)
+    elif kind is not None:
         raise ValueError(f"unknown JSON kind {kind!r}")
-    return F.when(ok & parsed.isNotNull(), parsed)
+    return F.when(ok, parsed)
 
 
 def is_object(v: Column | str) -> Column:
@@ -94,7 +94,9 @@ def _typed(v: Column, key: str, dtype: str) -> Column:
     text = F.trim(F.try_variant_get(v, path, "string"))
     # A numeric string such as "12.7" does not cast straight to an integer
     # type; read it as a decimal first so the fraction truncates like a number.
-    from_text = F.coalesce(text.try_cast(dtype), text.try_cast("decimal(38,10)").try_cast(dtype))
+    from_text = F.when(
+        text.rlike(NUMBER), F.coalesce(text.try_cast(dtype), text.try_cast("decimal(38,10)").try_cast(dtype))
+    )
     is_number = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | kind.startswith(
         "DECIMAL"
     )

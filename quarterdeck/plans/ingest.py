@@ -135,7 +135,7 @@ def fetch_latest(
     s = state[0]
     if s.total is None:
         raise IncompleteFetch(f"latest {endpoint} run {s.run_id} has no total")
-    need = min(s.total, s.extent, cap)
+    need = min(s.total, s.extent if s.capped else s.total, cap)
     have = s.chain_end or 0
     if have < need:
         raise IncompleteFetch(

@@ -187,11 +187,11 @@ def approx_nim_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def approx_bank_count(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Exact rows and HyperLogLog++ distinct banks per report date."""
+    """Exact rows and distinct banks by a HyperLogLog sketch per report date."""
     silver = silver_of(spark, raw_dir, "none").filter(F.col("report_date").isNotNull())
     return silver.groupBy("report_date").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("cert", 0.005).alias("approx_banks"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("cert", 16)).alias("approx_banks"),
     )
 
 

@@ -165,11 +165,13 @@ def latest_runs(api_pages: DataFrame, endpoints: Sequence[str] | None = None) ->
 
 
 def requested_extent(api_pages: DataFrame) -> DataFrame:
-    """Per run: the end of the furthest page requested (offset plus limit).
+    """Per run: the end of the furthest page requested, and whether that page was a short one.
 
-    A run that stops at a record cap asks for a short last page, so this is
-    the cap when there is one and the total otherwise.
+    A run that stops at a record cap asks for a short last page, so only then
+    is the extent a cap. A run whose last request was for a full page may just
+    have been interrupted.
     """
     return api_pages.groupBy("run_id").agg(
-        F.max(F.col("page_offset") + F.col("page_limit")).alias("extent")
+        F.max(F.col("page_offset") + F.col("page_limit")).alias("extent"),
+        (F.max_by("page_limit", "page_offset") < F.max("page_limit")).alias("capped"),
     )

@@ -167,8 +167,8 @@ class TableStore:
         cols = [f.name for f in schema.fields]
         staged = self._stage(df.select(*cols), name)
         part_cols = [f.name for f in schema.fields][-self._partition_count(name):]
-        # One writer task per partition value keeps each partition to few files.
-        rows = staged.repartition(*part_cols)
+        # Few files per partition value, and several writers for a large one.
+        rows = staged.hint("rebalance", *part_cols)
         if self.properties_of_storage(name).get("partitionOverwriteMode") != "dynamic":
             raise ValueError(f"{name} was not created for partition overwrites")
         rows.write.mode("overwrite").insertInto(self.qualified(name))

@@ -99,7 +99,7 @@ def convert(x, dtype):
         except InvalidOperation:
             return None
         if not d.is_finite():
-            return float(d) if dtype == "double" else None
+            return None
     elif isinstance(x, (int, Decimal)):
         d = Decimal(x)
     else:

@@ -10,8 +10,9 @@ separately and adding up per pair.
 
 Large groups of near copies are not compared pair by pair. Sets with a common
 early n-gram are first compared with the one that shares most; only sets that this leaves in
-different components are then compared with each other. No link between
-components is lost.
+different components are then compared with each other, and only if enough of
+both sets follows that n-gram in the global order. No link between components
+is lost.
 """
 
 from __future__ import annotations
@@ -160,20 +161,22 @@ def _survivors(percent: int):
         owner, grams, often = owner[kept], grams[kept], often[kept]
         order = np.lexsort((grams, often, owner))
         owner, grams = owner[order], grams[order]
-        rank = np.arange(len(owner)) - np.searchsorted(owner, owner)
-        is_early = rank + (sizes - shared)[owner] < early[owner]
+        place = np.arange(len(owner)) - np.searchsorted(owner, owner) + (sizes - shared)[owner]
+        is_early = place < early[owner]
+        # Sets whose first common n-gram stands here overlap at most in what follows, which bounds the other's size.
+        reach = (sizes[owner] - place) * (100 + percent) // percent - sizes[owner]
         part = (grams.view(np.uint64) & np.uint64(PARTS - 1)).astype(np.int64)
         order = np.argsort(owner * PARTS + part, kind="stable")
-        owner, grams, part, is_early = owner[order], grams[order], part[order], is_early[order]
+        owner, grams, part, is_early, reach = owner[order], grams[order], part[order], is_early[order], reach[order]
         keys, count = np.unique(owner * PARTS + part, return_counts=True)
         earlies = np.bincount(np.searchsorted(keys, (owner * PARTS + part)[is_early]), minlength=len(keys))
-        at, at_early, early_grams = np.append(0, np.cumsum(count)), np.append(0, np.cumsum(earlies)), grams[is_early]
+        at, at_early, early_grams, reach = np.append(0, np.cumsum(count)), np.append(0, np.cumsum(earlies)), grams[is_early], reach[is_early]
         for a in range(0, len(keys), 5000):
             b = min(a + 5000, len(keys))
             own = keys[a:b] // PARTS
             yield pa.RecordBatch.from_arrays(
-                [pa.array(kinds[own]), pa.array(sizes[own]), pa.array(shared[own]), pa.array(central[own]), pa.array((keys[a:b] % PARTS).astype(np.int32)), _lists(grams[at[a] : at[b]], count[a:b]), _lists(early_grams[at_early[a] : at_early[b]], earlies[a:b])],
-                names=["set_id", "size", "shared", "central", "part", "grams", "early"])
+                [pa.array(kinds[own]), pa.array(sizes[own]), pa.array(shared[own]), pa.array(central[own]), pa.array((keys[a:b] % PARTS).astype(np.int32)), _lists(grams[at[a] : at[b]], count[a:b]), _lists(early_grams[at_early[a] : at_early[b]], earlies[a:b]), _lists(reach[at_early[a] : at_early[b]], earlies[a:b])],
+                names=["set_id", "size", "shared", "central", "part", "grams", "early", "reach"])
 
     return pick
 
@@ -196,8 +199,11 @@ def linked_sets(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame
     """``node, component`` for every distinct set that is similar to another one."""
     fragments = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counted = _fragments(docs, width, fragments).repartitionById(fragments, "fragment").mapInArrow(_count, "set_id long, size int, grams array<long>, often array<int>")
-    parts = settled(counted.repartition("set_id").mapInArrow(_survivors(percent), "set_id long, size long, shared long, central double, part int, grams array<long>, early array<long>"))
-    early = parts.select("set_id", F.struct("central", "set_id", "size", "shared").alias("one"), F.explode("early").alias("gram"))
+    parts = settled(counted.repartition("set_id").mapInArrow(_survivors(percent), "set_id long, size long, shared long, central double, part int, grams array<long>, early array<long>, reach array<long>"))
+    early = (
+        parts.select("set_id", "central", "size", "shared", F.explode(F.arrays_zip("early", "reach")).alias("at"))
+        .select("set_id", F.struct("central", "set_id", "size", "shared", "at.reach").alias("one"), F.col("at.early").alias("gram"))
+    )
     pair = lambda a, b: (F.least(f"{a}.set_id", f"{b}.set_id").alias("a"), F.greatest(f"{a}.set_id", f"{b}.set_id").alias("b"))
 
     # Of a group of near copies, the text they derive from shares most, so it links to most of them.
@@ -208,12 +214,17 @@ def linked_sets(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame
 
     # Sets in different components that share an early n-gram, found through the components of each n-gram.
     labelled = early.join(known, F.col("set_id") == F.col("node"), "left").select("gram", "one", F.coalesce("component", "set_id").alias("component"))
-    mixed_grams = labelled.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("gram")
-    labelled = settled(labelled.join(mixed_grams, "gram"))
-    kinds = labelled.select("gram", "component").distinct()
-    couples = kinds.join(kinds.withColumnRenamed("component", "other"), "gram").where("component < other")
+    mixed_grams = labelled.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("one.size").alias("least")).where("low <> high").select("gram", "least")
+    labelled = settled(labelled.join(mixed_grams, "gram").where("one.reach >= least").drop("least"))
+    kinds = labelled.groupBy("gram", "component").agg(F.min("one.size").alias("size"), F.max("one.reach").alias("reach"))
+    couples = (
+        kinds.alias("x").join(kinds.alias("y"), "gram")
+        .where("x.component < y.component and x.size <= y.reach and y.size <= x.reach")
+        .select("gram", "x.component", F.col("y.component").alias("other"))
+    )
     others = labelled.select(F.col("gram").alias("g"), F.col("component").alias("o"), F.col("one").alias("two"))
-    crossing = couples.join(labelled, ["gram", "component"]).join(others, (F.col("gram") == F.col("g")) & (F.col("other") == F.col("o")) & _fits("one", "two", percent)).select(*pair("one", "two")).distinct()
+    meets = (F.col("gram") == F.col("g")) & (F.col("other") == F.col("o")) & F.expr("one.size <= two.reach and two.size <= one.reach")
+    crossing = couples.join(labelled, ["gram", "component"]).join(others, meets & _fits("one", "two", percent)).select(*pair("one", "two")).distinct()
     return components(links.unionByName(_similar(crossing, parts, percent)))
 
 

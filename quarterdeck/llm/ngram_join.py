@@ -107,52 +107,55 @@ def _flat(batches: Iterator[pa.RecordBatch], names: tuple[str, ...]) -> list[np.
     return [np.concatenate(p) if p else np.zeros(0, np.int64) for p in parts]
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In one fragment: keep n-grams that several sets hold, with the number of those sets."""
-    sets, sizes, held, grams = _flat(batches, ("sets", "sizes", "held", "grams"))
-    if not len(grams):
-        return
-    kinds, first, which = np.unique(sets, return_index=True, return_inverse=True)
-    sizes = sizes[first]
-    owner = np.repeat(which, held)
-    order = np.lexsort((owner, grams))
-    owner, grams = owner[order], grams[order]
-    new = np.ones(len(grams), bool)
-    new[1:] = (grams[1:] != grams[:-1]) | (owner[1:] != owner[:-1])  # copies of a set count once
-    owner, grams = owner[new], grams[new]
-    edges = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
-    often = np.diff(np.append(edges, len(grams)))
-    often = np.repeat(often, often)
-    kept = often > 1
-    owner, grams, often = owner[kept], grams[kept], often[kept]
-    order = np.argsort(owner, kind="stable")
-    owner, grams, often = owner[order], grams[order], often[order]
-    texts, held = np.unique(owner, return_counts=True)
-    at = np.append(0, np.cumsum(held))
-    for a in range(0, len(texts), 5000):
-        b = min(a + 5000, len(texts))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(kinds[texts[a:b]]), pa.array(sizes[texts[a:b]], pa.int32()), _lists(grams[at[a] : at[b]], held[a:b]), _lists(often[at[a] : at[b]].astype(np.int32), held[a:b])],
-            names=["set_id", "size", "grams", "often"])
+def _count(buckets: int):
+    """In one fragment: keep n-grams that several sets hold, with the number of those sets, packed by bucket of sets."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets, sizes, held, grams = _flat(batches, ("sets", "sizes", "held", "grams"))
+        if not len(grams):
+            return
+        kinds, first, which = np.unique(sets, return_index=True, return_inverse=True)
+        sizes = sizes[first]
+        owner = np.repeat(which, held)
+        order = np.lexsort((owner, grams))
+        owner, grams = owner[order], grams[order]
+        new = np.ones(len(grams), bool)
+        new[1:] = (grams[1:] != grams[:-1]) | (owner[1:] != owner[:-1])  # copies of a set count once
+        owner, grams = owner[new], grams[new]
+        edges = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
+        often = np.diff(np.append(edges, len(grams)))
+        often = np.repeat(often, often)
+        kept = often > 1
+        owner, grams, often = owner[kept], grams[kept], often[kept]
+        order = np.argsort(owner, kind="stable")
+        owner, grams, often = owner[order], grams[order], often[order]
+        texts, held = np.unique(owner, return_counts=True)
+        # Ids are evenly spread and sorted, so ranges of them make even buckets.
+        bucket = ((kinds[texts] >> 32) + 2**31) * buckets >> 32
+        at = np.append(0, np.cumsum(held))
+        for low in range(0, buckets, 16):
+            edges = np.searchsorted(bucket, np.arange(low, min(low + 16, buckets) + 1))
+            full = np.flatnonzero(np.diff(edges))
+            if len(full):
+                a, b, own = edges[0], edges[-1], np.diff(edges)[full]
+                inside = np.diff(at[edges])[full]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array((low + full).astype(np.int32)), _lists(kinds[texts[a:b]], own), _lists(sizes[texts[a:b]].astype(np.int32), own), _lists(held[a:b].astype(np.int32), own), _lists(grams[at[a] : at[b]], inside), _lists(often[at[a] : at[b]].astype(np.int32), inside)],
+                    names=["bucket", "sets", "sizes", "held", "grams", "often"])
+
+    return keep
 
 
 def _survivors(percent: int):
     """Of sets gathered whole: those with shared n-grams early enough, cut into parts, with their early n-grams."""
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
-
-        def noted(source):
-            for batch in source:
-                held.append(np.diff(batch.column("grams").offsets.to_numpy()))
-                yield batch
-
-        sets, sizes, grams, often = _flat(noted(batches), ("set_id", "size", "grams", "often"))
+        sets, sizes, held, grams, often = _flat(batches, ("sets", "sizes", "held", "grams", "often"))
         if not len(grams):
             return
         kinds, first, which = np.unique(sets, return_index=True, return_inverse=True)
         sizes = sizes[first].astype(np.int64)
-        owner = np.repeat(which, np.concatenate(held))
+        owner = np.repeat(which, held)
         early = sizes - (-(-percent * sizes // 100)) + 1
         shared = np.bincount(owner, minlength=len(kinds))
         alive = sizes - shared < early
@@ -198,8 +201,8 @@ def _fits(a: str, b: str, percent: int) -> Column:
 def linked_sets(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """``node, component`` for every distinct set that is similar to another one."""
     fragments = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counted = _fragments(docs, width, fragments).repartitionById(fragments, "fragment").mapInArrow(_count, "set_id long, size int, grams array<long>, often array<int>")
-    parts = settled(counted.repartition("set_id").mapInArrow(_survivors(percent), "set_id long, size long, shared long, central double, part int, grams array<long>, early array<long>, reach array<long>"))
+    counted = _fragments(docs, width, fragments).repartitionById(fragments, "fragment").mapInArrow(_count(fragments), "bucket int, sets array<long>, sizes array<int>, held array<int>, grams array<long>, often array<int>")
+    parts = settled(counted.repartitionById(fragments, "bucket").mapInArrow(_survivors(percent), "set_id long, size long, shared long, central double, part int, grams array<long>, early array<long>, reach array<long>"))
     early = (
         parts.select("set_id", "central", "size", "shared", F.explode(F.arrays_zip("early", "reach")).alias("at"))
         .select("set_id", F.struct("central", "set_id", "size", "shared", "at.reach").alias("one"), F.col("at.early").alias("gram"))

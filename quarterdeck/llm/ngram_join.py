@@ -219,15 +219,16 @@ def linked_sets(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame
     labelled = early.join(known, F.col("set_id") == F.col("node"), "left").select("gram", "one", F.coalesce("component", "set_id").alias("component"))
     mixed_grams = labelled.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("one.size").alias("least")).where("low <> high").select("gram", "least")
     labelled = settled(labelled.join(mixed_grams, "gram").where("one.reach >= least").drop("least"))
-    kinds = labelled.groupBy("gram", "component").agg(F.min("one.size").alias("size"), F.max("one.reach").alias("reach"))
+    kinds = labelled.groupBy("gram", "component").agg(F.count("*").alias("n"), F.min("one.size").alias("size"), F.max("one.reach").alias("reach"))
     couples = (
         kinds.alias("x").join(kinds.alias("y"), "gram")
-        .where("x.component < y.component and x.size <= y.reach and y.size <= x.reach")
-        .select("gram", "x.component", F.col("y.component").alias("other"))
+        .where("struct(x.n, x.component) < struct(y.n, y.component) and x.size <= y.reach and y.size <= x.reach")
+        .select("gram", "x.component", F.col("y.component").alias("other"), "y.size", "y.reach")
     )
     others = labelled.select(F.col("gram").alias("g"), F.col("component").alias("o"), F.col("one").alias("two"))
     meets = (F.col("gram") == F.col("g")) & (F.col("other") == F.col("o")) & F.expr("one.size <= two.reach and two.size <= one.reach")
-    crossing = couples.join(labelled, ["gram", "component"]).join(others, meets & _fits("one", "two", percent)).select(*pair("one", "two")).distinct()
+    few = couples.join(labelled, ["gram", "component"]).where("one.size <= reach and size <= one.reach")  # the smaller component's sets
+    crossing = few.join(others, meets & _fits("one", "two", percent)).select(*pair("one", "two")).distinct()
     return components(links.unionByName(_similar(crossing, parts, percent)))
 
 

@@ -65,6 +65,24 @@ def unwrap(v: Column | str, key: str = "data") -> Column:
     return F.when(is_object(inner), inner).otherwise(v)
 
 
+def fold_names(v: Column | str) -> Column:
+    """A record whose field names can be looked up in upper or lower case.
+
+    One with names in mixed case gets all names in upper case. Of names that
+    differ only in case, the first in byte order with a value other than null counts.
+    """
+    v = _col(v)
+    entries = F.map_entries(F.try_variant_get(v, "$", "map<string,variant>"))
+    mixed = F.exists(entries, lambda e: (e.key != F.upper(e.key)) & (e.key != F.lower(e.key)))
+    held = F.array_sort(
+        F.filter(entries, lambda e: ~F.is_variant_null(e.value)),
+        lambda a, b: F.when(a.key < b.key, -1).when(a.key > b.key, 1).otherwise(0),
+    )
+    names = F.array_distinct(F.transform(held, lambda e: F.upper(e.key)))
+    values = F.transform(names, lambda n: F.filter(held, lambda e: F.upper(e.key) == n)[0].value)
+    return F.when(mixed, F.to_variant_object(F.map_from_arrays(names, values))).otherwise(v)
+
+
 def field(v: Column | str, name: str, dtype: str) -> Column:
     """Typed value of field ``name``, looked up upper case first, then lower case.
 

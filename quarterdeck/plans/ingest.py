@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +23,11 @@ from quarterdeck.schemas import (
 from quarterdeck.session import new_run_dir
 from quarterdeck.sources import landing_writer, pages
 from quarterdeck.sources.raw import read_raw
+from quarterdeck.sources.tables import TableStore
 
 FINANCIALS_COLUMNS = [n for n, _ in FINANCIALS_FIELDS]
+#: Most records that one run of the registered financials ingest takes.
+INGEST_CAP = 50_000
 
 
 class IncompleteFetch(RuntimeError):
@@ -88,14 +92,10 @@ def paged_scan_newest(spark: SparkSession, raw_dir: str, n: int = 50_000) -> Dat
     return newest_records(scan_financials(spark, raw_dir), n)
 
 
-def paged_scan_pushdown(
-    spark: SparkSession,
-    raw_dir: str,
-    endpoint: str = "financials",
-    fields: Sequence[str] = ("CERT", "REPDTE", "ASSET", "DEP"),
-    filters: str = "REPDTE >= '20200101' AND ASSET > 0",
+def scan_selected(
+    spark: SparkSession, raw_dir: str, endpoint: str, fields: Sequence[str], filters: str | None = None
 ) -> DataFrame:
-    """Only the requested fields and rows of an endpoint's records.
+    """Only the requested fields and rows of an endpoint's records; all rows without ``filters``.
 
     ``fields`` are projected and ``filters`` (a SQL predicate over them) is
     applied right where records are parsed, before anything is shuffled, the
@@ -108,15 +108,22 @@ def paged_scan_pushdown(
     return typed.filter(F.expr(filters)) if filters else typed
 
 
+def paged_scan_pushdown(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Assets and deposits filed since 2020 by banks that report assets."""
+    return scan_selected(
+        spark, raw_dir, "financials", ["CERT", "REPDTE", "ASSET", "DEP"], "REPDTE >= '20200101' AND ASSET > 0"
+    )
+
+
 def _utc_stamp(spark: SparkSession, ts: F.Column, fmt: str) -> F.Column:
     tz = spark.conf.get("spark.sql.session.timeZone")
     return F.date_format(F.to_utc_timestamp(ts, tz), fmt)
 
 
 def fetch_latest(
-    spark: SparkSession, responses: DataFrame, endpoint: str, cap: int
+    spark: SparkSession, responses: DataFrame, endpoint: str, cap: int | None = None
 ) -> tuple[DataFrame, dt.datetime]:
-    """Records of the endpoint's latest run, checked complete, in fetch order, capped.
+    """Records of the endpoint's latest run, checked complete, in fetch order, at most ``cap`` if given.
 
     Raises ``IncompleteFetch`` when a page below the run's total, its own cap
     or ``cap`` has no accepted response. Records keep their position
@@ -135,14 +142,14 @@ def fetch_latest(
     s = state[0]
     if s.total is None:
         raise IncompleteFetch(f"latest {endpoint} run {s.run_id} has no total")
-    need = min(s.total, s.extent if s.capped else s.total, cap)
+    need = min(s.total, s.extent if s.capped else s.total, s.total if cap is None else cap)
     have = s.chain_end or 0
     if have < need:
         raise IncompleteFetch(
             f"latest {endpoint} run {s.run_id}: pages cover {have} of {need} records"
         )
     recs = pages.page_records(mine, accepted)
-    recs = recs.filter(F.col("page_offset") + F.col("item_no") < F.lit(min(need, cap)))
+    recs = recs.filter(F.col("page_offset") + F.col("item_no") < F.lit(need))
     return recs, s.last_at
 
 
@@ -151,7 +158,7 @@ def bronze_financials_from_api(
     responses: DataFrame,
     at: dt.datetime | None = None,
     source: str = "api/financials",
-    cap: int = 50_000,
+    cap: int | None = None,
 ) -> DataFrame:
     """Columnar bronze rows of the latest financials fetch with audit columns.
 
@@ -169,21 +176,29 @@ def bronze_financials_from_api(
     )
 
 
+def store_by_report_date(store: TableStore, rows: DataFrame, name: str, **options) -> int:
+    """Store ``rows`` partitioned by a copy of REPDTE.
+
+    Partition folders cannot tell an empty text from NULL, so REPDTE itself stays in the files.
+    """
+    return store.write(rows.withColumn("_repdte", F.col("REPDTE")), name, ["_repdte"], **options)
+
+
 def bronze_ingest_api(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Overwrite columnar bronze, partitioned by REPDTE, from the latest financials fetch.
 
     Fails before writing anything when a page has no successful response.
     """
     store = run_store(spark, "bronze_ingest_api")
-    bronze = bronze_financials_from_api(spark, api_pages(spark, raw_dir))
-    store.write(bronze, "bronze_financials", partition_by=["REPDTE"])
+    bronze = bronze_financials_from_api(spark, api_pages(spark, raw_dir), cap=INGEST_CAP)
+    store_by_report_date(store, bronze, "bronze_financials")
     return store.read("bronze_financials", [*FINANCIALS_COLUMNS, "ingested_at", "source", "batch_id"])
 
 
 MULTI_DATASETS = {
-    "financials": (FINANCIALS_FIELDS, 100_000, ["REPDTE"], True),
-    "institutions": (INSTITUTIONS_FIELDS, 500_000, [], False),
-    "failures": (FAILURES_FIELDS, 500_000, [], False),
+    "financials": (FINANCIALS_FIELDS, 100_000, True),
+    "institutions": (INSTITUTIONS_FIELDS, 500_000, False),
+    "failures": (FAILURES_FIELDS, 500_000, False),
 }
 
 
@@ -197,16 +212,18 @@ def bronze_ingest_multi(spark: SparkSession, raw_dir: str) -> DataFrame:
     store = run_store(spark, "bronze_ingest_multi")
     responses = api_pages(spark, raw_dir)
     counts = []
-    for endpoint, (fields, cap, part, full_audit) in MULTI_DATASETS.items():
+    for endpoint, (fields, cap, by_date) in MULTI_DATASETS.items():
         recs, last_at = fetch_latest(spark, responses, endpoint, cap)
         at_col = F.lit(last_at).cast("timestamp")
         cols = [*typed_fields("rec", fields), at_col.alias("_ingested_at")]
-        if full_audit:
+        write = store.write
+        if by_date:
+            write = partial(store_by_report_date, store)
             cols += [
                 F.lit(f"api/{endpoint}").alias("_source"),
                 _utc_stamp(spark, at_col, "yyyyMMdd_HHmmss").alias("_batch_id"),
             ]
-        counts.append((endpoint, store.write(recs.select(*cols), endpoint, part, schema_mode="merge")))
+        counts.append((endpoint, write(recs.select(*cols), name=endpoint, schema_mode="merge")))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
@@ -217,13 +234,13 @@ def declared_tables_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
     as a table beside it; they never drop rows.
     """
     store = run_store(spark, "declared_tables_refresh")
-    bronze = bronze_financials_from_api(spark, api_pages(spark, raw_dir))
+    bronze = bronze_financials_from_api(spark, api_pages(spark, raw_dir), cap=INGEST_CAP)
     layers = [
         ("bronze_financials", "bronze", "Raw financial records from the paged source"),
         ("silver_financials", "silver", "Typed, deduplicated financials per bank and report date"),
         ("gold_bank_metrics", "gold", "Margin, NPL ratio, peer group and quarter-over-quarter changes"),
     ]
-    store.write(bronze, layers[0][0], ["REPDTE"], comment=layers[0][2], properties={"quality": "bronze"})
+    store_by_report_date(store, bronze, layers[0][0], comment=layers[0][2], properties={"quality": "bronze"})
     silver = build_silver(store.read(layers[0][0]), quality="none")
     store.write(silver, layers[1][0], ["report_date"], comment=layers[1][2], properties={"quality": "silver"})
     stored_silver = store.read(layers[1][0], SILVER_COLUMNS)

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from quarterdeck.functions.dates import compact_date
 from quarterdeck.functions.metrics import nan_to_null
-from quarterdeck.functions.records import field, typed_fields, unwrap
+from quarterdeck.functions.records import field, fold_names, typed_fields, unwrap
 from quarterdeck.operators.dedup import keep_latest
 from quarterdeck.operators.panel import gold_metrics
 from quarterdeck.operators.quality import not_null_checks
@@ -205,7 +205,8 @@ def discovered_fields(recs: DataFrame, dataset: str) -> list[str]:
 
 
 def columnar_records(recs: DataFrame, dataset: str, fields: Sequence[str]) -> DataFrame:
-    """Typed columns for ``fields`` plus ``_source_file`` and ``line_no``."""
+    """Typed columns for ``fields``, named in any case, plus ``_source_file`` and ``line_no``."""
+    recs = recs.withColumn("rec", fold_names("rec"))
     typed = [field("rec", n, _load_type(dataset, n)).alias(n) for n in fields]
     return recs.select(*typed, F.col("file_name").alias("_source_file"), "line_no")
 

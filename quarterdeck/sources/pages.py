@@ -30,9 +30,10 @@ def parsed_body(body: Column | str = "body") -> Column:
 
 def page_responses(api_pages: DataFrame) -> DataFrame:
     """Response metadata with ``usable`` (an acceptable 200), item count and meta.total."""
-    v = parsed_body()
+    v = F.col("parsed")
     usable = (F.col("status") == 200) & v.isNotNull()
-    return api_pages.select(
+    # Parsed in a column of its own, so that each body is parsed once and not once per use.
+    return api_pages.withColumn("parsed", parsed_body()).select(
         "request_id", "run_id", "endpoint", "page_offset", "page_limit", "status", "attempt",
         "fetched_at",
         F.coalesce(usable, F.lit(False)).alias("usable"),
@@ -66,14 +67,14 @@ def page_records(api_pages: DataFrame, accepted: DataFrame | None = None) -> Dat
     """Records of accepted pages as VARIANT: run, endpoint, offset, item_no, rec.
 
     The accepted request ids are semi-joined back to the responses, so only
-    winning bodies are exploded.
+    winning bodies, known to be valid, are parsed again and exploded.
     """
     if accepted is None:
         accepted = accepted_pages(api_pages)
     winners = api_pages.join(accepted.select("request_id"), "request_id", "left_semi")
     items = winners.select(
         "run_id", "endpoint", "page_offset",
-        F.posexplode(elements(parsed_body(), "$.data")).alias("item_no", "elem"),
+        F.posexplode(elements(F.try_parse_json("body"), "$.data")).alias("item_no", "elem"),
     )
     return items.select(
         "run_id", "endpoint", "page_offset", F.col("item_no").cast("int"), unwrap("elem").alias("rec")

@@ -6,8 +6,9 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from quarterdeck.functions.records import field, parse_json_value
-from quarterdeck.plans.ingest import IncompleteFetch, fetch_latest
+from quarterdeck.functions.records import field, fold_names, parse_json_value
+from quarterdeck.plans.ingest import IncompleteFetch, fetch_latest, store_by_report_date
+from quarterdeck.plans.medallion import run_store
 
 VALID = {
     '{"a":1}': True, '{"a":1}\r': True, '\t{"a":1}\t': True, "[1, 2]": True, " 7 ": True,
@@ -28,6 +29,23 @@ def test_only_plain_numbers_in_text_count(spark):
     assert got == texts
 
 
+def test_names_match_in_any_case(spark):
+    lines = {
+        '{"Cert": 9, "Name": "X"}': (9, "X"), '{"CERT": 1, "name": "y"}': (1, "y"), '{"Cert": null, "cert": "4", "nAME": ""}': (4, ""),
+        '{"Cert": 2, "CERT": 3}': (3, None), "{}": (None, None),
+    }
+    rows = spark.createDataFrame([(t,) for t in lines], "line string").withColumn("rec", fold_names(F.parse_json("line")))
+    got = rows.select("line", field("rec", "CERT", "bigint").alias("c"), field("rec", "NAME", "string").alias("n")).collect()
+    assert {r.line: (r.c, r.n) for r in got} == lines
+
+
+def test_empty_report_date_survives_storage(spark):
+    store = run_store(spark, "empty_dates")
+    rows = spark.createDataFrame([("", 1), (None, 2), ("20231231", 3)], "REPDTE string, CERT long")
+    assert store_by_report_date(store, rows, "bronze") == 3
+    assert {r.CERT: r.REPDTE for r in store.read("bronze").collect()} == {1: "", 2: None, 3: "20231231"}
+
+
 def pages(limits, total=300):
     """Made-up responses of one run: a page of 100 records at a time, with the limits asked for."""
     at = dt.datetime(2024, 1, 1)

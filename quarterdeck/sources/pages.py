@@ -32,7 +32,7 @@ def page_responses(api_pages: DataFrame) -> DataFrame:
     """Response metadata with ``usable`` (an acceptable 200), item count and meta.total."""
     v = F.col("parsed")
     usable = (F.col("status") == 200) & v.isNotNull()
-    # Parsed in a column of its own, so that each body is parsed once and not once per use.
+    # A column of its own lets Spark share one parse between most uses.
     return api_pages.withColumn("parsed", parsed_body()).select(
         "request_id", "run_id", "endpoint", "page_offset", "page_limit", "status", "attempt",
         "fetched_at",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quarterdeck.functions.metrics import (
@@ -70,3 +70,41 @@ def gold_metrics(silver: DataFrame) -> DataFrame:
         }
     )
     return out.select(*base, *GOLD_ADDED)
+
+
+def quarterly_income(silver: DataFrame) -> DataFrame:
+    """Income per single quarter and over four quarters, from figures filed year to date.
+
+    Takes filings of known banks dated on a quarter end. A quarter's income is
+    the filed figure less that of the quarter end before, or the figure itself
+    in a year's first quarter. It is NULL when a needed figure is missing; an
+    older quarter never stands in. A four-quarter sum needs all four.
+    """
+    date = F.col("report_date")
+    rows = silver.filter(
+        F.col("cert").isNotNull() & (date == F.last_day(date)) & (F.month(date) % 3 == 0)
+    ).select(
+        "cert", "report_date",
+        net_interest_income("interest_income", "interest_expense").alias("net_interest_income"),
+        "net_income",
+    )
+    w = period_window()
+    year = w.rowsBetween(-3, 0)
+
+    def months_back(n: int) -> Column:
+        return F.last_day(F.add_months(date, -n))
+
+    def single(filed: str) -> Column:
+        before = F.when(F.lag(date).over(w) == months_back(3), F.lag(filed).over(w))
+        return F.when(F.month(date) == 3, F.col(filed)).otherwise(F.col(filed) - before)
+
+    def four(quarter: str) -> Column:
+        whole = (F.count(quarter).over(year) == 4) & (F.min(date).over(year) == months_back(9))
+        return F.when(whole, F.sum(quarter).over(year))
+
+    filed = ["net_interest_income", "net_income"]
+    return (
+        rows.withColumns({f"{c}_q": single(c) for c in filed})
+        .withColumns({f"{c}_4q": four(f"{c}_q") for c in filed})
+        .select("cert", "report_date", *[f"{c}_q" for c in filed], *[f"{c}_4q" for c in filed])
+    )

@@ -8,12 +8,13 @@ aggregation, so no filing leaves the executors.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterdeck.functions.metrics import safe_divide
@@ -37,6 +38,11 @@ def filing_features(gold: DataFrame) -> DataFrame:
     )
 
 
+def outcome_known(by: dt.date | None, horizon_months: int = HORIZON_MONTHS) -> Column:
+    """The filing's outcome period had ended by that date, so its label is final."""
+    return F.add_months("report_date", horizon_months) <= F.lit(by).cast("date")
+
+
 def label_filings(features: DataFrame, failed: DataFrame, horizon_months: int = HORIZON_MONTHS) -> DataFrame:
     """Add ``label``: 1 when the bank failed within ``horizon_months`` after the filing.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterdeck.functions.dates import compact_date
-from quarterdeck.operators import audits, dimensions
+from quarterdeck.operators import audits, dimensions, panel, reports
 from quarterdeck.operators.conform import conform
 from quarterdeck.operators.quality import reason_counts, with_reasons
 from quarterdeck.plans.medallion import run_store, filings, gold_of, silver_of
@@ -178,3 +178,17 @@ def capital_watchlist(spark: SparkSession, raw_dir: str) -> DataFrame:
 def deposit_growth_qoq(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Quarter-over-quarter deposit and loan growth per bank filing."""
     return audits.balance_growth_qoq(gold_of(spark, raw_dir))
+
+
+def quarterly_income(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Income per single quarter and over four quarters, from figures filed year to date."""
+    return panel.quarterly_income(silver_of(spark, raw_dir, "none"))
+
+
+def bank_peer_standing(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every bank's standing within its size group at each report date, for four metrics."""
+    store = run_store(spark, "bank_peer_standing")
+    known = gold_of(spark, raw_dir).filter("cert is not null and report_date is not null")
+    metrics = ["nim", "npl_ratio", "roa", "tier1_capital_ratio"]
+    store.write(known.select("cert", "report_date", "peer_group_sort", *metrics), "peer_metrics")
+    return reports.peer_standing(store.read("peer_metrics"), metrics)

@@ -234,3 +234,32 @@ SELECT cert, report_date, total_deposits, prior_deposits,
   net_loans, prior_net_loans,
   CASE WHEN prior_net_loans > 0 THEN (net_loans - prior_net_loans) / prior_net_loans * 100 END AS loans_qoq_chg
 FROM p"""
+
+QUARTERLY_INCOME = f"""
+{SILVER_ROWS},
+filed AS (
+  SELECT cert, report_date, interest_income - interest_expense AS nii, net_income AS ni
+  FROM silver
+  WHERE cert IS NOT NULL AND report_date = last_day(report_date) AND month(report_date) IN (3, 6, 9, 12)),
+q AS (
+  SELECT f.cert, f.report_date,
+    CASE WHEN month(f.report_date) = 3 THEN f.nii ELSE f.nii - p.nii END AS nii,
+    CASE WHEN month(f.report_date) = 3 THEN f.ni ELSE f.ni - p.ni END AS ni
+  FROM filed f LEFT JOIN filed p
+    ON p.cert = f.cert AND p.report_date = last_day(f.report_date - INTERVAL 3 MONTH))
+SELECT a.cert, a.report_date, a.nii AS net_interest_income_q, a.ni AS net_income_q,
+  a.nii + b.nii + c.nii + d.nii AS net_interest_income_4q, a.ni + b.ni + c.ni + d.ni AS net_income_4q
+FROM q a
+LEFT JOIN q b ON b.cert = a.cert AND b.report_date = last_day(a.report_date - INTERVAL 3 MONTH)
+LEFT JOIN q c ON c.cert = a.cert AND c.report_date = last_day(a.report_date - INTERVAL 6 MONTH)
+LEFT JOIN q d ON d.cert = a.cert AND d.report_date = last_day(a.report_date - INTERVAL 9 MONTH)"""
+
+_STANDING = """CASE WHEN {m} IS NOT NULL THEN
+    100 * cume_dist() OVER (PARTITION BY report_date, peer_group_sort, {m} IS NULL ORDER BY {m}) END AS {m}_standing"""
+
+BANK_PEER_STANDING = f"""
+{GOLD_ROWS}
+SELECT cert, report_date, peer_group_sort,
+  count(*) OVER (PARTITION BY report_date, peer_group_sort) AS peers,
+  {", ".join(_STANDING.format(m=m) for m in ("nim", "npl_ratio", "roa", "tier1_capital_ratio"))}
+FROM gold WHERE cert IS NOT NULL AND report_date IS NOT NULL"""

@@ -22,6 +22,8 @@ CASES = [
     (analysis.summary_reconciliation, analysis_sql.SUMMARY_RECONCILIATION, 1e-9),
     (analysis.capital_watchlist, analysis_sql.CAPITAL_WATCHLIST, 1e-9),
     (analysis.deposit_growth_qoq, analysis_sql.DEPOSIT_GROWTH_QOQ, 1e-9),
+    (analysis.quarterly_income, analysis_sql.QUARTERLY_INCOME, 1e-6),
+    (analysis.bank_peer_standing, analysis_sql.BANK_PEER_STANDING, 1e-9),
 ]
 
 

@@ -4,6 +4,9 @@ import random
 from pyspark.sql import functions as F
 
 from quarterdeck.operators import risk
+from quarterdeck.operators.dimensions import latest_failures
+from quarterdeck.plans.risk import failure_risk_model
+from quarterdeck.sources.raw import read_raw
 
 
 def _made_up_filings(spark, n_banks=300, seed=7):
@@ -54,3 +57,16 @@ def test_model_separates_held_out_banks(spark):
     neg = [s for s, y in scored if y == 0]
     exact = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg))
     assert abs(exact - auc) < 0.01
+
+
+def test_only_final_outcomes_are_learned(spark):
+    dates = spark.createDataFrame([(dt.date(2011, 12, 31),), (dt.date(2012, 3, 31),)], "report_date date")
+    assert [r[0] for r in dates.filter(risk.outcome_known(dt.date(2012, 12, 31))).collect()] == [dt.date(2011, 12, 31)]
+
+
+def test_surviving_banks_are_ranked_by_risk(spark, sf0001):
+    rows = failure_risk_model(spark, sf0001).collect()
+    failed = {r.CERT for r in latest_failures(read_raw(spark, sf0001, "failures")).collect()}
+    assert rows and not failed & {r.cert for r in rows}
+    scores = [r.risk_score for r in rows]
+    assert all(r.rank == 1 + sum(s > r.risk_score for s in scores) for r in rows)

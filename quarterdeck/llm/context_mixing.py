@@ -1,152 +1,169 @@
-"""A language model of words that mixes bit predictors from several contexts.
+"""A language model of running text that mixes bit predictors from several contexts.
 
-Words are predicted bit by bit. Each order has a table of counts, found by
-hashing what the word holds so far (its last bytes, or all of it) together with
-the bits already known of the next byte. A logistic mixer adds up the
-predictions; how often the context was seen selects its weights. A last table
-corrects the mixed probability by what happened after similar ones.
+Every byte of a text, and an end after it, is predicted bit by bit. Contexts are
+the last bytes, across word boundaries, and the word so far with one or two words
+before it. What followed each context is counted by the byte; the counts of a
+byte's bits are sums over the bytes that begin with the bits already known.
 
-Learning is online: a block of text is predicted from what came before it, the
-weights follow the error, then the counts take it in. Learners of separate
-parts of a corpus add up: counts are summed and weights averaged.
+A logistic mixer adds up the predictions; how often two of the contexts were
+seen selects its weights. A last table corrects the mixed probability by what
+happened after similar ones. Both learn from all training text, where each
+byte is predicted from the counts of its surroundings without itself.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
-from quarterdeck.llm.arrays import Words, mixed
+from quarterdeck.llm.arrays import GRAPH, mixed, power_tables
 
-#: Preceding bytes that each order looks at (the last one: all of the word), and bits of its table.
-ORDERS = ((1, 18), (2, 18), (3, 20), (5, 20), (0, 20))
-_BASES = np.cumsum([0, *(1 << bits for _, bits in ORDERS)])
-SLOTS = int(_BASES[-1])
+REACHES = (2, 3, 4, 6)  #: preceding bytes of the first contexts
+CONTEXTS = len(REACHES) + 2
+END = 0xFF  # never part of UTF-8
 GATES, STEPS = 25, 32
-_SEEN = np.array([1, 4, 32, 512])
-_PRIOR = 0.3
 #: Bytes predicted at once.
-CHUNK = 100_000
-
-
-def spelled(words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bytes of the chosen words with a 0 after each, the hash of every order's context for each byte, and where words begin."""
-    starts, ends = words.starts[chosen], words.ends[chosen]
-    sizes = ends - starts + 1
-    begins = np.cumsum(sizes) - sizes
-    owner = np.repeat(np.arange(len(starts)), sizes)
-    into = np.arange(len(owner)) - begins[owner]
-    at = into + starts[owner]
-    letters = np.append(words.lowered, np.uint8(0))[at]
-    letters[begins + sizes - 1] = 0
-    wide = letters.astype(np.uint64)
-    contexts = np.zeros((len(ORDERS), len(letters)), np.uint64)
-    recent = np.zeros(len(letters), np.uint64)
-    for back in range(1, 6):
-        before = np.zeros(len(letters), np.uint64)
-        before[back:] = wide[:-back]
-        recent |= np.where(into >= back, before, np.uint64(0)) << np.uint64(8 * (back - 1))
-        for k, (reach, _) in enumerate(ORDERS):
-            if reach == back:
-                contexts[k] = mixed(recent * np.uint64(8) + np.uint64(back))
-    rolling = (wide + np.uint64(1)) * mixed(into.astype(np.uint64) + np.uint64(77))  # a sum over the word's places
-    total = np.append(np.uint64(0), np.cumsum(rolling))
-    contexts[-1] = mixed(total[:-1] - total[begins[owner]] + into.astype(np.uint64))
-    return letters, contexts, begins
-
-
-def _events(letters: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each bit: its value, the bits known before it, and its slot in every order."""
-    wide = letters.astype(np.uint16)[:, None]
+CHUNK = 50_000
+_PRIOR = 0.3
+_SEEN = np.array([1, 4, 32, 512])
+
+# A bit's history in one byte: 0 if the context is new, else the odds for what followed and how often it was seen.
+_HALF, _STEP = 31, 0.3
+_CODES = np.arange(256)
+ODDS = np.where(_CODES > 0, ((_CODES - 1) % (2 * _HALF + 1) - _HALF) * _STEP, 0).astype(np.float32)
+SEEN = np.where(_CODES > 0, (_CODES - 1) // (2 * _HALF + 1) + 1, 0).clip(0, 4)
+
+
+def with_ends(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All texts with ``END`` after each, and where each begins."""
+    return np.insert(data, offsets[1:], END), offsets[:-1] + np.arange(len(offsets) - 1)
+
+
+def contexts(symbols: np.ndarray, begins: np.ndarray) -> Iterator[np.ndarray]:
+    """For each kind of context, its hash before every symbol."""
+    n = len(symbols)
+    place = np.arange(n)
+    begin = np.repeat(begins, np.diff(np.append(begins, n)))
+    recent = np.zeros(n, np.uint64)
+    for back in range(1, max(REACHES) + 1):
+        inside = place[back:] - begin[back:] >= back
+        recent[back:] |= np.where(inside, symbols[:-back], 0).astype(np.uint64) << np.uint64(8 * (back - 1))
+        if back in REACHES:
+            yield mixed(recent + np.uint64(back << 56))
+    letters = GRAPH[symbols]
+    letters[symbols == END] = 0
+    up, down = power_tables(n + 1)
+    sums = np.append(np.uint64(0), np.cumsum(letters * up[:n]))
+    blank = letters == 0
+    word = np.maximum.accumulate(np.where(np.append(True, blank[:-1]), place, 0))
+    so_far = mixed((sums[:-1] - sums[word]) * down[word])
+    closed = np.maximum.accumulate(np.where(blank & (word < place), place, -1))
+    before = np.append(-1, closed[:-1])[word]  # the end of the word before this one
+    first = before < begin
+    one = np.where(first, np.uint64(1), so_far[before])
+    two = np.where(first, np.uint64(1), one[before])
+    pair = mixed(so_far * np.uint64(3) + one)
+    yield pair
+    yield mixed(pair * np.uint64(5) + two)
+
+
+def _history(came: np.ndarray, other: np.ndarray) -> np.ndarray:
+    odds = np.log((came + _PRIOR) / (other + _PRIOR))
+    level = np.clip(np.rint(odds / _STEP), -_HALF, _HALF).astype(np.int64) + _HALF
+    seen = np.searchsorted(_SEEN, came + other, "right")
+    return np.where(seen > 0, (seen - 1) * (2 * _HALF + 1) + level + 1, 0).astype(np.uint8)
+
+
+_FEW = 64
+_OF_FEW = _history(*np.divmod(np.arange(_FEW * _FEW), _FEW))
+
+
+def histories(keys: np.ndarray, counts: np.ndarray, without: int = 0) -> np.ndarray:
+    """The history of each of a byte's 8 bits, seen from the bit it has, for sorted keys that end in the byte.
+
+    ``without`` is taken off the count of the byte itself.
+    """
+    out = np.empty((len(keys), 8), np.uint8)
+    inside = counts.astype(np.int64)
+    for bit in range(7, -1, -1) if len(keys) else ():
+        node = keys >> np.uint64(8 - bit)
+        edge = np.flatnonzero(np.append(True, node[1:] != node[:-1]))
+        size = np.diff(np.append(edge, len(keys)))
+        total = np.repeat(np.add.reduceat(counts, edge), size)
+        came, other = inside - without, total - inside
+        out[:, bit] = _OF_FEW[np.minimum(came, _FEW - 1) * _FEW + np.minimum(other, _FEW - 1)]
+        many = np.flatnonzero(np.maximum(came, other) >= _FEW)
+        out[many, bit] = _history(came[many], other[many])
+        inside = total
+    return out
+
+
+def _bits(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each bit: its value, and the bits known before it."""
     turn = np.arange(8, dtype=np.uint16)
-    known = (wide | 256) >> (8 - turn)
-    bits = (wide >> (7 - turn) & 1).astype(bool)
-    step = known.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    slots = np.empty((len(ORDERS), letters.size * 8), np.int64)
-    for k, (_, size) in enumerate(ORDERS):
-        slots[k] = (((contexts[k][:, None] ^ step) * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - size)).ravel()
-        slots[k] += _BASES[k]
-    return bits.ravel(), known.ravel().astype(np.int64), slots
+    wide = symbols.astype(np.uint16)[:, None]
+    return (wide >> (7 - turn) & 1).astype(bool).ravel(), ((wide | 256) >> (8 - turn)).ravel().astype(np.int64)
 
 
-def _gate(seen_whole: np.ndarray, seen_recent: np.ndarray) -> np.ndarray:
-    return np.searchsorted(_SEEN, seen_whole, "right") * 5 + np.searchsorted(_SEEN, seen_recent, "right")
+def _gate(states: np.ndarray) -> np.ndarray:
+    return SEEN[states[-2]] * 5 + SEEN[states[len(REACHES) - 1]]
 
 
-def _places(odds: np.ndarray, known: np.ndarray) -> np.ndarray:
+def _places(sums: np.ndarray, bits: np.ndarray, known: np.ndarray) -> np.ndarray:
+    odds = np.where(bits, sums, -sums)  # of a one
     return known * STEPS + np.clip((odds * 1.5 + STEPS / 2).astype(np.int64), 0, STEPS - 1)
 
 
-def _mixed(weights: np.ndarray, gate: np.ndarray, odds: np.ndarray) -> np.ndarray:
-    total = np.zeros(len(gate), np.float32)
-    for k in range(len(ORDERS)):
-        total += weights[:, k].astype(np.float32).take(gate) * odds[k]
-    return total
-
-
-class Learner:
-    """Counts and weights that follow one part of a corpus."""
+class Mixer:
+    """Weights of the contexts and the last correction. What learners of separate texts found adds up."""
 
-    def __init__(self) -> None:
-        self.counts = np.zeros((SLOTS, 2), np.float32)  #: zeros and ones met in each slot
-        self.weights = np.full((GATES, len(ORDERS)), 1 / len(ORDERS))
+    def __init__(self, found: np.ndarray | None = None) -> None:
+        self.weights = np.full((GATES, CONTEXTS), 1 / CONTEXTS)
         self.trust = np.full(GATES, 1e-6)
-        self.outcomes = np.zeros(2 * 256 * STEPS)
-
-    def learn(self, words: Words, chosen: np.ndarray, times: np.ndarray) -> None:
-        """Take in the chosen words, each so many times."""
-        letters, contexts, begins = spelled(words, chosen)
-        weight = np.repeat(times.astype(np.float64), np.diff(np.append(begins, len(letters))))
-        for a in range(0, len(letters), CHUNK):
-            part = slice(a, a + CHUNK)
-            bits, known, slots = _events(letters[part], contexts[:, part])
-            mass = np.repeat(weight[part], 8)
-            met = self.counts.view(np.uint64)[:, 0].take(slots).view(np.float32).reshape(len(ORDERS), -1, 2)
-            seen = met[-1].sum(1), met[2].sum(1)
-            met += np.float32(_PRIOR)
-            odds = np.log(met[:, :, 1] / met[:, :, 0])
-            gate = _gate(*seen)
-            sums = _mixed(self.weights, gate, odds)
-            chance = 1 / (1 + np.exp(-np.clip(sums, -20, 20)))
-            error = mass * (bits - chance)
-            bend = np.bincount(gate, mass * chance * (1 - chance) * np.einsum("ke,ke->e", odds, odds), GATES) + 1.0
-            for k in range(len(ORDERS)):
-                self.weights[:, k] += 0.5 * np.bincount(gate, error * odds[k], GATES) / bend
-            self.trust += np.bincount(gate, mass, GATES)
-            place = _places(sums, known)
-            self.outcomes += np.bincount(place * 2 + bits, mass, self.outcomes.size)
-            flat, light = self.counts.reshape(-1), mass.astype(np.float32)
-            for k in range(len(ORDERS)):
-                np.add.at(flat, slots[k] * 2 + bits, light)
-
-    def small(self) -> np.ndarray:
-        """Everything but the counts, in a form that adds up over learners."""
-        return np.concatenate([(self.weights * self.trust[:, None]).ravel(), self.trust, self.outcomes])
-
-
-class Model:
-    """What all learners found, ready to score words."""
-
-    def __init__(self, counts: np.ndarray, small: np.ndarray) -> None:
-        self.odds = np.log((counts[:, 1] + _PRIOR) / (counts[:, 0] + _PRIOR)).astype(np.float32)
-        self.seen = np.searchsorted(_SEEN, counts.sum(1), "right").astype(np.uint8)
-        cells = GATES * len(ORDERS)
-        trust = small[cells : cells + GATES]
-        self.weights = (small[:cells].reshape(GATES, -1) / np.maximum(trust, 1e-9)[:, None]).astype(np.float32)
-        outcomes = small[cells + GATES :].reshape(-1, 2)
-        self.usual = (outcomes[:, 1] + 0.5) / (outcomes.sum(1) + 1)
-        self.sure = outcomes.sum(1) / (outcomes.sum(1) + 50)
-
-    def log10(self, words: Words, chosen: np.ndarray) -> np.ndarray:
-        """Log10 probability of each chosen word with its end."""
-        letters, contexts, begins = spelled(words, chosen)
-        out = np.empty(len(letters))
-        for a in range(0, len(letters), CHUNK):
-            part = slice(a, a + CHUNK)
-            bits, known, slots = _events(letters[part], contexts[:, part])
-            gate = self.seen[slots[-1]].astype(np.int64) * 5 + self.seen[slots[2]]
-            sums = _mixed(self.weights, gate, self.odds.take(slots))
-            chance = 1 / (1 + np.exp(-np.clip(sums, -20, 20).astype(np.float64)))
-            place = _places(sums, known)
-            chance += 0.5 * self.sure[place] * (self.usual[place] - chance)
-            out[part] = np.log10(np.clip(np.where(bits, chance, 1 - chance), 1e-9, 1)).reshape(-1, 8).sum(1)
-        return np.add.reduceat(out, begins) if len(begins) else out
+        self.outcomes = np.zeros((256 * STEPS, 2))
+        if found is not None:
+            cells = GATES * CONTEXTS
+            self.trust = found[cells : cells + GATES]
+            self.weights = found[:cells].reshape(GATES, -1) / self.trust[:, None]
+            self.outcomes = found[cells + GATES :].reshape(-1, 2)
+
+    def found(self) -> np.ndarray:
+        return np.concatenate([(self.weights * self.trust[:, None]).ravel(), self.trust, self.outcomes.ravel()])
+
+    def _sums(self, states: np.ndarray, gate: np.ndarray) -> np.ndarray:
+        """Mixed odds for the bits that came."""
+        total = np.zeros(len(gate), np.float32)
+        for k in range(CONTEXTS):
+            total += (self.weights[:, k, None] * ODDS).astype(np.float32).ravel().take(gate * 256 + states[k])
+        return np.clip(total, -20, 20)
+
+    def learn(self, symbols: np.ndarray, states: list[tuple[np.ndarray, np.ndarray]]) -> None:
+        """Follow the symbols; ``states`` has for each context the distinct histories and which of them each symbol has."""
+        for a in range(0, len(symbols), CHUNK):
+            own = np.stack([kinds[which[a : a + CHUNK]].ravel() for kinds, which in states])
+            bits, known = _bits(symbols[a : a + CHUNK])
+            gate = _gate(own)
+            sums = self._sums(own, gate)
+            miss = 1 / (1 + np.exp(sums))
+            odds = ODDS[own]
+            bend = np.bincount(gate, miss * (1 - miss) * np.einsum("ke,ke->e", odds, odds), GATES) + 1.0
+            for k in range(CONTEXTS):
+                self.weights[:, k] += 0.5 * np.bincount(gate, miss * odds[k], GATES) / bend
+            self.trust += np.bincount(gate, minlength=GATES)
+            self.outcomes += np.bincount(_places(sums, bits, known) * 2 + bits, minlength=self.outcomes.size).reshape(-1, 2)
+
+    def log10(self, symbols: np.ndarray, states: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """Log10 probability of each symbol."""
+        total = self.outcomes.sum(1)
+        usual, sure = (self.outcomes[:, 1] + 0.5) / (total + 1), 0.5 * total / (total + 50)
+        out = np.empty(len(symbols))
+        for a in range(0, len(symbols), CHUNK):
+            own = np.stack([kinds[which[a : a + CHUNK]].ravel() for kinds, which in states])
+            bits, known = _bits(symbols[a : a + CHUNK])
+            sums = self._sums(own, _gate(own))
+            place = _places(sums, bits, known)
+            chance = 1 / (1 + np.exp(-sums.astype(np.float64)))
+            chance += sure[place] * (np.where(bits, usual[place], 1 - usual[place]) - chance)
+            out[a : a + CHUNK] = np.log10(chance).reshape(-1, 8).sum(1)
+        return out

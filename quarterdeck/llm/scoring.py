@@ -4,15 +4,14 @@ Tokens are lower-cased words and one end per text. Counts of all training
 tokens stay a distributed table. The most frequent ones, a fixed number, go to
 every task; only rare tokens are looked up by a join.
 
-A token's probability is its share of the training tokens, discounted by the
-chance of meeting a new one, plus that chance times its probability by mixed
-contexts, which spell out any word. The chance is the share of training tokens
-that occur once (the Good-Turing estimate).
+The other model predicts every byte of the running text from the bytes and words
+before it. What it saw after each context is a distributed table as well.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterdeck.llm.arrays import GRAPH, Words, blocks, find_words
-from quarterdeck.llm.context_mixing import SLOTS, Learner, Model
+from quarterdeck.llm.context_mixing import CONTEXTS, Mixer, contexts, histories, with_ends
 from quarterdeck.llm.tables import remainder, settled
 from quarterdeck.sources.raw import read_raw
 
 #: Most frequent tokens that every task holds.
 FREQUENT = 1 << 18
-#: Counters that are added up in one piece.
-SLICE = 1 << 16
+#: Text whose contexts are looked up together.
+TEXT_BYTES = 2 << 20
 END = 0  # the hash of an empty word
 
 
@@ -57,47 +56,109 @@ def token_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "token long, times long").groupBy("token").agg(F.sum("times").alias("times"))
 
 
-def fit_model(texts: DataFrame) -> Model:
-    """Learn from all of the column ``text``: one learner per partition, summed slice by slice. The model's size is fixed."""
+def _row(part: int, block: int, *values: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array([part], pa.int32()), pa.array([block], pa.int64()), *(pa.array([v.tobytes()], pa.binary()) for v in values)], names=["part", "block", "a", "b", "c"])
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield tuple(c[i].as_py() for c in batch.columns)
+
+
+def _keys(context: np.ndarray, symbols: np.ndarray, bits: int) -> np.ndarray:
+    """Context and next symbol in one number: ``bits`` that select a part of the table, 32 more of the context's hash, the symbol."""
+    return context >> np.uint64(32 - bits) << np.uint64(8) | symbols
+
+
+def _dealt(kind: int, block: int, keys: np.ndarray, counts: np.ndarray, bits: int) -> Iterator[pa.RecordBatch]:
+    """Sorted keys of one kind of context, a row for each part of the table they fall in."""
+    edges = np.append(np.searchsorted(keys, np.arange(1 << bits, dtype=np.uint64) << np.uint64(40)), len(keys))
+    for part in np.flatnonzero(np.diff(edges)).tolist():
+        own = slice(edges[part], edges[part + 1])
+        yield _row(kind << bits | part, block, (keys[own] >> np.uint64(8)).astype(np.uint32), keys[own].astype(np.uint8), counts[own].astype(np.uint32))
+
+
+def _joined(rows: list[tuple]) -> np.ndarray:
+    high, low = (np.frombuffer(b"".join(r[k] for r in rows), t).astype(np.uint64) for k, t in ((2, np.uint32), (3, np.uint8)))
+    return high << np.uint64(8) | low
+
+
+def mixed_scores(texts: DataFrame, training: DataFrame, tokens: int) -> DataFrame:
+    """``key, score`` for ``key, text``: log10 probability of every byte and the end, learned from the column ``text`` of ``training``.
+
+    What followed each context is a distributed table in parts by the context's
+    hash; their number grows with ``tokens``, the training tokens. Blocks of text
+    send the contexts they need to the parts and get back what was seen there.
+    """
+    bits = min(24, max(6, (tokens >> 22).bit_length()))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        learner = Learner()
+        mixer = Mixer()
         for batch in batches:
-            for block in blocks(batch.column("text"), 8 << 20):
-                words = _with_ends(find_words(block, GRAPH))
-                _, chosen, times = np.unique(words.hashes, return_index=True, return_counts=True)
-                learner.learn(words, chosen, 1 + np.log(times))  # new words resemble the rare ones
-        for first in range(0, SLOTS, SLICE):
-            part = learner.counts[first : first + SLICE]
-            used = np.flatnonzero(part.any(1))
-            yield _row(first // SLICE, used.astype(np.uint16), part[used])
-        yield _row(-1, np.zeros(0, np.uint16), learner.small())
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
+            for block in blocks(batch.column("text"), TEXT_BYTES):
+                symbols, begins = with_ends(block.data, block.offsets)
+                states = []
+                for kind, context in enumerate(contexts(symbols, begins)):
+                    keys, which, times = np.unique(_keys(context, symbols, bits), return_inverse=True, return_counts=True)
+                    states.append((histories(keys, times, without=1), which))
+                    yield from _dealt(kind, -1, keys, times, bits)
+                mixer.learn(symbols, states)
+        yield _row(-1, -1, mixer.found(), *[np.zeros(0)] * 2)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece, at, values in zip(*(c.to_pylist() for c in batch.columns)):
-                if piece < 0:
-                    sums[piece] = sums.get(piece, 0) + np.frombuffer(values, np.float64)
-                else:
-                    used = np.frombuffer(at, np.uint16)
-                    sums.setdefault(piece, np.zeros((SLICE, 2), np.float32))[used] += np.frombuffer(values, np.float32).reshape(-1, 2)
-        for piece, total in sums.items():
-            yield _row(piece, np.zeros(0, np.uint16), total)
-
-    kind = "piece int, at binary, counters binary"
-    rows = texts.select("text").mapInArrow(learn, kind).repartition("piece").mapInArrow(add, kind).collect()
-    counts, small = np.zeros((SLOTS, 2), np.float32), Learner().small()
-    for piece, _, values in rows:
-        if piece < 0:
-            small = np.frombuffer(values, np.float64)
-        else:
-            counts[piece * SLICE : (piece + 1) * SLICE] = np.frombuffer(values, np.float32).reshape(-1, 2)
-    return Model(counts, small)
-
-
-def _row(piece: int, at: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([piece], pa.int32()), pa.array([at.tobytes()], pa.binary()), pa.array([values.tobytes()], pa.binary())], names=["piece", "at", "counters"])
+            ids = batch.column("key").to_numpy()
+            for block in blocks(batch.column("text"), TEXT_BYTES):
+                yield _row(-1, 0, block.data, block.offsets, ids[block.first : block.first + len(block.offsets) - 1])
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, block, data, offsets, _ in _rows(batches):
+            symbols, begins = with_ends(np.frombuffer(data, np.uint8), np.frombuffer(offsets, np.int64))
+            for kind, context in enumerate(contexts(symbols, begins)):
+                keys = np.unique(_keys(context, symbols, bits))
+                yield from _dealt(kind, block, keys, np.zeros(0), bits)
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, group in groupby(_rows(batches), lambda r: r[0]):
+            rows = list(group)
+            asked = [r for r in rows if r[1] >= 0]
+            if not asked:
+                continue
+            seen = [r for r in rows if r[1] < 0]
+            wanted = _joined(asked)
+            keys = np.concatenate([_joined(seen), wanted])
+            times = np.concatenate([np.frombuffer(b"".join(r[4] for r in seen), np.uint32).astype(np.int64), np.zeros(len(wanted), np.int64)])
+            order = np.argsort(keys, kind="stable")
+            keys, times = keys[order], times[order]
+            edge = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+            keys, times = keys[edge], np.add.reduceat(times, edge)
+            found, at = histories(keys, times), 0
+            for _, block, _, own, _ in asked:
+                yield _row(part, block, found[np.searchsorted(keys, wanted[at : at + len(own)])], *[np.zeros(0)] * 2)
+                at += len(own)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, group in groupby(_rows(batches), lambda r: r[1]):
+            _, _, data, offsets, ids = next(group)
+            symbols, begins = with_ends(np.frombuffer(data, np.uint8), np.frombuffer(offsets, np.int64))
+            found: list[list[bytes]] = [[] for _ in range(CONTEXTS)]
+            for part, _, own, _, _ in group:
+                found[part >> bits].append(own)
+            states = [(np.frombuffer(b"".join(own), np.uint8).reshape(-1, 8), np.unique(_keys(context, symbols, bits), return_inverse=True)[1])
+                      for own, context in zip(found, contexts(symbols, begins))]
+            sums = np.add.reduceat(mixer.value.log10(symbols, states), begins)
+            yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(ids, np.int64)), pa.array(sums)], names=["key", "score"])
+
+    kind = "part int, block long, a binary, b binary, c binary"
+    learned = settled(training.select("text").mapInArrow(learn, kind))
+    small = [np.frombuffer(r.a, np.float64) for r in learned.where("part < 0").select("a").toLocalIterator()]
+    mixer = texts.sparkSession.sparkContext.broadcast(Mixer(np.sum(small, 0) if small else None))
+    packed = settled(texts.select("key", "text").mapInArrow(pack, kind)).withColumn("block", F.monotonically_increasing_id())
+    table = learned.where("part >= 0").unionByName(packed.mapInArrow(ask, kind))
+    answers = table.repartition(CONTEXTS << bits, "part").sortWithinPartitions("part").mapInArrow(answer, kind)
+    return packed.unionByName(answers).repartition("block").sortWithinPartitions("block", "part").mapInArrow(score, "key long, score double")
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -107,7 +168,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     lower-cased in A-Z; each text has an end token after them, so a null or empty
     text has one token. Added: ``n_tokens``, ``n_known`` (tokens met in training),
     ``train_tokens``, ``base_score`` (log10 probability by add-one word counts)
-    and ``score`` (by mixed contexts). Columns of ``docs`` other than ``text``
+    and ``score`` (of the text's bytes and its end, by mixed contexts). Columns of ``docs`` other than ``text``
     are kept; those named like added ones are replaced. With no training text
     every token is unknown.
     """
@@ -115,50 +176,43 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     docs = docs.drop(*[c for c in docs.columns if c.lower() in added])
     kept = [c for c in docs.columns if c != "text"]
     counts = settled(token_counts(training))
-    total, kinds, single = counts.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*"), F.count_if(F.col("times") == 1)).first()
-    unseen = (single + 1) / (total + 2)
-    share = (1 - unseen) / max(1, total)
+    total, kinds = counts.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
     frequent = counts.orderBy(F.desc("times"), "token").limit(FREQUENT).toArrow()
     tokens, times = frequent["token"].to_numpy(), frequent["times"].to_numpy()
     order = np.argsort(tokens)
-    shared = docs.sparkSession.sparkContext.broadcast((tokens[order], times[order], fit_model(training), np.full(len(tokens), np.nan)))
+    shared = docs.sparkSession.sparkContext.broadcast((tokens[order], times[order]))
 
-    one = pa.struct([("n_tokens", pa.int64()), ("frequent", pa.int64()), ("common", pa.float64()), ("score", pa.float64()), ("rare", pa.list_(pa.int64())), ("spelled", pa.list_(pa.float64()))])
+    one = pa.struct([("n_tokens", pa.int64()), ("frequent", pa.int64()), ("common", pa.float64()), ("rare", pa.list_(pa.int64()))])
 
-    @F.arrow_udf("struct<n_tokens: bigint, frequent: bigint, common: double, score: double, rare: array<bigint>, spelled: array<double>>")
+    @F.arrow_udf("struct<n_tokens: bigint, frequent: bigint, common: double, rare: array<bigint>>")
     def measure(texts: pa.Array) -> pa.Array:
-        known, often, model, spelled_before = shared.value  # each task's process fills in the last as it meets frequent tokens
+        known, often = shared.value
         out = []
         for block in blocks(texts, 8 << 20):
             words = _with_ends(find_words(block, GRAPH))
-            own, chosen, which = np.unique(words.hashes, return_index=True, return_inverse=True)
-            near = np.minimum(np.searchsorted(known, own.view(np.int64)), max(0, len(known) - 1))
-            met = known[near] == own.view(np.int64) if len(known) else np.zeros(len(own), bool)
+            own, which = np.unique(words.hashes.view(np.int64), return_inverse=True)
+            near = np.minimum(np.searchsorted(known, own), max(0, len(known) - 1))
+            met = known[near] == own if len(known) else np.zeros(len(own), bool)
             times = np.where(met, often[near], 0) if len(known) else np.zeros(len(own))
-            spelled = np.where(met, spelled_before[near], np.nan) if len(known) else np.full(len(own), np.nan)
-            new = np.isnan(spelled)
-            spelled[new] = model.log10(words, chosen[new])
-            spelled_before[near[met]] = spelled[met]
-            scores = np.where(met, np.log10(times * share + unseen * 10.0**spelled), 0.0)
-            sums = [np.add.reduceat(x[which], words.rows[:-1]) for x in (met.astype(np.int64), np.log10(times + 1.0), scores)]
+            sums = [np.add.reduceat(x[which], words.rows[:-1]) for x in (met.astype(np.int64), np.log10(times + 1.0))]
             rare = ~met[which]
             ends = pa.array(np.append(0, np.cumsum(rare))[words.rows], pa.int32())
-            lists = [pa.ListArray.from_arrays(ends, pa.array(x[rare])) for x in (words.hashes.view(np.int64), spelled[which])]
-            out.append(pa.StructArray.from_arrays([pa.array(np.diff(words.rows)), *map(pa.array, sums), *lists], fields=list(one)))
+            lists = pa.ListArray.from_arrays(ends, pa.array(words.hashes.view(np.int64)[rare]))
+            out.append(pa.StructArray.from_arrays([pa.array(np.diff(words.rows)), *map(pa.array, sums), lists], fields=list(one)))
         return pa.concat_arrays(out) if out else pa.array([], one)
 
-    scored = settled(docs.select(*kept, measure(F.coalesce("text", F.lit(""))).alias("_found"))).withColumn("_row", F.monotonically_increasing_id())
-    spelled = F.col("spelled") + float(np.log10(unseen))
+    text = F.coalesce("text", F.lit(""))
+    scores = mixed_scores(docs.select(F.xxhash64(text).alias("key"), text.alias("text")), training, total)
+    scores = scores.groupBy(F.col("key").alias("_of")).agg(F.min("score").alias("_score"))  # equal texts score alike
+    scored = settled(docs.select(*kept, F.xxhash64(text).alias("_key"), measure(text).alias("_found"))).withColumn("_row", F.monotonically_increasing_id())
     rare = (
-        scored.select("_row", F.explode(F.arrays_zip("_found.rare", "_found.spelled")).alias("one")).select("_row", F.col("one.rare").alias("token"), F.col("one.spelled").alias("spelled"))
-        .join(counts, "token", "left").groupBy("_row")
-        .agg(F.count("times").alias("_met"), F.sum(F.log10(F.col("times") + 1)).alias("_logs"),
-             F.sum(F.when(F.col("times").isNull(), spelled).otherwise(F.log10(F.col("times") * share + F.pow(F.lit(10.0), spelled)))).alias("_scores"))
+        scored.select("_row", F.explode("_found.rare").alias("token")).join(counts, "token").groupBy("_row")
+        .agg(F.count("*").alias("_met"), F.sum(F.log10(F.col("times") + 1)).alias("_logs"))
     )
-    return scored.join(rare, "_row", "left").select(
+    return scored.join(rare, "_row", "left").join(scores, F.col("_key") == F.col("_of"), "left").select(
         *kept, "_found.n_tokens", (F.col("_found.frequent") + F.coalesce("_met", F.lit(0))).alias("n_known"), F.lit(int(total)).cast("long").alias("train_tokens"),
         (F.col("_found.common") + F.coalesce("_logs", F.lit(0.0)) - F.col("_found.n_tokens") * float(np.log10(total + kinds + 1))).alias("base_score"),
-        (F.col("_found.score") + F.coalesce("_scores", F.lit(0.0))).alias("score"))
+        F.col("_score").alias("score"))
 
 
 def document_scores(spark: SparkSession, raw_dir: str) -> DataFrame:

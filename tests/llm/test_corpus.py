@@ -96,6 +96,16 @@ def test_word_scores_match_counts(docs):
         assert row.score < 0
 
 
+def test_scores_follow_the_order_of_words(spark):
+    learned = [" ".join(LEXICON[(7 * i + k) % 400] for k in range(60)) for i in range(200)]
+    text = learned[11]
+    shuffled = " ".join(random.Random(1).sample(text.split(), 60))
+    rows = spark.createDataFrame([(0, text), (1, shuffled), (2, text)], "doc_id int, text string")
+    got = {r.doc_id: r for r in score_texts(rows, spark.createDataFrame([(t,) for t in learned], "text string")).collect()}
+    assert got[0].base_score == pytest.approx(got[1].base_score)
+    assert got[0].score == got[2].score > got[1].score / 3
+
+
 def test_token_files_across_blocks(spark):
     import numpy as np
 

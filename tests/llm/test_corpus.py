@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from corpus_pipeline import cut_repeated_passages
 from quarterdeck.llm.decontaminate import find_benchmark
 from quarterdeck.llm.fingerprints import fingerprint, likeness
 from quarterdeck.llm.graph import components
@@ -75,6 +76,20 @@ def test_repeats_match_counted_strings(docs):
         assert row.cut.n_spans == len(re.findall(rb"\x01+", bytes(gone)))
 
 
+def test_pipeline_cuts_every_repeated_run_of_over_50_words(spark):
+    short = [" ".join(rng.choices("abcdefgh", k=n)) for n in (51, 50)]  # about 100 bytes
+    texts = [*TEXTS, *[f"{prose(30)} {p} {prose(9)}" for p in short for _ in range(2)]]
+    split = [re.findall(r"[^\x20\x09-\x0D]+", t or "") for t in texts]
+    lower = [[w.lower() for w in ws] for ws in split]
+    times = Counter(tuple(ws[i : i + 51]) for ws in lower for i in range(len(ws) - 50))
+    rows = spark.createDataFrame([(i, t, len(t or "")) for i, t in enumerate(texts)], "doc_id long, text string, n_chars int")
+    for row in cut_repeated_passages(spark, rows, "").collect():
+        ws = lower[row.doc_id]
+        gone = {k for i in range(len(ws) - 50) if times[tuple(ws[i : i + 51])] > 1 for k in range(i, i + 51)}
+        assert (row.text or "").split() == [w for k, w in enumerate(split[row.doc_id]) if k not in gone]
+        assert row.n_chars == len(row.text or "")
+
+
 def test_benchmark_hits_match_scanned_windows(spark, docs):
     items = [(1, " ".join(PASSAGE.split()[5:30])), (2, "one"), (3, None), (4, "")]
     found = {r.doc_id: r.f for r in find_benchmark(docs, spark.createDataFrame(items, "item_id int, text string"), as_name="f").select("doc_id", "f").collect()}

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,9 +20,32 @@ from pyspark.sql import types as T
 from quarterdeck.llm.tables import settled
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Flat files under ``path``, each as one block (``file, block, data``); a file holds up to 2 GB."""
-    return spark.read.format("binaryFile").load(path).select(F.col("path").alias("file"), F.lit(0).cast("long").alias("block"), F.col("content").alias("data"))
+def file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path as Spark writes it, and the path there."""
+    if path.startswith(("file:", "/")):
+        return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(path)
+
+
+def read_token_files(spark: SparkSession, path: str, width: int = 2, size: int = 1 << 20) -> DataFrame:
+    """Flat files under ``path`` in blocks of about ``size`` bytes (``file, block, data``), each of whole ids of ``width`` bytes.
+
+    Files may have any size: only their lengths are listed, and each task reads its own ranges. An empty file has no block.
+    """
+    step = max(1, size // width) * width
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file, block in zip(batch.column("file").to_pylist(), batch.column("block").to_pylist()):
+                system, place = file_system(file)
+                with system.open_input_file(place) as f:
+                    data = f.read_at(step, block * step)
+                yield pa.RecordBatch.from_arrays([pa.array([file]), pa.array([block]), pa.array([data], pa.binary())], names=["file", "block", "data"])
+
+    files = spark.read.format("binaryFile").load(path).select(F.col("path").alias("file"), "length")
+    last = F.floor(F.greatest(F.col("length") - 1, F.lit(0)) / step).cast("long")
+    ranges = files.select("file", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("block"))
+    return ranges.repartition("file", "block").mapInArrow(read, "file string, block long, data binary")
 
 
 def count_tokens(blocks: DataFrame, separator: int, width: int = 2) -> DataFrame:

@@ -18,7 +18,7 @@ from quarterdeck.llm.ngram_join import near_duplicates
 from quarterdeck.llm.quality import fit_quality, quality_score
 from quarterdeck.llm.repeats import cut_repeats
 from quarterdeck.llm.scoring import score_texts
-from quarterdeck.llm.token_files import count_tokens
+from quarterdeck.llm.token_files import count_tokens, read_token_files
 
 rng = random.Random(5)
 LEXICON = ["".join(rng.choices("abcdefghijklmnopé", k=rng.randint(1, 9))) for _ in range(400)]
@@ -130,6 +130,17 @@ def test_token_files_across_blocks(spark):
     assert [(r.first_token, r.n_tokens, r.complete) for r in got] == [(0, 2, True), (3, 0, True), (4, 4, True), (9, 1, False)]
 
 
+def test_token_files_are_read_in_ranges(spark, tmp_path):
+    import numpy as np
+
+    np.array([5, 6, 0, 0, 7, 8, 9, 10, 0, 3], "<u2").tofile(tmp_path / "some ids")
+    (tmp_path / "empty").touch()
+    blocks = read_token_files(spark, str(tmp_path), size=7)
+    assert sorted(len(r.data) for r in blocks.collect()) == [2, 6, 6, 6]
+    got = count_tokens(blocks, 0).orderBy("document").collect()
+    assert [(r.first_token, r.n_tokens, r.complete) for r in got] == [(0, 2, True), (3, 0, True), (4, 4, True), (9, 1, False)]
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, "abc"[min(i % 5, 2)] if i % 7 else None, i % 11) for i in range(300)]
     got = mix_sources(spark.createDataFrame(rows, "doc_id long, source string, size long")).collect()

@@ -73,10 +73,11 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, text: str = "text", wi
     digits and of all non-ASCII characters, lower-cased in A-Z. ``found`` has
     ``n_words``, ``n_hit`` (words inside any occurrence of a window), ``items``
     (ids as text, sorted, of items with an occurring window) and ``spans`` (runs
-    of hit words, numbered from 0, end excluded). A null text has no words; null
-    items and items without words match nothing; equal items all count.
+    of hit words, numbered from 0, end excluded). A null text has no words; items
+    without words match nothing; equal items all count, and those without an id
+    count as hits but are not listed.
     """
-    benchmark = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("item_id is not null and text is not null")
+    benchmark = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text is not null")
     total = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = max(1, math.ceil(total / SET_BYTES))
     context = docs.sparkSession.sparkContext
@@ -102,7 +103,7 @@ def _search(wanted):
                 before = earlier[block.first + row] or {"items": [], "spans": []}
                 items, spans = set(before["items"]), [(s["first"], s["last"]) for s in before["spans"]]
                 for first, last, names in hits.get(row, ()):
-                    items |= names
+                    items |= names - {None}
                     spans.append((first, last))
                 merged: list[list[int]] = []
                 for first, last in sorted(spans):

@@ -111,6 +111,13 @@ def test_word_scores_match_counts(docs):
         assert row.score < 0
 
 
+def test_benchmark_items_without_id_count_as_hits(spark):
+    docs = spark.createDataFrame([(PASSAGE,)], "text string")
+    items = spark.createDataFrame([(None, " ".join(PASSAGE.split()[5:30])), (7, " ".join(PASSAGE.split()[40:60]))], "item_id int, text string")
+    found = find_benchmark(docs, items, as_name="f").first().f
+    assert (found.n_hit, found.items) == (45, ["7"])
+
+
 def test_scores_follow_the_order_of_words(spark):
     learned = [" ".join(LEXICON[(7 * i + k) % 400] for k in range(60)) for i in range(200)]
     text = learned[11]

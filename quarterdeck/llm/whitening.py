@@ -11,10 +11,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.functions import array_to_vector
 from pyspark.mllib.linalg import DenseMatrix
-from pyspark.mllib.linalg.distributed import BlockMatrix, IndexedRowMatrix
-from pyspark.mllib.util import MLUtils
+from pyspark.mllib.linalg.distributed import BlockMatrix
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,9 +36,11 @@ def numbered(df: DataFrame) -> DataFrame:
 
 def block_matrix(rows: DataFrame, vector: Column, n_rows: int, n_columns: int) -> BlockMatrix:
     """Vectors (arrays of doubles) at their row numbers, as blocks of all columns."""
-    rows = rows.select(F.col("row").alias("index"), array_to_vector(vector).alias("vector"))
-    rows = MLUtils.convertVectorColumnsFromML(rows, "vector")
-    return IndexedRowMatrix(rows, n_rows, n_columns).toBlockMatrix(BLOCK_ROWS, n_columns)
+    place = F.floor(F.col("row") / BLOCK_ROWS).cast("int")
+    blocks = rows.groupBy(place.alias("place")).agg(F.array_sort(F.collect_list(F.struct("row", vector.alias("vector")))).alias("rows"))
+    blocks = blocks.select("place", F.flatten("rows.vector").alias("entries")).rdd
+    dense = blocks.map(lambda b: ((b.place, 0), DenseMatrix(len(b.entries) // n_columns, n_columns, b.entries, True)))
+    return BlockMatrix(dense, BLOCK_ROWS, n_columns, n_rows, n_columns)
 
 
 def scatter(matrix: BlockMatrix) -> np.ndarray:

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterdeck.functions.dates import compact_date
-from quarterdeck.operators import audits, dimensions, panel, reports
+from quarterdeck.operators import audits, dimensions, panel, reports, revisions
+from quarterdeck.operators.compare import compare_tables
 from quarterdeck.operators.conform import conform
 from quarterdeck.operators.quality import reason_counts, with_reasons
+from quarterdeck.plans.landed import silver_from_variant
 from quarterdeck.plans.medallion import run_store, filings, gold_of, silver_of
+from quarterdeck.schemas import SILVER_MEASURES
 from quarterdeck.sources.raw import read_raw
 
 
@@ -192,3 +195,16 @@ def bank_peer_standing(spark: SparkSession, raw_dir: str) -> DataFrame:
     metrics = ["nim", "npl_ratio", "roa", "tier1_capital_ratio"]
     store.write(known.select("cert", "report_date", "peer_group_sort", *metrics), "peer_metrics")
     return reports.peer_standing(store.read("peer_metrics"), metrics)
+
+
+def average_revisions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each report date's industry averages as they stood after every batch that touched it."""
+    return revisions.average_revisions(filings(spark, raw_dir))
+
+
+def feed_comparison(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Where the columnar filings and the landed documents disagree, per bank and report date."""
+    documents = silver_from_variant(spark, raw_dir)
+    return compare_tables(
+        silver_of(spark, raw_dir, "none"), documents, ["cert", "report_date"], SILVER_MEASURES, ("filings", "documents")
+    )

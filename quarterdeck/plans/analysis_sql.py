@@ -263,3 +263,23 @@ SELECT cert, report_date, peer_group_sort,
   count(*) OVER (PARTITION BY report_date, peer_group_sort) AS peers,
   {", ".join(_STANDING.format(m=m) for m in ("nim", "npl_ratio", "roa", "tier1_capital_ratio"))}
 FROM gold WHERE cert IS NOT NULL AND report_date IS NOT NULL"""
+
+AVERAGE_REVISIONS = f"""
+WITH {TYPED_FILINGS},
+known AS (
+  SELECT t.*, a.as_of, row_number() OVER (
+    PARTITION BY a.as_of, cert, t.report_date
+    ORDER BY ingested_at DESC, total_assets DESC NULLS LAST, total_deposits DESC NULLS LAST, net_loans DESC NULLS LAST,
+      interest_income DESC NULLS LAST, interest_expense DESC NULLS LAST, net_income DESC NULLS LAST,
+      nonperforming_assets DESC NULLS LAST, tier1_capital_ratio DESC NULLS LAST, roa DESC NULLS LAST,
+      roe DESC NULLS LAST, source DESC, batch_id DESC) AS rn
+  FROM typed t JOIN (SELECT DISTINCT report_date, ingested_at AS as_of FROM typed) a
+    ON t.report_date = a.report_date AND t.ingested_at <= a.as_of),
+m AS (
+  SELECT *, CASE WHEN total_assets > 0 THEN
+    (interest_income - interest_expense) / total_assets * 100 * (4.0::DOUBLE / quarter(report_date)) END AS nim
+  FROM known WHERE rn = 1)
+SELECT report_date, as_of, count(DISTINCT CASE WHEN nim IS NOT NULL THEN cert END) AS bank_count, avg(nim) AS avg_nim,
+  avg(CASE WHEN nim IS NOT NULL THEN nonperforming_assets END) AS avg_npl_ratio,
+  avg(CASE WHEN nim IS NOT NULL THEN roa END) AS avg_roa
+FROM m GROUP BY report_date, as_of"""

@@ -24,6 +24,7 @@ CASES = [
     (analysis.deposit_growth_qoq, analysis_sql.DEPOSIT_GROWTH_QOQ, 1e-9),
     (analysis.quarterly_income, analysis_sql.QUARTERLY_INCOME, 1e-6),
     (analysis.bank_peer_standing, analysis_sql.BANK_PEER_STANDING, 1e-9),
+    (analysis.average_revisions, analysis_sql.AVERAGE_REVISIONS, 1e-9),
 ]
 
 

@@ -115,7 +115,8 @@ def paged_scan_pushdown(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
-def _utc_stamp(spark: SparkSession, ts: F.Column, fmt: str) -> F.Column:
+def utc_stamp(spark: SparkSession, ts: F.Column, fmt: str) -> F.Column:
+    """A timestamp column as UTC text."""
     tz = spark.conf.get("spark.sql.session.timeZone")
     return F.date_format(F.to_utc_timestamp(ts, tz), fmt)
 
@@ -172,7 +173,7 @@ def bronze_financials_from_api(
         *FINANCIALS_COLUMNS,
         at_col.alias("ingested_at"),
         F.lit(source).alias("source"),
-        _utc_stamp(spark, at_col, "yyyyMMdd_HHmmss").alias("batch_id"),
+        utc_stamp(spark, at_col, "yyyyMMdd_HHmmss").alias("batch_id"),
     )
 
 
@@ -221,7 +222,7 @@ def bronze_ingest_multi(spark: SparkSession, raw_dir: str) -> DataFrame:
             write = partial(store_by_report_date, store)
             cols += [
                 F.lit(f"api/{endpoint}").alias("_source"),
-                _utc_stamp(spark, at_col, "yyyyMMdd_HHmmss").alias("_batch_id"),
+                utc_stamp(spark, at_col, "yyyyMMdd_HHmmss").alias("_batch_id"),
             ]
         counts.append((endpoint, write(recs.select(*cols), name=endpoint, schema_mode="merge")))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterdeck.operators import risk
+from quarterdeck.functions.dates import us_date
+from quarterdeck.operators import backtest, risk
 from quarterdeck.operators.dimensions import latest_failures
 from quarterdeck.operators.reports import running_counts
 from quarterdeck.plans.medallion import run_store, gold_of
@@ -47,3 +48,16 @@ def failure_risk_model(spark: SparkSession, raw_dir: str, holdout_share: float =
     scores = store.read("risk_scores").withColumns({"all": F.lit(1), "safety": -F.col("risk_score")})
     places = running_counts(scores, "all", "safety").withColumn("rank", F.col("__cum") - F.col("__c") + 1)
     return scores.join(places, ["all", "safety"]).select("cert", "report_date", "risk_score", "rank")
+
+
+def failure_risk_backtest(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per report date, failures within a year among the tenth of banks that a model of that date finds riskiest.
+
+    Each date's model knows only outcomes that were final by that date.
+    """
+    store = run_store(spark, "failure_risk_backtest")
+    failures = read_raw(spark, raw_dir, "failures").select(F.col("CERT").alias("cert"), us_date("FAILDATE").alias("fail_date"))
+    store.write(risk.filing_features(gold_of(spark, raw_dir)), "filing_features")
+    store.write(backtest.known_outcomes(store.read("filing_features"), failures), "known_outcomes")
+    known = store.read("known_outcomes")
+    return backtest.top_decile_hits(known, backtest.fit_models(known))

@@ -254,22 +254,22 @@ def declared_tables_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def latest_records(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """``(dataset, record)`` for the records of each endpoint's latest fetch run."""
+    """``dataset, record`` and the page it came on, for the records of each endpoint's latest fetch run."""
     responses = api_pages(spark, raw_dir)
     latest = pages.latest_runs(responses).select("run_id")
     recs = pages.scan_records(responses.join(latest, "run_id", "left_semi"))
-    return recs.select(F.col("endpoint").alias("dataset"), "record")
+    return recs.select(F.col("endpoint").alias("dataset"), "page_offset", "record")
 
 
 def land_ndjson(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Land each endpoint's latest records as ndjson files; read the files back."""
     root = f"{new_run_dir(spark, 'land_ndjson')}/landing"
-    landing_writer.land_records(latest_records(spark, raw_dir), root, "ndjson").count()
+    landing_writer.land_records(latest_records(spark, raw_dir), root, "ndjson")
     return landing_writer.read_ndjson_landing(spark, root)
 
 
 def land_json_array(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Land each endpoint's latest records as gzip JSON-array files; read them back."""
     root = f"{new_run_dir(spark, 'land_json_array')}/landing"
-    landing_writer.land_records(latest_records(spark, raw_dir), root, "arrays").count()
+    landing_writer.land_records(latest_records(spark, raw_dir), root, "arrays")
     return landing_writer.read_array_landing(spark, root)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarterdeck.functions.records import elements, parse_json_value, unwrap
@@ -201,17 +201,23 @@ def documents(lines: DataFrame, style: str = "arrays") -> tuple[DataFrame, DataF
     return docs, rejected
 
 
-def read_landed_files(spark: SparkSession, root: str) -> DataFrame:
-    """Landed files under ``root`` as lines with their path and modification time.
+def numbered_lines(spark: SparkSession, root: str | list[str]) -> DataFrame:
+    """Text files under ``root`` as ``file_path, line_no, line, landed_at``, read in splits.
 
-    ``file_path`` starts at the folder name of ``root`` (for a root named
-    ``landing``: ``landing/<style>/<dataset>/<name>``). Each file is read
-    whole and split into numbered lines; landing files are bounded in size by
-    their writer, and a file is the unit of a load.
+    A line's number is its place in its split plus the lines of the file's
+    earlier splits. Only one small row per split is gathered for that, so files
+    may be of any size.
     """
-    base = root.rstrip("/").rsplit("/", 1)[-1]
-    raw = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(root)
-    return lines_of_files(raw, base)
+    raw = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(root)
+    lines = raw.select(
+        F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"), F.col("value").alias("line"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+    )
+    splits = lines.groupBy("file_path", "block").agg(F.min("place").alias("first"), F.count("*").alias("lines"))
+    earlier = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select("file_path", "block", (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) + 1 - F.col("first")).alias("shift"))
+    return lines.join(splits, ["file_path", "block"]).select("file_path", (F.col("place") + F.col("shift")).cast("int").alias("line_no"), "line", "landed_at")
 
 
 def lines_of_files(raw: DataFrame, label: str, root_name: str | None = None) -> DataFrame:

@@ -1,22 +1,20 @@
 """Landing sinks: records written as named JSON files, one set per dataset.
 
-Executors write the files themselves, one file per dataset per Spark
-partition, named ``<dataset>_<yyyyMMddTHHmmssZ>_<partition>.json`` (``.json.gz``
-for compressed arrays) under ``<root>/<dataset>/``. A file is written under a
-temporary name and moved into place, so a retried task never leaves a torn
-file; a landing never overwrites an existing file.
+Spark's text writer writes the files into a staging folder. Once all are whole
+they are moved to ``<root>/<dataset>/<dataset>_<yyyyMMddTHHmmssZ>_<number>.json``
+(``.json.gz`` for compressed arrays), so readers never see half a file.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
+import uuid
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterdeck.functions.records import elements
+from quarterdeck.sources.landing import numbered_lines
 
 
 def utc_stamp(at: dt.datetime | None = None) -> str:
@@ -27,95 +25,41 @@ def utc_stamp(at: dt.datetime | None = None) -> str:
     return at.astimezone(dt.timezone.utc).strftime("%Y%m%dT%H%M%SZ")
 
 
-def _filesystem(root: str):
-    from pyarrow import fs
+def land_records(records: DataFrame, root: str, style: str = "ndjson", stamp: str | None = None) -> list[str]:
+    """Write ``(dataset, record)`` rows as landed files and return their paths.
 
-    if "://" in root or root.startswith("file:"):
-        return fs.FileSystem.from_uri(root)
-    return fs.LocalFileSystem(), root
-
-
-def land_records(
-    records: DataFrame,
-    root: str,
-    style: str = "ndjson",
-    stamp: str | None = None,
-    array_size: int = 1000,
-) -> DataFrame:
-    """Write ``(dataset, record)`` rows as landed files; return one row per file written.
-
-    ``style="ndjson"``: one JSON object per line. ``style="arrays"``: gzip
-    files whose lines are JSON arrays of up to ``array_size`` records. Record
-    text is written as given, JSON nulls included.
+    ``style="ndjson"``: one JSON object per line. ``style="arrays"``: gzip files
+    whose lines are JSON arrays; rows that are equal in all columns besides
+    ``record``, such as those of one fetched page, share a line. Record text is
+    written as given, JSON nulls included. Nothing is written if files with
+    this time stamp exist.
     """
     if style not in ("ndjson", "arrays"):
         raise ValueError(f"unknown landing style {style!r}")
+    spark = records.sparkSession
     stamp = stamp or utc_stamp()
-    filesystem, base = _filesystem(root)
-    existing = filesystem.get_file_info(__import__("pyarrow.fs", fromlist=["FileSelector"]).FileSelector(
-        base, recursive=True, allow_not_found=True))
-    if any(f"_{stamp}_" in info.base_name for info in existing):
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.globStatus(path(f"{root}/*/*_{stamp}_*")):
         raise FileExistsError(f"files stamped {stamp} already exist under {root}")
 
-    # The writer runs in executor Python workers; it refers to nothing from
-    # this package, so executors need only pyarrow and pandas. Records stream
-    # straight into the files, so a partition is never held in memory.
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import pyarrow as pa
-        from pyarrow import fs as pafs
-        from pyspark import TaskContext
-
-        ctx = TaskContext.get()
-        part, attempt = ctx.partitionId(), ctx.attemptNumber()
-        if "://" in root or root.startswith("file:"):
-            fs_, base_ = pafs.FileSystem.from_uri(root)
-        else:
-            fs_, base_ = pafs.LocalFileSystem(), root
-        ext = "json.gz" if style == "arrays" else "json"
-        open_files: dict[str, list] = {}
-
-        def sink(ds: str) -> list:
-            if ds not in open_files:
-                final = f"{base_}/{ds}/{ds}_{stamp}_{part:05d}.{ext}"
-                tmp = f"{final}.inprogress-{attempt}"
-                fs_.create_dir(f"{base_}/{ds}", recursive=True)
-                raw = fs_.open_output_stream(tmp)
-                out = pa.CompressedOutputStream(raw, "gzip") if style == "arrays" else raw
-                # [stream, final path, temp path, records written, records in the open array]
-                open_files[ds] = [out, final, tmp, 0, 0]
-            return open_files[ds]
-
-        for pdf in batches:
-            for ds, group in pdf.groupby("dataset", sort=False):
-                f = sink(ds)
-                for rec in group["record"]:
-                    if style == "ndjson":
-                        f[0].write((rec + "\n").encode("utf-8"))
-                    else:
-                        sep = "[" if f[4] == 0 else ","
-                        f[0].write((sep + rec).encode("utf-8"))
-                        f[4] += 1
-                        if f[4] == array_size:
-                            f[0].write(b"]\n")
-                            f[4] = 0
-                    f[3] += 1
-        out = []
-        for ds, (stream, final, tmp, n, pending) in open_files.items():
-            if style == "arrays" and pending:
-                stream.write(b"]\n")
-            stream.close()
-            if fs_.get_file_info(final).type.name == "NotFound":
-                fs_.move(tmp, final)
-            else:
-                # An earlier attempt of this task already moved identical content in.
-                fs_.delete_file(tmp)
-            out.append((ds, final, n))
-        yield pd.DataFrame(out, columns=["dataset", "file_path", "records"])
-
-    written = records.select("dataset", "record").mapInPandas(
-        write, "dataset string, file_path string, records long"
-    )
-    return written
+    lines = records.select("dataset", "record")
+    if style == "arrays":
+        groups = records.groupBy(*[c for c in records.columns if c != "record"]).agg(F.collect_list("record").alias("held"))
+        lines = groups.select("dataset", F.concat(F.lit("["), F.array_join("held", ","), F.lit("]")).alias("record"))
+    stage = f"{root}/_staged-{uuid.uuid4().hex}"
+    packing, ending = ("gzip", "json.gz") if style == "arrays" else ("none", "json")
+    lines.write.partitionBy("dataset").option("compression", packing).text(stage)
+    landed = []
+    for folder in files.globStatus(path(f"{stage}/dataset=*")) or []:
+        dataset = folder.getPath().getName().partition("=")[2]
+        files.mkdirs(path(f"{root}/{dataset}"))
+        for number, part in enumerate(files.globStatus(path(f"{stage}/dataset={dataset}/part-*"))):
+            landed.append(f"{root}/{dataset}/{dataset}_{stamp}_{number:05d}.{ending}")
+            if not files.rename(part.getPath(), path(landed[-1])):
+                raise OSError(f"could not move a landed file to {landed[-1]}")
+    files.delete(path(stage), True)
+    return landed
 
 
 def read_ndjson_landing(spark: SparkSession, root: str) -> DataFrame:
@@ -131,17 +75,9 @@ def read_ndjson_landing(spark: SparkSession, root: str) -> DataFrame:
 
 def read_array_landing(spark: SparkSession, root: str) -> DataFrame:
     """Landed JSON-array files read back: one row per array element with line and item."""
-    raw = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(root)
-    parts = F.split(F.col("_metadata.file_path"), "/")
-    lines = raw.select(
-        F.element_at(parts, -2).alias("dataset"),
-        F.element_at(parts, -1).alias("file_name"),
-        F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), "\n")).alias("pos", "line"),
-    )
-    items = lines.select(
-        "dataset", "file_name", (F.col("pos") + 1).cast("int").alias("line_no"),
+    parts = F.split("file_path", "/")
+    items = numbered_lines(spark, root).select(
+        F.element_at(parts, -2).alias("dataset"), F.element_at(parts, -1).alias("file_name"), "line_no",
         F.posexplode(elements(F.parse_json("line"))).alias("item_no", "rec"),
     )
-    return items.select(
-        "dataset", "file_name", "line_no", F.col("item_no").cast("int"), F.to_json("rec").alias("record")
-    )
+    return items.select("dataset", "file_name", "line_no", F.col("item_no").cast("int"), F.to_json("rec").alias("record"))

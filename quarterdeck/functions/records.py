@@ -134,3 +134,19 @@ def to_json_text(v: Column | str) -> Column:
 def cast_spec(c: Column | str, dtype: str) -> Column:
     """``try_cast`` to one of the simple spec types."""
     return _col(c).try_cast(spark_type(dtype))
+
+
+def field_sql(v: str, name: str, dtype: str) -> str:
+    """``field`` as SQL text, for views that outlive the session; ``v`` names a VARIANT column."""
+    if dtype == "string":
+        return f"coalesce({', '.join(f"try_variant_get({v}, '$.{key}', 'string')" for key in _spellings(name))})"
+
+    def typed(key: str) -> str:
+        value, text = (f"try_variant_get({v}, '$.{key}', '{kind}')" for kind in ("variant", "string"))
+        numeric = f"coalesce(try_cast(trim({text}) AS {dtype}), try_cast(try_cast(trim({text}) AS decimal(38,10)) AS {dtype}))"
+        return (
+            f"CASE WHEN schema_of_variant({value}) = 'STRING' THEN CASE WHEN trim({text}) RLIKE r'{NUMBER}' THEN {numeric} END "
+            f"WHEN schema_of_variant({value}) RLIKE '^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL)' THEN try_variant_get({v}, '$.{key}', '{dtype}') END"
+        )
+
+    return f"coalesce({', '.join(map(typed, _spellings(name)))})"

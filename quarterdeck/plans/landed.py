@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from quarterdeck.functions.dates import compact_date
 from quarterdeck.functions.metrics import nan_to_null
-from quarterdeck.functions.records import field, fold_names, typed_fields, unwrap
+from quarterdeck.functions.records import field, field_sql, fold_names, typed_fields, unwrap
 from quarterdeck.operators.dedup import keep_latest
 from quarterdeck.operators.panel import gold_metrics
 from quarterdeck.operators.quality import not_null_checks
@@ -155,6 +155,29 @@ def silver_from_documents(docs: DataFrame) -> DataFrame:
     return keep_latest(typed, ["cert", "report_date"], ["ingested_at"], ["source", *SILVER_MEASURES])
 
 
+def silver_view_sql(documents: str, tie_break: Sequence[str] = ("source_file",)) -> str:
+    """``silver_from_documents`` as a query over the document table ``documents``, for a lasting view.
+
+    Documents loaded at the same time compete by ``tie_break``, then by their measures.
+    """
+    raw_types = {"REPDTE": "string", "CERT": "bigint"}
+    columns = {spec.name: field_sql("v", spec.raw, raw_types.get(spec.raw, spec.dtype)) for spec in SILVER_SPEC}
+    date = columns["report_date"]
+    columns["report_date"] = f"CASE WHEN {date} RLIKE '^[0-9]{{8}}$' AND length({date}) = 8 THEN try_to_date({date}, 'yyyyMMdd') END"
+    columns["cert"] = f"try_cast({columns['cert']} AS int)"
+    value = "nullif(to_json(try_variant_get(v, '$.{}', 'variant')), 'null')"
+    held = " AND ".join(f"coalesce({value.format(name)}, {value.format(name.lower())}) IS NOT NULL" for name in ("CERT", "REPDTE"))
+    typed = ", ".join(f"{sql} AS {name}" for name, sql in columns.items())
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in ("loaded_at", *tie_break, *SILVER_MEASURES))
+    return f"""
+WITH parsed AS (SELECT try_parse_json(raw_data) AS j, source_file, loaded_at FROM {documents}),
+records AS (SELECT CASE WHEN try_variant_get(j, '$.data', 'map<string,variant>') IS NOT NULL
+  THEN try_variant_get(j, '$.data', 'variant') ELSE j END AS v, source_file, loaded_at FROM parsed),
+typed AS (SELECT {typed}, source_file, loaded_at FROM records WHERE {held}),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY cert, report_date ORDER BY {order}) AS place FROM typed)
+SELECT {", ".join(columns)}, loaded_at AS ingested_at, source_file AS source FROM ranked WHERE place = 1"""
+
+
 def _financial_documents(spark: SparkSession, raw_dir: str, name: str) -> TableStore:
     store = document_store(spark, name)
     load_documents(store, landing_lines(spark, raw_dir), ["financials"])
@@ -169,8 +192,10 @@ def silver_from_variant(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def materialize_view(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Document-built silver as a view: each read deduplicates the current document table."""
-    return silver_from_variant(spark, raw_dir)
+    """Document-built silver as a catalog view: each read, in any session, deduplicates the current document table."""
+    store = _financial_documents(spark, raw_dir, "materialize_view")
+    query = silver_view_sql(store.qualified("raw_financials"))
+    return store.create_view("silver_financials", query, "Latest landed financials per bank and report date").select(*VARIANT_SILVER_COLUMNS)
 
 
 def not_null_tests(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -215,6 +215,11 @@ class TableStore:
         df.createOrReplaceTempView(view)
         return view
 
+    def create_view(self, name: str, query: str, comment: str) -> DataFrame:
+        """Publish a SQL query over the store's tables as a catalog view, which later sessions can read."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {_quote(self.qualified(name))} COMMENT {_sql_string(comment)} AS {query}")
+        return self.read(name)
+
 
 def merge_schema(old: T.StructType, df: DataFrame) -> DataFrame:
     """``df`` widened to the union of ``old``'s columns and its own.

@@ -12,8 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quarterdeck.schemas import spark_type
-
 
 #: Text that counts as a number; casts alone would also take "1d", "NaN" and "Infinity".
 NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -131,11 +129,6 @@ def to_json_text(v: Column | str) -> Column:
     return F.to_json(_col(v))
 
 
-def cast_spec(c: Column | str, dtype: str) -> Column:
-    """``try_cast`` to one of the simple spec types."""
-    return _col(c).try_cast(spark_type(dtype))
-
-
 def field_sql(v: str, name: str, dtype: str) -> str:
     """``field`` as SQL text, for views that outlive the session; ``v`` names a VARIANT column."""
     if dtype == "string":

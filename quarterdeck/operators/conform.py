@@ -42,20 +42,6 @@ def conform(
     return df.select(*cols)
 
 
-def require_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop rows whose raw key values are missing."""
-    cond = None
-    for k in keys:
-        c = F.col(k).isNotNull()
-        cond = c if cond is None else cond & c
-    return df.filter(cond)
-
-
-def publish(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Fix the published column list and order, dropping helpers and flags."""
-    return df.select(*columns)
-
-
 def with_metric(df: DataFrame, column: str) -> DataFrame:
     """Keep rows where ``column`` holds a value."""
     return df.filter(F.col(column).isNotNull())

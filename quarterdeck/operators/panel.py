@@ -27,18 +27,6 @@ def period_window(entity: str = "cert", period: str = "report_date") -> WindowSp
     return Window.partitionBy(entity).orderBy(F.col(period).asc_nulls_first())
 
 
-def with_prior(
-    df: DataFrame, columns: Sequence[str], entity: str = "cert", period: str = "report_date",
-    prefix: str = "prior_",
-) -> DataFrame:
-    """Add ``prior_<col>``: the previous row's value per entity, NULL on the first row.
-
-    All lags share one window spec, so Spark evaluates them in one Window node.
-    """
-    w = period_window(entity, period)
-    return df.withColumns({f"{prefix}{c}": F.lag(c, 1).over(w) for c in columns})
-
-
 def gold_metrics(silver: DataFrame) -> DataFrame:
     """Append the nine gold columns to typed, deduplicated silver rows.
 

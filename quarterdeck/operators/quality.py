@@ -114,14 +114,6 @@ def with_reasons(df: DataFrame, column: str = "reasons") -> DataFrame:
     return df.withColumn(column, quarantine_reasons(df))
 
 
-def split_quarantine(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(clean, quarantined)``: clean rows unchanged, bad rows with their reasons."""
-    tagged = with_reasons(df)
-    clean = tagged.filter(F.size("reasons") == 0).drop("reasons")
-    bad = tagged.filter(F.size("reasons") > 0)
-    return clean, bad
-
-
 def reason_counts(tagged: DataFrame, column: str = "reasons") -> DataFrame:
     """Rows ``(reason, rows)`` for every reason, zero included.
 

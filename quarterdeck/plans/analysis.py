@@ -14,6 +14,7 @@ from quarterdeck.plans.landed import silver_from_variant
 from quarterdeck.plans.medallion import run_store, filings, gold_of, silver_of
 from quarterdeck.schemas import SILVER_MEASURES
 from quarterdeck.sources.raw import read_raw
+from quarterdeck.sources.tables import TableStore
 
 
 def bronze_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -74,13 +75,13 @@ def current_institutions_of(spark: SparkSession, raw_dir: str) -> DataFrame:
     return dimensions.current_institutions(read_raw(spark, raw_dir, "institutions"))
 
 
-def institutions_upsert(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Merge institution pulls into the stored current-bank dimension.
+def institutions_upsert(spark: SparkSession, raw_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Merge institution pulls into the current-bank dimension of ``store`` (by default a new, empty one).
 
     Matched banks update when the pull wins, new banks are inserted, and no
     stored bank is deleted.
     """
-    store = run_store(spark, "institutions_upsert")
+    store = store or run_store(spark, "institutions_upsert")
     pulls = read_raw(spark, raw_dir, "institutions")
     store.ensure("institutions", dimensions.current_institutions(pulls).schema)
     merged = dimensions.merge_latest(store.read("institutions"), pulls)

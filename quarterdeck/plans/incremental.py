@@ -66,7 +66,7 @@ class IncrementalLayers:
         return {r.batch_id for r in self.store.read("merged_batches").collect()}
 
     def merge(self, raw_batch: DataFrame, batch_ids: list[str]) -> None:
-        """Merge raw filings of one or more whole ingest batches."""
+        """Merge raw filings; ``batch_ids`` names the ingest batches that are whole with them."""
         incoming = build_silver(raw_batch).withColumn("bucket", cert_bucket())
         touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
         if touched:
@@ -77,6 +77,8 @@ class IncrementalLayers:
                 history = self.store.read("silver").filter(F.col("bucket").isin(touched))
                 gold = gold_metrics(history.select(*SILVER_FLAGGED_COLUMNS)).withColumn("bucket", cert_bucket())
                 self.store.overwrite_partitions(gold, "gold", count=False)
+        if not batch_ids:
+            return
         log = self.store.spark.createDataFrame([(b,) for b in batch_ids], "batch_id string")
         log = log.withColumn("merged_at", F.current_timestamp())
         self.store.append(log, "merged_batches", count=False)
@@ -99,24 +101,32 @@ def batch_order(raw: DataFrame) -> list[str]:
     return [r.batch_id for r in rows]
 
 
-def apply_batches(layers: IncrementalLayers, raw: DataFrame) -> None:
-    """Merge every not-yet-merged batch of ``raw``, in ingest order."""
+def apply_batches(layers: IncrementalLayers, raw: DataFrame, at_once: int = 8) -> None:
+    """Merge every not-yet-merged batch of ``raw``, in ingest order, up to ``at_once`` in a step.
+
+    A step of several batches gives the same layers as one step for each.
+    """
     done = layers.merged()
-    for b in batch_order(raw):
-        if b in done:
-            continue
-        layers.merge(raw.filter(F.col("batch_id") == b), [b])
+    new = [b for b in batch_order(raw) if b not in done]
+    for k in range(0, len(new), at_once):
+        layers.merge(raw.filter(F.col("batch_id").isin(new[k : k + at_once])), new[k : k + at_once])
+
 
+def silver_incremental_merge(spark: SparkSession, raw_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Silver after merging every ingest batch in order; equal to a full rebuild.
 
-def silver_incremental_merge(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Silver after merging every ingest batch in order; equal to a full rebuild."""
-    layers = IncrementalLayers(run_store(spark, "silver_incremental_merge"))
+    With the ``store`` of a stopped or earlier run, the first unmerged batch comes next.
+    """
+    layers = IncrementalLayers(store or run_store(spark, "silver_incremental_merge"))
     apply_batches(layers, filings(spark, raw_dir))
     return layers.silver()
 
 
-def gold_incremental_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Gold after refreshing only the touched banks per batch; equal to a full rebuild."""
-    layers = IncrementalLayers(run_store(spark, "gold_incremental_refresh"), with_gold=True)
+def gold_incremental_refresh(spark: SparkSession, raw_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Gold after refreshing only the touched banks per batch; equal to a full rebuild.
+
+    With the ``store`` of a stopped or earlier run, the first unmerged batch comes next.
+    """
+    layers = IncrementalLayers(store or run_store(spark, "gold_incremental_refresh"), with_gold=True)
     apply_batches(layers, filings(spark, raw_dir))
     return layers.gold()

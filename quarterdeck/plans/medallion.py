@@ -234,14 +234,13 @@ def materialize_table(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
-def medallion_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
+def medallion_refresh(spark: SparkSession, raw_dir: str, store: TableStore | None = None) -> DataFrame:
     """Store bronze, silver and gold in order, each replacing its table.
 
     Each layer reads the stored layer before it. A failing layer raises, so
-    the later layers are not written and keep their previous contents.
+    the later layers are not written and keep their previous contents in ``store``.
     """
-    store = run_store(spark, "medallion_refresh")
-    return refresh(store, filings(spark, raw_dir))
+    return refresh(store or run_store(spark, "medallion_refresh"), filings(spark, raw_dir))
 
 
 def refresh(store: TableStore, raw: DataFrame) -> DataFrame:

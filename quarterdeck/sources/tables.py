@@ -47,13 +47,6 @@ class TableStore:
         df = self.spark.table(self.qualified(name))
         return df.select(*columns) if columns else df
 
-    def location(self, name: str) -> str:
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(self.qualified(name))}").collect()
-        for r in rows:
-            if r.col_name == "Location":
-                return r.data_type
-        raise KeyError(name)
-
     def write(
         self,
         df: DataFrame,

@@ -25,9 +25,7 @@ def upsert_silver(
     """
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        ids = [r.batch_id for r in batch.select("batch_id").distinct().collect()]
-        if ids:
-            layers.merge(batch, ids)
+        layers.merge(batch, [])  # may hold only part of an ingest batch, so none is logged as merged
 
     writer = filings.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _start(writer, available_now)

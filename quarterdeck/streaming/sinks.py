@@ -20,7 +20,8 @@ def write_epoch(store: TableStore, df: DataFrame, name: str, epoch: int) -> None
     """Replace micro-batch ``epoch``'s partition of ``name`` with ``df``.
 
     A replayed micro-batch overwrites what its earlier attempt wrote, so the
-    sink is exactly-once. An empty batch still clears its partition.
+    sink is exactly-once. A replay has the same rows, so an empty batch has
+    nothing to clear.
     """
     store.overwrite_partitions(df.withColumn(EPOCH, F.lit(epoch).cast("long")), name, count=False)
 

@@ -1,7 +1,9 @@
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
-from quarterdeck.plans import medallion, medallion_sql
-from tests.support import assert_rows_match
+from quarterdeck.plans import analysis, incremental, medallion, medallion_sql
+from tests.support import assert_rows_match, assert_same
 
 CASES = [
     (medallion.silver_financials, medallion_sql.SILVER_FINANCIALS, 1e-9),
@@ -26,3 +28,23 @@ CASES = [
 def test_job_matches_reference_sql(spark, data_root, folder, job, sql, tol):
     data_dir = str(data_root / folder)
     assert_rows_match(job(spark, data_dir), data_dir, sql, abs_tol=tol)
+
+
+def test_a_failed_layer_leaves_later_ones_readable(spark, sf0001):
+    store = medallion.run_store(spark, "test_refresh")
+    medallion.medallion_refresh(spark, sf0001, store)
+    silver, gold = store.read("silver_financials").count(), store.read("gold_bank_metrics").count()
+    with pytest.raises(AnalysisException):  # bronze is stored, silver lacks a column
+        medallion.refresh(store, medallion.filings(spark, sf0001).drop("ROE"))
+    assert "ROE" not in store.read("bronze_financials").columns
+    assert (store.read("silver_financials").count(), store.read("gold_bank_metrics").count()) == (silver, gold)
+
+
+def test_stored_layers_resume(spark, sf0001):
+    store = medallion.run_store(spark, "test_resume")
+    raw = medallion.filings(spark, sf0001)
+    first = incremental.batch_order(raw)[:3]
+    incremental.IncrementalLayers(store).merge(raw.filter(F.col("batch_id").isin(first)), first)
+    assert_same(incremental.silver_incremental_merge(spark, sf0001, store), medallion.silver_of(spark, sf0001))
+    pulls = analysis.institutions_upsert(spark, sf0001, store)
+    assert_same(analysis.institutions_upsert(spark, sf0001, store), pulls)

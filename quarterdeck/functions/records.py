@@ -124,11 +124,6 @@ def typed_fields(v: Column | str, fields: Sequence[tuple[str, str]]) -> list[Col
     return [field(v, name, dtype).alias(name.upper()) for name, dtype in fields]
 
 
-def to_json_text(v: Column | str) -> Column:
-    """Compact JSON text of a VARIANT."""
-    return F.to_json(_col(v))
-
-
 def field_sql(v: str, name: str, dtype: str) -> str:
     """``field`` as SQL text, for views that outlive the session; ``v`` names a VARIANT column."""
     if dtype == "string":

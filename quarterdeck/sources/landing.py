@@ -201,38 +201,28 @@ def documents(lines: DataFrame, style: str = "arrays") -> tuple[DataFrame, DataF
     return docs, rejected
 
 
-def numbered_lines(spark: SparkSession, root: str | list[str]) -> DataFrame:
-    """Text files under ``root`` as ``file_path, line_no, line, landed_at``, read in splits.
+def text_lines(raw: DataFrame) -> DataFrame:
+    """A text source's lines with their file, the split they were read in and the file's time of landing."""
+    return raw.select(
+        F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").alias("line"), F.col("_metadata.file_modification_time").alias("landed_at"),
+    )
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """``file_path, line_no, line, landed_at`` for ``text_lines`` of whole files.
 
     A line's number is its place in its split plus the lines of the file's
     earlier splits. Only one small row per split is gathered for that, so files
     may be of any size.
     """
-    raw = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(root)
-    lines = raw.select(
-        F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("place"), F.col("value").alias("line"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-    )
+    lines = lines.withColumn("place", F.monotonically_increasing_id())
     splits = lines.groupBy("file_path", "block").agg(F.min("place").alias("first"), F.count("*").alias("lines"))
     earlier = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.select("file_path", "block", (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) + 1 - F.col("first")).alias("shift"))
     return lines.join(splits, ["file_path", "block"]).select("file_path", (F.col("place") + F.col("shift")).cast("int").alias("line_no"), "line", "landed_at")
 
 
-def lines_of_files(raw: DataFrame, label: str, root_name: str | None = None) -> DataFrame:
-    """Split whole-file text rows (with ``_metadata``) into numbered lines.
-
-    ``file_path`` is ``label`` followed by the path below the folder named
-    ``root_name`` (by default ``label`` itself).
-    """
-    root_name = root_name or label
-    meta = raw.select(
-        F.col("_metadata.file_path").alias("abs_path"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.split(F.regexp_replace("value", r"\n$", ""), "\n").alias("ls"),
-    )
-    rel = F.concat(F.lit(label + "/"), F.substring_index("abs_path", f"/{root_name}/", -1))
-    return meta.select(
-        rel.alias("file_path"), F.posexplode("ls").alias("pos", "line"), "landed_at"
-    ).select("file_path", (F.col("pos") + 1).cast("int").alias("line_no"), "line", "landed_at")
+def numbered_lines(spark: SparkSession, root: str | list[str]) -> DataFrame:
+    """Text files under ``root`` as ``file_path, line_no, line, landed_at``, read in splits."""
+    return number_lines(text_lines(spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(root)))

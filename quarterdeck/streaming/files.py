@@ -6,63 +6,56 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quarterdeck.functions.records import to_json_text
+from quarterdeck.functions.records import unwrap
 from quarterdeck.plans.landed import DOCUMENT_COLUMNS, DOCUMENT_SCHEMA
 from quarterdeck.sources import landing
 from quarterdeck.sources.tables import TableStore
 from quarterdeck.streaming.filings import _start
-from quarterdeck.streaming.sinks import ensure_epoch_table, read_epochs, write_epoch
+from quarterdeck.streaming.sinks import EPOCH, ensure_epoch_table, read_epochs, write_epoch
 
 
-def landed_file_stream(
-    spark: SparkSession, root: str, max_files: int | None = None, label: str | None = None
-) -> DataFrame:
-    """Landed files under ``root`` as a stream of numbered lines, each file arriving whole.
+def landed_file_stream(spark: SparkSession, root: str, max_files: int | None = None, label: str | None = None) -> DataFrame:
+    """Lines of landed files under ``root`` as a stream; all of a file's lines arrive in one micro-batch.
 
     ``file_path`` is the path below ``root`` prefixed with ``label`` (by
     default the root's folder name). The file source tracks files by path in
     its checkpoint, so a file is read once however often the job runs; a copy
-    under a new name is new.
+    under a new name is new. ``landing.number_lines`` numbers a micro-batch's lines.
     """
-    base = label or root.rstrip("/").rsplit("/", 1)[-1]
-    reader = spark.readStream.format("text").option("wholetext", True).option("recursiveFileLookup", True)
+    base = root.rstrip("/").rsplit("/", 1)[-1]
+    reader = spark.readStream.format("text").option("recursiveFileLookup", True).option("lineSep", "\n")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return landing.lines_of_files(reader.load(root), base, root.rstrip("/").rsplit("/", 1)[-1])
+    below = F.concat(F.lit(f"{label or base}/"), F.substring_index("file_path", f"/{base}/", -1))
+    return landing.text_lines(reader.load(root)).withColumn("file_path", below)
 
 
 def load_ndjson_incremental(
     spark: SparkSession, ndjson_root: str, out_dir: str, checkpoint: str,
     available_now: bool = True, max_files: int | None = None,
-) -> tuple[StreamingQuery, StreamingQuery]:
+) -> StreamingQuery:
     """Stream landed ndjson files into a record table and a quarantine of bad lines.
 
     Records: one row per non-blank line that parses as a JSON object, with
     the dataset (folder under the root), file path, line number and the
     object without its ``data`` envelope as JSON text. Unparseable lines go
-    to quarantine. Both outputs are file sinks, whose commit logs make them
-    exactly-once across reruns, stops and restarts.
+    to quarantine. Each micro-batch has its own partition of both tables, which
+    a repeated attempt replaces, so every file counts once across reruns,
+    stops and restarts.
     """
-    lines = landing.parsed_lines(landed_file_stream(spark, ndjson_root, max_files, "landing/ndjson"))
-    recs = lines.filter(F.col("value").isNotNull()).select(
-        "dataset", "file_path", "line_no",
-        to_json_text(F.when(F.col("value").isNotNull(), _unwrap("value"))).alias("record"),
-    )
-    bad = lines.filter(~F.col("blank") & F.col("value").isNull()).select(
-        "dataset", "file_path", "line_no", "line"
-    )
-
-    def sink(df: DataFrame, name: str) -> StreamingQuery:
-        w = df.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/{name}")
-        return _start(w.option("path", f"{out_dir}/{name}"), available_now)
-
-    return sink(recs, "records"), sink(bad, "quarantine")
 
+    def load(batch: DataFrame, epoch: int) -> None:
+        lines = landing.parsed_lines(landing.number_lines(batch))
+        good = lines.filter(F.col("value").isNotNull())
+        tables = {
+            "records": good.select("dataset", "file_path", "line_no", F.to_json(unwrap("value")).alias("record")),
+            "quarantine": lines.filter(~F.col("blank") & F.col("value").isNull()).select("dataset", "file_path", "line_no", "line"),
+        }
+        for name, rows in tables.items():
+            rows.write.mode("overwrite").parquet(f"{out_dir}/{name}/{EPOCH}={epoch}")
 
-def _unwrap(c: str):
-    from quarterdeck.functions.records import unwrap
-
-    return unwrap(c)
+    writer = landed_file_stream(spark, ndjson_root, max_files, "landing/ndjson").writeStream.foreachBatch(load)
+    return _start(writer.option("checkpointLocation", checkpoint), available_now)
 
 
 def load_documents_stream(
@@ -80,7 +73,7 @@ def load_documents_stream(
     stream = landed_file_stream(spark, arrays_root, max_files, "landing/arrays")
 
     def load(batch: DataFrame, epoch: int) -> None:
-        docs, rejected = landing.documents(batch, style="arrays")
+        docs, rejected = landing.documents(landing.number_lines(batch), style="arrays")
         write_epoch(store, docs.select(*DOCUMENT_COLUMNS), "documents", epoch)
         write_epoch(store, rejected, "rejected_files", epoch)
 

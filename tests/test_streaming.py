@@ -24,8 +24,7 @@ def test_ndjson_stream_loads_each_file_once(spark):
     _land(root, "history/history_20240101T000000Z.json", [json.dumps({"cert": 3}), '{"cert": 4'])
 
     def run_once():
-        for q in files.load_ndjson_incremental(spark, str(root), f"{run}/out", f"{run}/ck"):
-            q.awaitTermination()
+        files.load_ndjson_incremental(spark, str(root), f"{run}/out", f"{run}/ck").awaitTermination()
         recs = spark.read.parquet(f"{run}/out/records")
         bad = spark.read.parquet(f"{run}/out/quarantine")
         return recs, bad

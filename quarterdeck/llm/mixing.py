@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarterdeck.llm.tables import settled
+from quarterdeck.llm.tables import set_aside, settled
 from quarterdeck.sources.raw import read_raw
 
 #: Parts of a source's stream that are ordered apart, so a hot source spreads over many tasks.
@@ -87,7 +87,7 @@ def mix_sources(
     The order within a source is a hash of id and size, the same on every run.
     """
     added = {"source_size", "target", "taken", "positions"}
-    docs = docs.drop(*[c for c in docs.columns if c.lower() in added])
+    docs, names = set_aside(docs.drop(*[c for c in docs.columns if c.lower() in added]))
     key = F.xxhash64("doc_id", "size")
     totals = settled(docs.groupBy("source", F.pmod(key, F.lit(SLICES)).alias("_slice")).agg(F.sum("size").alias("size")))
     earlier = Window.partitionBy("source").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -113,7 +113,7 @@ def mix_sources(
             F.filter(F.sequence(F.lit(0), F.greatest(F.lit(0), F.col("_repeats") - 1).cast("int")), lambda k: k < F.col("_repeats")),
             lambda k: reached_at((k * F.col("source_size") + F.col("_at")) / F.col("_tokens"), F.col("_ramp"))))
         .select(*docs.columns, "source_size", "target", "taken", "positions")
-        .orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id")
+        .withColumnsRenamed(names).orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id")
     )
 
 

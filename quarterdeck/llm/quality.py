@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -79,7 +80,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 1500) -> Quali
     kinds = [labels.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for q in (0, 1)]
     chosen = reduce(DataFrame.unionByName, kinds).dropDuplicates()
     rows = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id").collect()
-    rows.sort(key=lambda r: (hash(r.doc_id * 7919), r.doc_id, r.text))
+    rows.sort(key=lambda r: (crc32(str(r.doc_id).encode()), r.doc_id, r.text))
     texts = {q: [r.text for r in rows if r.quality == q] for q in (0, 1)}
     prior = (counts.get(1, 0) + 1) / (sum(counts.values()) + 2)
     if min(map(len, texts.values())) < 8:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterdeck.llm.arrays import Block, blocks, mixed, power_tables
-from quarterdeck.llm.tables import settled
+from quarterdeck.llm.tables import set_aside, settled
 from quarterdeck.sources.raw import read_raw
 
 ANCHOR = 64
@@ -230,7 +230,8 @@ def cut_repeats(docs: DataFrame, length: int = 400, text: str = "text", as_name:
     Repeated rows are copies of each other. A text shorter than ``length`` stays
     whole. Other columns are kept; one named like ``as_name`` is replaced.
     """
-    docs = docs.drop(as_name).withColumn("_text", F.coalesce(F.col(text), F.lit(""))).withColumn("_key", F.xxhash64("_text"))
+    docs, names = set_aside(docs.drop(as_name), text)
+    docs = docs.withColumn("_text", F.coalesce(F.col(text), F.lit(""))).withColumn("_key", F.xxhash64("_text"))
     contexts = _contexts(docs, length)  # cheaper to find twice than to store
     kinds = settled(contexts.groupBy("anchor", "context").agg(F.sum("times").alias("times"), F.min(F.struct("key", "first", "last", "place")).alias("run")))
     repeated = contexts.join(kinds.where("times > 1").select("anchor", "context"), ["anchor", "context"]).select("key", "first", F.col("until").alias("last"))
@@ -242,7 +243,7 @@ def cut_repeats(docs: DataFrame, length: int = 400, text: str = "text", as_name:
     starts = repeated.unionByName(partly).distinct().groupBy(F.col("key").alias("_of")).agg(F.collect_list(F.struct("first", "last")).alias("_starts"))
     return (
         docs.join(starts, F.col("_key") == F.col("_of"), "left")
-        .withColumn(as_name, _without(length)("_text", "_starts")).drop("_text", "_key", "_of", "_starts")
+        .withColumn(as_name, _without(length)("_text", "_starts")).drop("_text", "_key", "_of", "_starts").withColumnsRenamed(names)
     )
 
 

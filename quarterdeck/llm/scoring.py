@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from quarterdeck.llm.arrays import GRAPH, Words, blocks, find_words
 from quarterdeck.llm.context_mixing import CONTEXTS, Mixer, contexts, histories, with_ends
-from quarterdeck.llm.tables import remainder, settled
+from quarterdeck.llm.tables import remainder, set_aside, settled
 from quarterdeck.sources.raw import read_raw
 
 #: Most frequent tokens that every task holds.
@@ -173,7 +173,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     every token is unknown.
     """
     added = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
-    docs = docs.drop(*[c for c in docs.columns if c.lower() in added])
+    docs, names = set_aside(docs.drop(*[c for c in docs.columns if c.lower() in added]))
     kept = [c for c in docs.columns if c != "text"]
     counts = settled(token_counts(training))
     total, kinds = counts.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
@@ -212,7 +212,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     return scored.join(rare, "_row", "left").join(scores, F.col("_key") == F.col("_of"), "left").select(
         *kept, "_found.n_tokens", (F.col("_found.frequent") + F.coalesce("_met", F.lit(0))).alias("n_known"), F.lit(int(total)).cast("long").alias("train_tokens"),
         (F.col("_found.common") + F.coalesce("_logs", F.lit(0.0)) - F.col("_found.n_tokens") * float(np.log10(total + kinds + 1))).alias("base_score"),
-        F.col("_score").alias("score"))
+        F.col("_score").alias("score")).withColumnsRenamed(names)
 
 
 def document_scores(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from quarterdeck.llm.language import detect_language, train
 from quarterdeck.llm.licenses import find_licenses
 from quarterdeck.llm.mixing import mix_sources
 from quarterdeck.llm.ngram_join import near_duplicates
+from quarterdeck.llm.passages import cut_repeated_words
 from quarterdeck.llm.quality import fit_quality, quality_score
 from quarterdeck.llm.repeats import cut_repeats
 from quarterdeck.llm.scoring import score_texts
@@ -195,3 +196,24 @@ def test_quality_on_held_out_texts(spark):
 def test_components_of_a_path(spark):
     links = spark.createDataFrame([(i + 1, i) for i in range(3, 20)] + [(40, 30)], "a long, b long")
     assert {r.node: r.component for r in components(links).collect()} == {**{i: 3 for i in range(3, 21)}, 30: 30, 40: 30}
+
+
+def test_columns_named_like_helpers_are_kept(spark):
+    texts = [BASE, f"{PASSAGE} x", f"y {PASSAGE}", None]
+    docs = spark.createDataFrame([(i, t, "s", i, 7, 10 * i, "own") for i, t in enumerate(texts)],
+                                 "doc_id long, text string, source string, size long, _key int, _text int, _slice string")
+    for result in (cut_repeats(docs), cut_repeated_words(docs), score_texts(docs, docs.select("text")), mix_sources(docs)):
+        assert {(r.doc_id, r._key, r._text, r._slice) for r in result.collect()} == {(i, 7, 10 * i, "own") for i in range(4)}
+        assert not {c for c in result.columns if c.startswith("_")} - {"_key", "_text", "_slice"}
+
+
+def test_a_passage_in_most_texts_is_cut_from_all(spark):
+    texts = [f"{prose(30)} {PASSAGE} {prose(30)}" for _ in range(300)] + [prose(200) for _ in range(50)]
+    got = cut_repeated_words(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert all((r.cut.kept == r.text) == (r.doc_id >= 300) and (PASSAGE not in r.cut.kept) for r in got)
+
+
+def test_quality_with_text_ids_is_repeatable(spark):
+    rows = [(f"doc {i}", prose(60, ["good", "words"] if i % 2 else LEXICON), i % 2) for i in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id string, text string, quality int")
+    assert fit_quality(docs, docs) == fit_quality(docs.repartition(5), docs)

@@ -1,169 +1,123 @@
 """A language model of running text that mixes bit predictors from several contexts.
 
-Every byte of a text, and an end after it, is predicted bit by bit. Contexts are
-the last bytes, across word boundaries, and the word so far with one or two words
-before it. What followed each context is counted by the byte; the counts of a
-byte's bits are sums over the bytes that begin with the bits already known.
-
-A logistic mixer adds up the predictions; how often two of the contexts were
-seen selects its weights. A last table corrects the mixed probability by what
-happened after similar ones. Both learn from all training text, where each
-byte is predicted from the counts of its surroundings without itself.
+Every word has a binary code, short for frequent words (a Huffman code), and is
+predicted bit by bit. What followed a context is counted by the word; the counts
+of a bit are sums over the words whose codes begin with the bits already known.
+
+A predictor's state is one byte: the odds it gives and how often it was seen. A
+logistic mixer adds up the odds with weights that depend on how much each context
+has seen and on how many of the text's last words it had foreseen, so that it trusts
+long contexts in quoted text and not in new text. The mixed probability is then refined by what really happened in the same
+joint state. Both need only the number of times each joint state occurred, which
+adds up over tasks, so the model is the same however the texts are stored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 
-from quarterdeck.llm.arrays import GRAPH, mixed, power_tables
-
-REACHES = (2, 3, 4, 6)  #: preceding bytes of the first contexts
-CONTEXTS = len(REACHES) + 2
-END = 0xFF  # never part of UTF-8
-GATES, STEPS = 25, 32
-#: Bytes predicted at once.
-CHUNK = 50_000
-_PRIOR = 0.3
-_SEEN = np.array([1, 4, 32, 512])
-
-# A bit's history in one byte: 0 if the context is new, else the odds for what followed and how often it was seen.
-_HALF, _STEP = 31, 0.3
-_CODES = np.arange(256)
-ODDS = np.where(_CODES > 0, ((_CODES - 1) % (2 * _HALF + 1) - _HALF) * _STEP, 0).astype(np.float32)
-SEEN = np.where(_CODES > 0, (_CODES - 1) // (2 * _HALF + 1) + 1, 0).clip(0, 4)
-
-
-def with_ends(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All texts with ``END`` after each, and where each begins."""
-    return np.insert(data, offsets[1:], END), offsets[:-1] + np.arange(len(offsets) - 1)
-
-
-def contexts(symbols: np.ndarray, begins: np.ndarray) -> Iterator[np.ndarray]:
-    """For each kind of context, its hash before every symbol."""
-    n = len(symbols)
-    place = np.arange(n)
-    begin = np.repeat(begins, np.diff(np.append(begins, n)))
-    recent = np.zeros(n, np.uint64)
-    for back in range(1, max(REACHES) + 1):
-        inside = place[back:] - begin[back:] >= back
-        recent[back:] |= np.where(inside, symbols[:-back], 0).astype(np.uint64) << np.uint64(8 * (back - 1))
-        if back in REACHES:
-            yield mixed(recent + np.uint64(back << 56))
-    letters = GRAPH[symbols]
-    letters[symbols == END] = 0
-    up, down = power_tables(n + 1)
-    sums = np.append(np.uint64(0), np.cumsum(letters * up[:n]))
-    blank = letters == 0
-    word = np.maximum.accumulate(np.where(np.append(True, blank[:-1]), place, 0))
-    so_far = mixed((sums[:-1] - sums[word]) * down[word])
-    closed = np.maximum.accumulate(np.where(blank & (word < place), place, -1))
-    before = np.append(-1, closed[:-1])[word]  # the end of the word before this one
-    first = before < begin
-    one = np.where(first, np.uint64(1), so_far[before])
-    two = np.where(first, np.uint64(1), one[before])
-    pair = mixed(so_far * np.uint64(3) + one)
-    yield pair
-    yield mixed(pair * np.uint64(5) + two)
-
-
-def _history(came: np.ndarray, other: np.ndarray) -> np.ndarray:
-    odds = np.log((came + _PRIOR) / (other + _PRIOR))
-    level = np.clip(np.rint(odds / _STEP), -_HALF, _HALF).astype(np.int64) + _HALF
-    seen = np.searchsorted(_SEEN, came + other, "right")
+CODE_BITS = 52
+#: First bits of a code, which a table of fixed size predicts.
+TOP = 6
+_PRIOR, _STEP, _HALF = 0.3, 0.5, 10
+_STATES = np.arange(64)
+ODDS = np.where(_STATES > 0, ((_STATES - 1) % (2 * _HALF + 1) - _HALF) * _STEP, 0)
+SEEN = np.where(_STATES > 0, (_STATES - 1) // (2 * _HALF + 1) + 1, 0)
+_OPPOSITE = np.where(_STATES > 0, (SEEN - 1) * (2 * _HALF + 1) + 1 + 2 * _HALF - (_STATES - 1) % (2 * _HALF + 1), 0)
+_USUAL_ODDS = np.arange(-3, 4) * 0.4  # states of the word's own frequency, which is always known
+#: How well a text's last words were foreseen, in levels.
+LATELY = 4
+CELLS = LATELY * 8 * 64 * 64
+_REFINE = 30.0
+
+
+def code_lengths(times: np.ndarray) -> np.ndarray:
+    """Bits of each symbol's Huffman code."""
+    n = len(times)
+    heap = [(int(t), i) for i, t in enumerate(times)]
+    heapify(heap)
+    above = np.zeros(2 * n - 1, np.int64)
+    for node in range(n, 2 * n - 1):
+        (a, i), (b, j) = heappop(heap), heappop(heap)
+        above[i] = above[j] = node
+        heappush(heap, (a + b, node))
+    depth = [0] * (2 * n - 1)
+    for node in range(2 * n - 3, -1, -1):
+        depth[node] = depth[above[node]] + 1
+    return np.array(depth[:n])
+
+
+def _state(came: np.ndarray, other: np.ndarray) -> np.ndarray:
+    level = np.clip(np.rint(np.log((came + _PRIOR) / (other + _PRIOR)) / _STEP), -_HALF, _HALF).astype(np.int64) + _HALF
+    seen = np.searchsorted([1, 2, 5], came + other, "right")
     return np.where(seen > 0, (seen - 1) * (2 * _HALF + 1) + level + 1, 0).astype(np.uint8)
 
 
 _FEW = 64
-_OF_FEW = _history(*np.divmod(np.arange(_FEW * _FEW), _FEW))
+_OF_FEW = _state(*np.divmod(np.arange(_FEW * _FEW), _FEW))
+
+
+def states(came: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """State of a predictor that saw the bit that came, and the other one, so many times."""
+    out = _OF_FEW[np.minimum(came, _FEW - 1) * _FEW + np.minimum(other, _FEW - 1)]
+    many = np.flatnonzero(np.maximum(came, other) >= _FEW)
+    out[many] = _state(came[many], other[many])
+    return out
 
 
-def histories(keys: np.ndarray, counts: np.ndarray, without: int = 0) -> np.ndarray:
-    """The history of each of a byte's 8 bits, seen from the bit it has, for sorted keys that end in the byte.
+def usual_states(came: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """State of the predictor that knows only how frequent words are."""
+    odds = np.log((came + _PRIOR) / (other + _PRIOR))
+    return (np.clip(np.rint(odds / 0.4), -3, 3) + 3).astype(np.uint8)
+
 
-    ``without`` is taken off the count of the byte itself.
+def branch_counts(group: np.ndarray, codes: np.ndarray, lengths: np.ndarray, times: np.ndarray, first: int):
+    """For each code bit from ``first`` on: the keys that have it, and how often it and the other bit came in their group.
+
+    Keys are sorted by group and code.
     """
-    out = np.empty((len(keys), 8), np.uint8)
-    inside = counts.astype(np.int64)
-    for bit in range(7, -1, -1) if len(keys) else ():
-        node = keys >> np.uint64(8 - bit)
-        edge = np.flatnonzero(np.append(True, node[1:] != node[:-1]))
-        size = np.diff(np.append(edge, len(keys)))
-        total = np.repeat(np.add.reduceat(counts, edge), size)
-        came, other = inside - without, total - inside
-        out[:, bit] = _OF_FEW[np.minimum(came, _FEW - 1) * _FEW + np.minimum(other, _FEW - 1)]
-        many = np.flatnonzero(np.maximum(came, other) >= _FEW)
-        out[many, bit] = _history(came[many], other[many])
+    if not len(codes):
+        return
+    shared = CODE_BITS - np.frexp((codes[1:] ^ codes[:-1]).astype(np.float64))[1]
+    shared = np.concatenate([[-1], np.where(group[1:] == group[:-1], shared, -1)]).astype(np.int8)
+    inside = times
+    for bit in range(int(lengths.max()) - 1, first - 1, -1):
+        edge = np.flatnonzero(shared < bit)
+        total = np.repeat(np.add.reduceat(times, edge), np.diff(np.append(edge, len(codes))))
+        own = np.flatnonzero(lengths > bit)
+        yield bit, own, inside[own], (total - inside)[own]
         inside = total
-    return out
 
 
-def _bits(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each bit: its value, and the bits known before it."""
-    turn = np.arange(8, dtype=np.uint16)
-    wide = symbols.astype(np.uint16)[:, None]
-    return (wide >> (7 - turn) & 1).astype(bool).ravel(), ((wide | 256) >> (8 - turn)).ravel().astype(np.int64)
-
-
-def _gate(states: np.ndarray) -> np.ndarray:
-    return SEEN[states[-2]] * 5 + SEEN[states[len(REACHES) - 1]]
-
-
-def _places(sums: np.ndarray, bits: np.ndarray, known: np.ndarray) -> np.ndarray:
-    odds = np.where(bits, sums, -sums)  # of a one
-    return known * STEPS + np.clip((odds * 1.5 + STEPS / 2).astype(np.int64), 0, STEPS - 1)
-
-
-class Mixer:
-    """Weights of the contexts and the last correction. What learners of separate texts found adds up."""
-
-    def __init__(self, found: np.ndarray | None = None) -> None:
-        self.weights = np.full((GATES, CONTEXTS), 1 / CONTEXTS)
-        self.trust = np.full(GATES, 1e-6)
-        self.outcomes = np.zeros((256 * STEPS, 2))
-        if found is not None:
-            cells = GATES * CONTEXTS
-            self.trust = found[cells : cells + GATES]
-            self.weights = found[:cells].reshape(GATES, -1) / self.trust[:, None]
-            self.outcomes = found[cells + GATES :].reshape(-1, 2)
-
-    def found(self) -> np.ndarray:
-        return np.concatenate([(self.weights * self.trust[:, None]).ravel(), self.trust, self.outcomes.ravel()])
-
-    def _sums(self, states: np.ndarray, gate: np.ndarray) -> np.ndarray:
-        """Mixed odds for the bits that came."""
-        total = np.zeros(len(gate), np.float32)
-        for k in range(CONTEXTS):
-            total += (self.weights[:, k, None] * ODDS).astype(np.float32).ravel().take(gate * 256 + states[k])
-        return np.clip(total, -20, 20)
-
-    def learn(self, symbols: np.ndarray, states: list[tuple[np.ndarray, np.ndarray]]) -> None:
-        """Follow the symbols; ``states`` has for each context the distinct histories and which of them each symbol has."""
-        for a in range(0, len(symbols), CHUNK):
-            own = np.stack([kinds[which[a : a + CHUNK]].ravel() for kinds, which in states])
-            bits, known = _bits(symbols[a : a + CHUNK])
-            gate = _gate(own)
-            sums = self._sums(own, gate)
-            miss = 1 / (1 + np.exp(sums))
-            odds = ODDS[own]
-            bend = np.bincount(gate, miss * (1 - miss) * np.einsum("ke,ke->e", odds, odds), GATES) + 1.0
-            for k in range(CONTEXTS):
-                self.weights[:, k] += 0.5 * np.bincount(gate, miss * odds[k], GATES) / bend
-            self.trust += np.bincount(gate, minlength=GATES)
-            self.outcomes += np.bincount(_places(sums, bits, known) * 2 + bits, minlength=self.outcomes.size).reshape(-1, 2)
-
-    def log10(self, symbols: np.ndarray, states: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-        """Log10 probability of each symbol."""
-        total = self.outcomes.sum(1)
-        usual, sure = (self.outcomes[:, 1] + 0.5) / (total + 1), 0.5 * total / (total + 50)
-        out = np.empty(len(symbols))
-        for a in range(0, len(symbols), CHUNK):
-            own = np.stack([kinds[which[a : a + CHUNK]].ravel() for kinds, which in states])
-            bits, known = _bits(symbols[a : a + CHUNK])
-            sums = self._sums(own, _gate(own))
-            place = _places(sums, bits, known)
-            chance = 1 / (1 + np.exp(-sums.astype(np.float64)))
-            chance += sure[place] * (np.where(bits, usual[place], 1 - usual[place]) - chance)
-            out[a : a + CHUNK] = np.log10(chance).reshape(-1, 8).sum(1)
-        return out
+def lately(foreseen: np.ndarray, begins: np.ndarray, reach: int = 8) -> np.ndarray:
+    """Level of how many of the last ``reach`` words before each one were foreseen; ``begins`` is the first word of its text."""
+    sums = np.append(0, np.cumsum(foreseen))
+    place = np.arange(len(foreseen))
+    return np.searchsorted([1, 4, reach], sums[place] - sums[np.maximum(begins, place - reach)], "right")
+
+
+def joint(usual: np.ndarray, one: np.ndarray, two: np.ndarray, level: np.ndarray | int = 0) -> np.ndarray:
+    """One number for the level and the states of all predictors of a bit."""
+    return (np.asarray(level, np.int32) << 15) | (usual.astype(np.int32) << 12) | (one.astype(np.int32) << 6) | two
+
+
+def log10_chances(times: np.ndarray) -> np.ndarray:
+    """Log10 probability of the bit that came in each joint state, learned from how often each occurred."""
+    cell = np.arange(CELLS)
+    level, usual, one, two = cell >> 15, np.minimum(cell >> 12 & 7, 6), cell >> 6 & 63, cell & 63
+    odds = np.stack([_USUAL_ODDS[usual], ODDS[one], ODDS[two]], 1)
+    gate = level * 16 + SEEN[one] * 4 + SEEN[two]
+    start = np.array([1.0, 0.5, 0.5])
+    weights = np.tile(start, (LATELY * 16, 1))
+    for g in np.unique(gate[times > 0]):
+        own = np.flatnonzero((gate == g) & (times > 0))
+        known, seen = odds[own], times[own]
+        for _ in range(20):
+            miss = 1 / (1 + np.exp(np.clip(known @ weights[g], -30, 30)))
+            slope = known.T @ (seen * miss) - (weights[g] - start)
+            weights[g] += np.clip(np.linalg.solve((known.T * (seen * miss * (1 - miss))) @ known + np.eye(3), slope), -0.5, 0.5)
+    chance = 1 / (1 + np.exp(-np.clip((weights[gate] * odds).sum(1), -30, 30)))
+    opposite = times[joint(6 - usual, _OPPOSITE[one], _OPPOSITE[two], level)]
+    return np.log10((times + _REFINE * chance) / (times + opposite + _REFINE))

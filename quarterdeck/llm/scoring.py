@@ -4,29 +4,41 @@ Tokens are lower-cased words and one end per text. Counts of all training
 tokens stay a distributed table. The most frequent ones, a fixed number, go to
 every task; only rare tokens are looked up by a join.
 
-The other model predicts every byte of the running text from the bytes and words
-before it. What it saw after each context is a distributed table as well.
+The other model predicts the bits of every word's code from the words before it.
+What followed each context is a distributed table as well.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterdeck.llm.arrays import GRAPH, Words, blocks, find_words
-from quarterdeck.llm.context_mixing import CONTEXTS, Mixer, contexts, histories, with_ends
+from quarterdeck.llm import context_mixing as cm
+from quarterdeck.llm.arrays import GRAPH, Words, blocks, find_words, mixed
 from quarterdeck.llm.tables import remainder, set_aside, settled
 from quarterdeck.sources.raw import read_raw
 
-#: Most frequent tokens that every task holds.
-FREQUENT = 1 << 18
+WORD_BITS = 18
+#: Most frequent tokens that every task holds. The rest, and tokens met only once, share one more code:
+#: how often those occur tells how likely a new word is.
+FREQUENT = (1 << WORD_BITS) - 1
 #: Text whose contexts are looked up together.
-TEXT_BYTES = 2 << 20
+TEXT_BYTES = 8 << 20
+#: Previous words told apart where the first bits of a code are predicted.
+SLOTS = 1 << 12
+#: Keys of the context table that one task holds, about.
+PART_KEYS = 2 << 20
+#: Tokens whose bits are looked at together.
+PIECE = 100_000
 END = 0  # the hash of an empty word
 
 
@@ -56,9 +68,52 @@ def token_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "token long, times long").groupBy("token").agg(F.sum("times").alias("times"))
 
 
-def _row(part: int, block: int, *values: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.array([part], pa.int32()), pa.array([block], pa.int64()), *(pa.array([v.tobytes()], pa.binary()) for v in values)], names=["part", "block", "a", "b", "c"])
+class Vocabulary(NamedTuple):
+    """Frequent tokens with their codes; numbers follow the order of the codes."""
+
+    hashes: np.ndarray  #: sorted
+    numbers: np.ndarray  #: of the sorted hashes
+    rare: int  #: number of all other tokens
+    codes: np.ndarray  #: by number, in the highest of ``CODE_BITS`` bits
+    lengths: np.ndarray
+    times: np.ndarray
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """Number of each token."""
+        if not len(self.hashes):
+            return np.full(len(hashes), self.rare)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == hashes, self.numbers[at], self.rare)
+
+
+def vocabulary(hashes: np.ndarray, times: np.ndarray, others: int) -> Vocabulary:
+    """Codes for tokens with sorted hashes, and one for all others, which occur ``others`` times."""
+    times = np.append(times, others + 1)
+    lengths = cm.code_lengths(times)
+    order = np.argsort(lengths, kind="stable")
+    numbers = np.empty(len(order), np.int64)
+    numbers[order] = np.arange(len(order))
+    width = np.int64(1) << (cm.CODE_BITS - lengths[order])
+    return Vocabulary(hashes, numbers[:-1], int(numbers[-1]), np.cumsum(width) - width, lengths[order], times[order])
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers as compressed planes of equal bytes."""
+    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+_KIND = "part int, block long, kind int, a binary, b binary"
+_TEXT = 2  # kind of a row that holds a block's tokens; 1 is added where they are learned from
+
+
+def _row(*values: int | bytes) -> pa.RecordBatch:
+    kinds = pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.binary()
+    return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds)], names=["part", "block", "kind", "a", "b"])
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -67,120 +122,209 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             yield tuple(c[i].as_py() for c in batch.columns)
 
 
-def _keys(context: np.ndarray, symbols: np.ndarray, bits: int) -> np.ndarray:
-    """Context and next symbol in one number: ``bits`` that select a part of the table, 32 more of the context's hash, the symbol."""
-    return context >> np.uint64(32 - bits) << np.uint64(8) | symbols
-
+def _before(own: np.ndarray, end: int) -> np.ndarray:
+    """The token before each one; texts begin after an end."""
+    return np.append(end, own[:-1])
 
-def _dealt(kind: int, block: int, keys: np.ndarray, counts: np.ndarray, bits: int) -> Iterator[pa.RecordBatch]:
-    """Sorted keys of one kind of context, a row for each part of the table they fall in."""
-    edges = np.append(np.searchsorted(keys, np.arange(1 << bits, dtype=np.uint64) << np.uint64(40)), len(keys))
-    for part in np.flatnonzero(np.diff(edges)).tolist():
-        own = slice(edges[part], edges[part + 1])
-        yield _row(kind << bits | part, block, (keys[own] >> np.uint64(8)).astype(np.uint32), keys[own].astype(np.uint8), counts[own].astype(np.uint32))
 
+def _slots(own: np.ndarray) -> np.ndarray:
+    """The most frequent words have a slot each, all others share the rest."""
+    half = SLOTS // 2
+    return np.where(own < half, own, half + own % half)
 
-def _joined(rows: list[tuple]) -> np.ndarray:
-    high, low = (np.frombuffer(b"".join(r[k] for r in rows), t).astype(np.uint64) for k, t in ((2, np.uint32), (3, np.uint8)))
-    return high << np.uint64(8) | low
 
+def _first_bits(texts: DataFrame, shared: Broadcast) -> np.ndarray:
+    """Log10 probability of a code's first bits, by their number, the slot of the word before and the bits."""
+    ways, rest = 1 << cm.TOP, cm.CODE_BITS - cm.TOP
 
-def mixed_scores(texts: DataFrame, training: DataFrame, tokens: int) -> DataFrame:
-    """``key, score`` for ``key, text``: log10 probability of every byte and the end, learned from the column ``text`` of ``training``.
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = shared.value
+        end = words.find(np.zeros(1, np.int64))[0]
+        times = np.zeros(SLOTS * ways, np.int64)
+        for batch in batches:
+            for block in blocks(batch.column("text"), TEXT_BYTES):
+                own = words.find(_with_ends(find_words(block, GRAPH)).hashes.view(np.int64))
+                times += np.bincount(_slots(_before(own, end)) * ways + (words.codes[own] >> rest), minlength=len(times))
+        cells = np.flatnonzero(times)
+        yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int32)), pa.array(times[cells])], names=["cell", "times"])
+
+    found = texts.select("text").mapInArrow(count, "cell int, times long").groupBy("cell").agg(F.sum("times").alias("times")).toArrow()
+    times = np.zeros(SLOTS * ways, np.int64)
+    times[found["cell"].to_numpy()] = found["times"].to_numpy()
+    words, states, cells = shared.value, [], np.zeros(cm.CELLS, np.int64)
+    for bit in range(cm.TOP):
+        came = times.reshape(SLOTS, 2 << bit, -1).sum(2)
+        other = came.reshape(SLOTS, -1, 2)[:, :, ::-1].reshape(SLOTS, -1)
+        usual = np.broadcast_to(cm.usual_states(came.sum(0), other.sum(0)), came.shape)
+        states.append(cm.joint(usual, cm.states(came.ravel(), other.ravel()).reshape(came.shape), np.zeros(1, np.int32)))
+        real = np.zeros(2 << bit, bool)  # codes that are not over yet
+        real[words.codes[words.lengths > bit] >> (cm.CODE_BITS - bit - 1)] = True
+        without = cm.joint(usual, cm.states(np.maximum(came - 1, 0).ravel(), other.ravel()).reshape(came.shape), np.zeros(1, np.int32))
+        cells += np.bincount(without.ravel(), (came * real).ravel(), cm.CELLS).astype(np.int64)
+    chances = cm.log10_chances(cells)
+    steps = [np.repeat(chances[own], ways // own.shape[1], axis=1) for own in states]
+    return np.cumsum([np.zeros((SLOTS, ways)), *steps], 0).astype(np.float32)
+
+
+def mixed_scores(texts: DataFrame, words: Vocabulary, tokens: int) -> DataFrame:
+    """``key, score`` for ``key, text, learned``: log10 probability of the codes of every text's tokens.
 
     What followed each context is a distributed table in parts by the context's
     hash; their number grows with ``tokens``, the training tokens. Blocks of text
-    send the contexts they need to the parts and get back what was seen there.
+    send their contexts to the parts and get back what was seen there. What follows
+    a context is counted by the text, so that a text that is learned from is no
+    evidence for itself once 1 is taken off, however often it repeats a phrase.
     """
-    bits = min(24, max(6, (tokens >> 22).bit_length()))
-
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mixer = Mixer()
-        for batch in batches:
-            for block in blocks(batch.column("text"), TEXT_BYTES):
-                symbols, begins = with_ends(block.data, block.offsets)
-                states = []
-                for kind, context in enumerate(contexts(symbols, begins)):
-                    keys, which, times = np.unique(_keys(context, symbols, bits), return_inverse=True, return_counts=True)
-                    states.append((histories(keys, times, without=1), which))
-                    yield from _dealt(kind, -1, keys, times, bits)
-                mixer.learn(symbols, states)
-        yield _row(-1, -1, mixer.found(), *[np.zeros(0)] * 2)
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    spark = texts.sparkSession
+    context = spark.sparkContext
+    shared = context.broadcast(words)
+    first = context.broadcast(_first_bits(texts.where("learned"), shared))
+    table = np.zeros((len(words.codes), max(1, int(words.lengths.max()))), np.uint8)
+    for bit, own, came, other in cm.branch_counts(np.zeros(len(words.codes)), words.codes, words.lengths, words.times, 0):
+        table[own, bit] = cm.usual_states(came, other)
+    usual = context.broadcast(table)
+    bits = max(4, (2 * tokens // PART_KEYS).bit_length())
+    spread = min(64 - WORD_BITS, max(bits + 8, tokens.bit_length() + 6))  # bits of a context's hash
+    low = np.uint64(spread + WORD_BITS - bits)  # key bits within a part
+    end = int(words.find(np.zeros(1, np.int64))[0])
+
+    def keys(own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens whose codes go on after the first bits; their keys after one word, then after two."""
+        one = _before(own, end)
+        two = np.where(one == end, end, _before(one, end))
+        long = np.flatnonzero(shared.value.lengths[own] > cm.TOP)
+        begin = shared.value.codes[own[long]] >> (cm.CODE_BITS - cm.TOP)
+        near = (one[long] << cm.TOP | begin) + 1
+        both = mixed(np.concatenate([near, (two[long] + 1) << (WORD_BITS + cm.TOP + 1) | near]).astype(np.uint64))
+        return long, both >> np.uint64(64 - spread) << np.uint64(WORD_BITS) | np.tile(own[long], 2).astype(np.uint64)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name = TaskContext.get().partitionId() << 32
         for batch in batches:
-            ids = batch.column("key").to_numpy()
-            for block in blocks(batch.column("text"), TEXT_BYTES):
-                yield _row(-1, 0, block.data, block.offsets, ids[block.first : block.first + len(block.offsets) - 1])
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, block, data, offsets, _ in _rows(batches):
-            symbols, begins = with_ends(np.frombuffer(data, np.uint8), np.frombuffer(offsets, np.int64))
-            for kind, context in enumerate(contexts(symbols, begins)):
-                keys = np.unique(_keys(context, symbols, bits))
-                yield from _dealt(kind, block, keys, np.zeros(0), bits)
+            for learned in (1, 0):
+                rows = batch.filter(pc.equal(batch.column("learned"), bool(learned)))
+                ids = rows.column("key").to_numpy()
+                for block in blocks(rows.column("text"), TEXT_BYTES):
+                    found = _with_ends(find_words(block, GRAPH))
+                    own = shared.value.find(found.hashes.view(np.int64))
+                    sizes = np.diff(found.rows)
+                    yield _row(name % (1 << bits), name, _TEXT + learned, _packed(own.astype(np.uint32)),
+                               _packed(np.concatenate([ids[block.first : block.first + len(sizes)], sizes])))
+                    long, wanted = keys(own)
+                    order = np.argsort(wanted, kind="stable")
+                    wanted, text = wanted[order], np.tile(np.repeat(np.arange(len(sizes)), sizes)[long], 2)[order]
+                    new = np.append(True, wanted[1:] != wanted[:-1])[: len(wanted)]
+                    again = np.append(False, ~new[1:] & (text[1:] == text[:-1]))[: len(wanted)]
+                    edges = np.flatnonzero(new)
+                    wanted, times = wanted[edges], np.add.reduceat(~again, edges, dtype=np.int64) if len(edges) else edges
+                    edges = np.append(np.searchsorted(wanted, np.arange(1 << bits, dtype=np.uint64) << low), len(wanted))
+                    for part in np.flatnonzero(np.diff(edges)).tolist():
+                        at = slice(edges[part], edges[part + 1])
+                        yield _row(part, name, learned, _packed(np.diff(wanted[at], prepend=np.uint64(part) << low)),
+                                   _packed(times[at].astype(np.uint32)) if learned else b"")
+                    name += 1
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes, lengths = shared.value.codes, shared.value.lengths
+        deep = max(1, int(lengths.max()) - cm.TOP)
         for part, group in groupby(_rows(batches), lambda r: r[0]):
-            rows = list(group)
-            asked = [r for r in rows if r[1] >= 0]
+            asked, wanted, times = [], [], []
+            for _, block, kind, a, b in group:
+                if kind >= _TEXT:
+                    yield _row(-1, block, kind, a, b)
+                    continue
+                asked.append((block, kind))
+                wanted.append(np.cumsum(_unpacked(a, np.uint64), dtype=np.uint64))
+                times.append(_unpacked(b, np.uint32) if kind else np.zeros(len(wanted[-1]), np.uint32))
             if not asked:
                 continue
-            seen = [r for r in rows if r[1] < 0]
-            wanted = _joined(asked)
-            keys = np.concatenate([_joined(seen), wanted])
-            times = np.concatenate([np.frombuffer(b"".join(r[4] for r in seen), np.uint32).astype(np.int64), np.zeros(len(wanted), np.int64)])
-            order = np.argsort(keys, kind="stable")
-            keys, times = keys[order], times[order]
-            edge = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-            keys, times = keys[edge], np.add.reduceat(times, edge)
-            found, at = histories(keys, times), 0
-            for _, block, _, own, _ in asked:
-                yield _row(part, block, found[np.searchsorted(keys, wanted[at : at + len(own)])], *[np.zeros(0)] * 2)
-                at += len(own)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, group in groupby(_rows(batches), lambda r: r[1]):
-            _, _, data, offsets, ids = next(group)
-            symbols, begins = with_ends(np.frombuffer(data, np.uint8), np.frombuffer(offsets, np.int64))
-            found: list[list[bytes]] = [[] for _ in range(CONTEXTS)]
-            for part, _, own, _, _ in group:
-                found[part >> bits].append(own)
-            states = [(np.frombuffer(b"".join(own), np.uint8).reshape(-1, 8), np.unique(_keys(context, symbols, bits), return_inverse=True)[1])
-                      for own, context in zip(found, contexts(symbols, begins))]
-            sums = np.add.reduceat(mixer.value.log10(symbols, states), begins)
-            yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(ids, np.int64)), pa.array(sums)], names=["key", "score"])
-
-    kind = "part int, block long, a binary, b binary, c binary"
-    learned = settled(training.select("text").mapInArrow(learn, kind))
-    small = [np.frombuffer(r.a, np.float64) for r in learned.where("part < 0").select("a").toLocalIterator()]
-    mixer = texts.sparkSession.sparkContext.broadcast(Mixer(np.sum(small, 0) if small else None))
-    packed = settled(texts.select("key", "text").mapInArrow(pack, kind)).withColumn("block", F.monotonically_increasing_id())
-    table = learned.where("part >= 0").unionByName(packed.mapInArrow(ask, kind))
-    answers = table.repartition(CONTEXTS << bits, "part").sortWithinPartitions("part").mapInArrow(answer, kind)
-    return packed.unionByName(answers).repartition("block").sortWithinPartitions("block", "part").mapInArrow(score, "key long, score double")
-
-
-def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
-    """Add what two models learned from ``training`` (column ``text``) say about each ``text`` of ``docs``.
+            merged, at = np.unique(np.concatenate(wanted), return_inverse=True)
+            sums = np.bincount(at, np.concatenate(times)).astype(np.int64)
+            own = (merged & np.uint64((1 << WORD_BITS) - 1)).astype(np.int64)
+            seen = np.zeros((2, len(merged), deep), np.uint8)
+            for bit, with_bit, came, other in cm.branch_counts(merged >> np.uint64(WORD_BITS), codes[own], lengths[own], sums, cm.TOP):
+                seen[0, with_bit, bit - cm.TOP] = cm.states(came, other)
+                seen[1, with_bit, bit - cm.TOP] = cm.states(np.maximum(came - 1, 0), other)
+            real = np.arange(deep) < (lengths[own] - cm.TOP)[:, None]
+            start = 0
+            for (block, kind), keys_of_block in zip(asked, wanted):
+                mine = at[start : start + len(keys_of_block)]
+                start += len(mine)
+                yield _row(part, block, kind, zstandard.compress(seen[kind][mine][real[mine]].tobytes(), 1), b"")
+
+    def situations(rows: Iterator[tuple]) -> Iterator[tuple]:
+        """For each block: whether it is learned from, its texts' ids and sizes, its tokens, and by pieces the joint state of each later bit."""
+        for _, group in groupby(rows, lambda r: r[1]):
+            _, _, kind, a, b = next(group)
+            own = _unpacked(a, np.uint32).astype(np.int64)
+            ids, sizes = _unpacked(b, np.int64).reshape(2, -1)
+            seen = np.frombuffer(b"".join(zstandard.decompress(r[3]) for r in group), np.uint8)
+            long, wanted = keys(own)
+            wanted, which = np.unique(wanted, return_inverse=True)
+            size = shared.value.lengths[(wanted & np.uint64((1 << WORD_BITS) - 1)).astype(np.int64)] - cm.TOP
+            one, two = (np.cumsum(size) - size)[which].reshape(2, -1)
+            foreseen = cm.ODDS[seen[two + shared.value.lengths[own[long]] - cm.TOP - 1]] > 0 if len(long) else np.zeros(0, bool)
+            level = cm.lately(foreseen, np.searchsorted(long, np.repeat(np.cumsum(sizes) - sizes, sizes)[long]))
+
+            def pieces(own=own, long=long, seen=seen, one=one, two=two, level=level) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+                for k in range(0, len(long), PIECE):
+                    tokens = long[k : k + PIECE]
+                    more = shared.value.lengths[own[tokens]] - cm.TOP
+                    begin = np.cumsum(more) - more
+                    turn = np.arange(more.sum()) - np.repeat(begin, more)
+                    width = usual.value.shape[1]
+                    yield tokens, begin, cm.joint(usual.value.ravel()[np.repeat(own[tokens] * width + cm.TOP, more) + turn],
+                                                  seen[np.repeat(one[k : k + PIECE], more) + turn], seen[np.repeat(two[k : k + PIECE], more) + turn],
+                                                  np.repeat(level[k : k + PIECE], more))
+
+            yield kind > _TEXT, ids, sizes, own, pieces()
+
+    def occurrences(rows: Iterator[tuple]) -> Iterator[np.ndarray]:
+        times = np.zeros(cm.CELLS, np.int64)
+        for learned, _, _, _, pieces in situations(rows):
+            for _, _, states in pieces if learned else ():
+                times += np.bincount(states, minlength=cm.CELLS)
+        yield times
+
+    def score(rows: Iterator[tuple]) -> Iterator[tuple[int, float]]:
+        for _, ids, sizes, own, pieces in situations(rows):
+            lengths, codes = shared.value.lengths[own], shared.value.codes[own]
+            logs = first.value[np.minimum(lengths, cm.TOP), _slots(_before(own, end)), codes >> (cm.CODE_BITS - cm.TOP)].astype(np.float64)
+            for tokens, begin, states in pieces:
+                logs[tokens] += np.add.reduceat(chances.value[states], begin)
+            yield from zip(ids.tolist(), np.add.reduceat(logs, np.cumsum(sizes) - sizes).tolist())
+
+    answers = texts.mapInArrow(send, _KIND).repartition(1 << bits, "part").sortWithinPartitions("part").mapInArrow(answer, _KIND)
+    # Both the weights and the scores need the answers; as an RDD they are shuffled once.
+    by_block = answers.repartition(max(8, tokens * 6 // TEXT_BYTES), "block").sortWithinPartitions("block", "part").rdd
+    times = by_block.mapPartitions(occurrences).treeReduce(np.add)
+    chances = context.broadcast(cm.log10_chances(times))
+    return spark.createDataFrame(by_block.mapPartitions(score), "key long, score double")
+
+
+def score_texts(docs: DataFrame, learned: str) -> DataFrame:
+    """Add what two models say about each ``text``, learned from the rows where the column ``learned`` is true.
 
     Words are runs of characters other than blanks and ASCII control breaks,
     lower-cased in A-Z; each text has an end token after them, so a null or empty
     text has one token. Added: ``n_tokens``, ``n_known`` (tokens met in training),
     ``train_tokens``, ``base_score`` (log10 probability by add-one word counts)
-    and ``score`` (of the text's bytes and its end, by mixed contexts). Columns of ``docs`` other than ``text``
+    and ``score`` (log10 probability by mixed contexts; a text that is learned from is
+    judged by all other occurrences). Columns of ``docs`` other than ``text``
     are kept; those named like added ones are replaced. With no training text
     every token is unknown.
     """
     added = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
-    docs, names = set_aside(docs.drop(*[c for c in docs.columns if c.lower() in added]))
+    docs, names = set_aside(docs.drop(*[c for c in docs.columns if c.lower() in added]), learned)
     kept = [c for c in docs.columns if c != "text"]
-    counts = settled(token_counts(training))
+    learns = F.coalesce(learned, F.lit(False))
+    counts = settled(token_counts(docs.where(learns)))
     total, kinds = counts.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
-    frequent = counts.orderBy(F.desc("times"), "token").limit(FREQUENT).toArrow()
+    frequent = counts.where("times > 1").orderBy(F.desc("times"), "token").limit(FREQUENT).toArrow()
     tokens, times = frequent["token"].to_numpy(), frequent["times"].to_numpy()
     order = np.argsort(tokens)
     shared = docs.sparkSession.sparkContext.broadcast((tokens[order], times[order]))
+    others, other_kinds = int(total - times.sum()), int(kinds - len(times))
 
     one = pa.struct([("n_tokens", pa.int64()), ("frequent", pa.int64()), ("common", pa.float64()), ("rare", pa.list_(pa.int64()))])
 
@@ -202,21 +346,26 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         return pa.concat_arrays(out) if out else pa.array([], one)
 
     text = F.coalesce("text", F.lit(""))
-    scores = mixed_scores(docs.select(F.xxhash64(text).alias("key"), text.alias("text")), training, total)
-    scores = scores.groupBy(F.col("key").alias("_of")).agg(F.min("score").alias("_score"))  # equal texts score alike
-    scored = settled(docs.select(*kept, F.xxhash64(text).alias("_key"), measure(text).alias("_found"))).withColumn("_row", F.monotonically_increasing_id())
+    key = F.xxhash64(text, learns)
+    scores = mixed_scores(docs.select(key.alias("key"), text.alias("text"), learns.alias("learned")), vocabulary(tokens[order], times[order], others), total)
+    scores = scores.groupBy(F.col("key").alias("_of")).agg(F.min("score").alias("_score"))  # of repeated texts, one
+    scored = settled(docs.select(*kept, key.alias("_key"), learns.cast("int").alias("_own"), measure(text).alias("_found")))
+    scored = scored.withColumn("_row", F.monotonically_increasing_id())
     rare = (
-        scored.select("_row", F.explode("_found.rare").alias("token")).join(counts, "token").groupBy("_row")
-        .agg(F.count("*").alias("_met"), F.sum(F.log10(F.col("times") + 1)).alias("_logs"))
+        scored.select("_row", "_own", F.explode("_found.rare").alias("token")).join(counts, "token").groupBy("_row")
+        .agg(F.count("*").alias("_met"), F.sum(F.log10(F.col("times") + 1)).alias("_logs"), F.sum(F.log10(F.col("times") + 1 - F.col("_own"))).alias("_others"))
     )
+    none = F.lit(0.0)
     return scored.join(rare, "_row", "left").join(scores, F.col("_key") == F.col("_of"), "left").select(
         *kept, "_found.n_tokens", (F.col("_found.frequent") + F.coalesce("_met", F.lit(0))).alias("n_known"), F.lit(int(total)).cast("long").alias("train_tokens"),
-        (F.col("_found.common") + F.coalesce("_logs", F.lit(0.0)) - F.col("_found.n_tokens") * float(np.log10(total + kinds + 1))).alias("base_score"),
-        F.col("_score").alias("score")).withColumnsRenamed(names)
+        (F.col("_found.common") + F.coalesce("_logs", none) - F.col("_found.n_tokens") * float(np.log10(total + kinds + 1))).alias("base_score"),
+        # a rare word: the code that all share, then its part of them
+        (F.col("_score") + F.coalesce("_others", none) - F.size("_found.rare") * float(np.log10(others + other_kinds + 1))).alias("score"),
+    ).withColumnsRenamed(names)
 
 
 def document_scores(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Log10 probability of every document, learned from six of seven folds."""
     held_out = F.coalesce(remainder("doc_id", 7) == 2, F.lit(False))
-    docs = read_raw(spark, raw_dir, "documents").select("doc_id", held_out.alias("held_out"), "text")
-    return score_texts(docs, docs.where("not held_out").select("text")).select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    docs = read_raw(spark, raw_dir, "documents").select("doc_id", held_out.alias("held_out"), (~held_out).alias("learned"), "text")
+    return score_texts(docs, "learned").select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -1,13 +1,17 @@
 """Corpus operators against brute-force versions, on small texts made up for the tests."""
 
+import math
 import random
 import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from corpus_pipeline import cut_repeated_passages
+from quarterdeck.llm.context_mixing import branch_counts
 from quarterdeck.llm.decontaminate import find_benchmark
 from quarterdeck.llm.fingerprints import fingerprint, likeness
 from quarterdeck.llm.graph import components
@@ -18,7 +22,7 @@ from quarterdeck.llm.ngram_join import near_duplicates
 from quarterdeck.llm.passages import cut_repeated_words
 from quarterdeck.llm.quality import fit_quality, quality_score
 from quarterdeck.llm.repeats import cut_repeats
-from quarterdeck.llm.scoring import score_texts
+from quarterdeck.llm.scoring import score_texts, vocabulary
 from quarterdeck.llm.token_files import count_tokens, read_token_files
 
 rng = random.Random(5)
@@ -106,12 +110,48 @@ def test_benchmark_hits_match_scanned_windows(spark, docs):
 
 def test_word_scores_match_counts(docs):
     seen = Counter(w for t in TEXTS for w in [*(t or "").lower().split(), None])
-    for row in score_texts(docs, docs.select("text")).collect():
+    for row in score_texts(docs.withColumn("learned", F.lit(True)), "learned").collect():
         tokens = [*(TEXTS[row.doc_id] or "").lower().split(), None]
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(tokens), len(tokens), sum(seen.values()))
         assert row.score < 0
 
 
+def test_word_scores_of_texts_not_learned_from(spark):
+    texts = ["a b b c", "B c\td", None, "", "a new word b", "x y z"]
+    rows = [(i, t, i < 3) for i, t in enumerate(texts)] + [(6, "x x x x", None)]
+    words = {i: [*(t or "").lower().split(), None] for i, t, _ in rows}
+    seen = Counter(w for i in range(3) for w in words[i])
+    total = sum(seen.values())
+    for row in score_texts(spark.createDataFrame(rows, "doc_id int, text string, learned boolean"), "learned").collect():
+        tokens = words[row.doc_id]
+        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(tokens), sum(seen[w] > 0 for w in tokens), total)
+        assert row.base_score == pytest.approx(sum(math.log10((seen[w] + 1) / (total + len(seen) + 1)) for w in tokens))
+        assert row.score < 0
+
+
+def test_scores_do_not_depend_on_how_texts_are_stored(spark):
+    docs = spark.createDataFrame([(i, prose(50), i % 5 > 0) for i in range(120)], "doc_id int, text string, learned boolean")
+    one, many = ({r.doc_id: r.score for r in score_texts(docs.repartition(n, "doc_id"), "learned").collect()} for n in (1, 7))
+    assert one == pytest.approx(many)
+    assert {r.score for r in score_texts(docs.withColumn("learned", F.lit(False)), "learned").collect()} == {0.0}  # nothing learned, nothing told apart
+    assert not score_texts(docs.limit(0), "learned").count()
+
+
+def test_counts_of_code_bits_match_a_loop():
+    times = np.array([50, 20, 9, 9, 4, 3, 1, 1])
+    words = vocabulary(np.arange(8), times, 2)
+    texts = ["".join(str(c >> 51 - b & 1) for b in range(n)) for c, n in zip(words.codes.tolist(), words.lengths)]
+    assert not any(a != b and b.startswith(a) for a in texts for b in texts)
+    group = np.repeat([0, 1], [9, 4])
+    own = np.append(np.arange(9), [1, 3, 4, 8])
+    seen = np.arange(1, 14)
+    for bit, keys, came, other in branch_counts(group, words.codes[own], words.lengths[own], seen, 0):
+        for k, a, b in zip(keys, came, other):
+            near = [(texts[w], n) for g, w, n in zip(group, own, seen) if g == group[k] and texts[w][:bit] == texts[own[k]][:bit]]
+            assert a == sum(n for t, n in near if t[bit] == texts[own[k]][bit])
+            assert a + b == sum(n for _, n in near)
+
+
 def test_benchmark_items_without_id_count_as_hits(spark):
     docs = spark.createDataFrame([(PASSAGE,)], "text string")
     items = spark.createDataFrame([(None, " ".join(PASSAGE.split()[5:30])), (7, " ".join(PASSAGE.split()[40:60]))], "item_id int, text string")
@@ -123,15 +163,13 @@ def test_scores_follow_the_order_of_words(spark):
     learned = [" ".join(LEXICON[(7 * i + k) % 400] for k in range(60)) for i in range(200)]
     text = learned[11]
     shuffled = " ".join(random.Random(1).sample(text.split(), 60))
-    rows = spark.createDataFrame([(0, text), (1, shuffled), (2, text)], "doc_id int, text string")
-    got = {r.doc_id: r for r in score_texts(rows, spark.createDataFrame([(t,) for t in learned], "text string")).collect()}
+    rows = [(0, text, False), (1, shuffled, False), (2, text, False)] + [(None, t, True) for t in learned]
+    got = {r.doc_id: r for r in score_texts(spark.createDataFrame(rows, "doc_id int, text string, learned boolean"), "learned").collect()}
     assert got[0].base_score == pytest.approx(got[1].base_score)
     assert got[0].score == got[2].score > got[1].score / 3
 
 
 def test_token_files_across_blocks(spark):
-    import numpy as np
-
     ids = [5, 6, 0, 0, 7, 8, 9, 10, 0, 3]
     blocks = [("f", k, np.array(ids[k * 3 : k * 3 + 3], "<u2").tobytes()) for k in range(4)] + [("g", 0, None)]
     got = count_tokens(spark.createDataFrame(blocks, "file string, block long, data binary"), 0).orderBy("document").collect()
@@ -139,8 +177,6 @@ def test_token_files_across_blocks(spark):
 
 
 def test_token_files_are_read_in_ranges(spark, tmp_path):
-    import numpy as np
-
     np.array([5, 6, 0, 0, 7, 8, 9, 10, 0, 3], "<u2").tofile(tmp_path / "some ids")
     (tmp_path / "empty").touch()
     blocks = read_token_files(spark, str(tmp_path), size=7)
@@ -202,7 +238,7 @@ def test_columns_named_like_helpers_are_kept(spark):
     texts = [BASE, f"{PASSAGE} x", f"y {PASSAGE}", None]
     docs = spark.createDataFrame([(i, t, "s", i, 7, 10 * i, "own") for i, t in enumerate(texts)],
                                  "doc_id long, text string, source string, size long, _key int, _text int, _slice string")
-    for result in (cut_repeats(docs), cut_repeated_words(docs), score_texts(docs, docs.select("text")), mix_sources(docs)):
+    for result in (cut_repeats(docs), cut_repeated_words(docs), score_texts(docs.withColumn("learned", F.lit(True)), "learned"), mix_sources(docs)):
         assert {(r.doc_id, r._key, r._text, r._slice) for r in result.collect()} == {(i, 7, 10 * i, "own") for i in range(4)}
         assert not {c for c in result.columns if c.startswith("_")} - {"_key", "_text", "_slice"}
 

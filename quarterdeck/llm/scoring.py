@@ -122,6 +122,21 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             yield tuple(c[i].as_py() for c in batch.columns)
 
 
+def _numbered(texts: pa.Array, words: Vocabulary) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Whole texts of about ``TEXT_BYTES`` together: row of the first, their tokens' numbers, and how many each has."""
+    first, held, own, sizes = 0, 0, [], []
+    for block in blocks(texts, 1 << 20):
+        found = _with_ends(find_words(block, GRAPH))
+        own.append(words.find(found.hashes.view(np.int64)).astype(np.int32))
+        sizes.append(np.diff(found.rows))
+        held += len(block.data)
+        if held >= TEXT_BYTES:
+            yield first, np.concatenate(own).astype(np.int64), np.concatenate(sizes)
+            first, held, own, sizes = block.first + len(sizes[-1]), 0, [], []
+    if own:
+        yield first, np.concatenate(own).astype(np.int64), np.concatenate(sizes)
+
+
 def _before(own: np.ndarray, end: int) -> np.ndarray:
     """The token before each one; texts begin after an end."""
     return np.append(end, own[:-1])
@@ -142,8 +157,7 @@ def _first_bits(texts: DataFrame, shared: Broadcast) -> np.ndarray:
         end = words.find(np.zeros(1, np.int64))[0]
         times = np.zeros(SLOTS * ways, np.int64)
         for batch in batches:
-            for block in blocks(batch.column("text"), TEXT_BYTES):
-                own = words.find(_with_ends(find_words(block, GRAPH)).hashes.view(np.int64))
+            for _, own, _ in _numbered(batch.column("text"), words):
                 times += np.bincount(_slots(_before(own, end)) * ways + (words.codes[own] >> rest), minlength=len(times))
         cells = np.flatnonzero(times)
         yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int32)), pa.array(times[cells])], names=["cell", "times"])
@@ -204,12 +218,9 @@ def mixed_scores(texts: DataFrame, words: Vocabulary, tokens: int) -> DataFrame:
             for learned in (1, 0):
                 rows = batch.filter(pc.equal(batch.column("learned"), bool(learned)))
                 ids = rows.column("key").to_numpy()
-                for block in blocks(rows.column("text"), TEXT_BYTES):
-                    found = _with_ends(find_words(block, GRAPH))
-                    own = shared.value.find(found.hashes.view(np.int64))
-                    sizes = np.diff(found.rows)
+                for begin, own, sizes in _numbered(rows.column("text"), shared.value):
                     yield _row(name % (1 << bits), name, _TEXT + learned, _packed(own.astype(np.uint32)),
-                               _packed(np.concatenate([ids[block.first : block.first + len(sizes)], sizes])))
+                               _packed(np.concatenate([ids[begin : begin + len(sizes)], sizes])))
                     long, wanted = keys(own)
                     order = np.argsort(wanted, kind="stable")
                     wanted, text = wanted[order], np.tile(np.repeat(np.arange(len(sizes)), sizes)[long], 2)[order]
@@ -332,7 +343,7 @@ def score_texts(docs: DataFrame, learned: str) -> DataFrame:
     def measure(texts: pa.Array) -> pa.Array:
         known, often = shared.value
         out = []
-        for block in blocks(texts, 8 << 20):
+        for block in blocks(texts, 2 << 20):
             words = _with_ends(find_words(block, GRAPH))
             own, which = np.unique(words.hashes.view(np.int64), return_inverse=True)
             near = np.minimum(np.searchsorted(known, own), max(0, len(known) - 1))

@@ -32,11 +32,11 @@ WORD_BITS = 18
 #: how often those occur tells how likely a new word is.
 FREQUENT = (1 << WORD_BITS) - 1
 #: Text whose contexts are looked up together.
-TEXT_BYTES = 8 << 20
+TEXT_BYTES = 4 << 20
 #: Previous words told apart where the first bits of a code are predicted.
 SLOTS = 1 << 12
 #: Keys of the context table that one task holds, about.
-PART_KEYS = 2 << 20
+PART_KEYS = 1 << 20
 #: Tokens whose bits are looked at together.
 PIECE = 100_000
 END = 0  # the hash of an empty word

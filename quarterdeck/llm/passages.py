@@ -1,48 +1,29 @@
 """Cut runs of words that occur more than once in a corpus.
 
 A word goes if a run of ``words`` words that covers it also starts anywhere
-else. Each run has an anchor: the 16 words in it with the smallest hash, which
-all copies of the run share. Only runs whose anchor occurs again are compared.
+else. Repeated runs are found as repeated strings whose symbols are words.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterdeck.llm.arrays import GRAPH, Words, blocks, find_words, window_hashes
-from quarterdeck.llm.tables import set_aside, settled
+from quarterdeck.llm.arrays import GRAPH, Block, blocks, find_words
+from quarterdeck.llm.repeats import Symbols, repeated_strings
+from quarterdeck.llm.tables import set_aside
+
 
-ANCHOR = 16
-#: Most runs that are looked up in every task because very many texts share them.
-MOST_HOT = 10_000
+def _word_hashes(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    found = find_words(block, GRAPH)
+    return found.hashes, found.rows
 
 
-def _anchors(found: Words, words: int) -> tuple[np.ndarray, ...]:
-    """Groups of consecutive runs with one anchor in one place: text number, first and last run's first word, the anchor's hash."""
-    grams = window_hashes(found.hashes, min(ANCHOR, words))
-    starts = len(found.hashes) - words + 1
-    if starts <= 0:
-        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
-    best = grams >> np.uint64(32) << np.uint64(32) | np.arange(len(grams), dtype=np.uint64)
-    span, done = len(grams) - starts + 1, 1
-    while done < span:  # minimum over ``span`` places, by doubling
-        step = min(done, span - done)
-        best = np.minimum(best[:-step], best[step:])
-        done += step
-    place = (best & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    at = np.arange(starts)
-    text = np.searchsorted(found.rows, at, "right") - 1
-    inside = np.flatnonzero(at + words <= found.rows[text + 1])
-    place, text = place[inside], text[inside]
-    new = np.append(True, (place[1:] != place[:-1]) | (text[1:] != text[:-1]))[: len(place)]
-    head = np.flatnonzero(new)
-    last = np.append(head[1:], len(place))[: len(head)] - 1
-    return text[head], inside[head], inside[last], grams[place[head]]
+def word_symbols(length: int) -> Symbols:
+    """Words as symbols, with anchors and steps that fit into runs of ``length`` words."""
+    return Symbols(_word_hashes, anchor=min(16, length), step=min(8, length - min(16, length) + 1), outside=(1 << 64) - 1)
 
 
 def cut_repeated_words(docs: DataFrame, words: int = 51, text: str = "text", as_name: str = "cut") -> DataFrame:
@@ -57,36 +38,19 @@ def cut_repeated_words(docs: DataFrame, words: int = 51, text: str = "text", as_
     docs, names = set_aside(docs.drop(as_name), text)
     docs = docs.withColumn("_text", F.coalesce(F.col(text), F.lit(""))).withColumn("_key", F.xxhash64("_text"))
 
-    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch.column("_key").to_numpy()
-            for block in blocks(batch.column("_text")):
-                found = find_words(block, GRAPH)
-                row, first, last, anchor = _anchors(found, words)
-                base = found.rows[row]
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (keys[block.first + row], first - base, last - base, anchor.view(np.int64))], names=["key", "first", "last", "anchor"])
-
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, groups = batch.column("_key").to_numpy(), batch.column("groups")
-            for block in blocks(batch.column("_text")):
-                found = find_words(block, GRAPH)
-                own = groups.slice(block.first, len(block.offsets) - 1)
-                row = np.repeat(np.arange(len(own)), np.diff(own.offsets.to_numpy()))
-                first, last = (own.flatten().field(c).to_numpy() + found.rows[row] for c in ("first", "last"))
-                size = last - first + 1
-                at = np.arange(size.sum()) + np.repeat(first - np.cumsum(size) + size, size)
-                row = np.repeat(row, size)
-                hashes = window_hashes(found.hashes, words)[at]
-                begin, end = found.starts[at] - block.offsets[row], found.ends[at + words - 1] - block.offsets[row]
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (hashes.view(np.int64), keys[block.first + row], begin, end)], names=["run", "key", "begin", "end"])
-
     @F.arrow_udf("struct<n_spans: bigint, kept: string>")
-    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    def cut(texts: pa.Array, starts: pa.Array) -> pa.Array:
         out = []
-        for one, own in zip(texts, spans):
-            data, parts, kept_to, n = one.as_py().encode(), [], 0, 0
-            for begin, end in sorted((r["begin"], r["end"]) for r in own.as_py() or ()):
+        for one, own in zip(texts, starts):
+            runs = sorted((r["first"], r["last"]) for r in own.as_py() or ())
+            if not runs:
+                out.append({"n_spans": 0, "kept": one.as_py()})
+                continue
+            (block,) = blocks(pa.array([one.as_py()]))
+            found = find_words(block, GRAPH)
+            data, parts, kept_to, n = block.data.tobytes(), [], 0, 0
+            for first, last in runs:
+                begin, end = found.starts[first], found.ends[last + words - 1]
                 if begin > kept_to or not n:
                     parts.append(data[kept_to:begin])
                     n += 1
@@ -94,14 +58,5 @@ def cut_repeated_words(docs: DataFrame, words: int = 51, text: str = "text", as_
             out.append({"n_spans": n, "kept": b"".join([*parts, data[kept_to:]]).decode()})
         return pa.array(out, pa.struct([("n_spans", pa.int64()), ("kept", pa.string())]))
 
-    groups = docs.select("_key", "_text").mapInArrow(anchors, "key long, first long, last long, anchor long")  # cheaper to find twice than to store
-    again = groups.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor")
-    open_groups = groups.join(again, "anchor").select("key", "first", "last").distinct().groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("groups"))
-    near = docs.select("_key", "_text").join(open_groups, F.col("_key") == F.col("key")).select("_key", "_text", "groups")
-    found = settled(near.mapInArrow(runs, "run long, key long, begin long, end long"))
-    repeated = found.groupBy("run").agg(F.count("*").alias("times")).where("times > 1")
-    often = found.count() // MOST_HOT  # so many rows each that at most MOST_HOT runs have more
-    hot = F.broadcast(repeated.where(F.col("times") > often).select("run"))
-    others = found.join(hot, "run", "left_anti").join(repeated.where(F.col("times") <= often).select("run"), "run")
-    spans = found.join(hot, "run").unionByName(others).select("key", "begin", "end").distinct().groupBy(F.col("key").alias("_of")).agg(F.collect_list(F.struct("begin", "end")).alias("_spans"))
-    return docs.join(spans, F.col("_key") == F.col("_of"), "left").withColumn(as_name, cut("_text", "_spans")).drop("_text", "_key", "_of", "_spans").withColumnsRenamed(names)
+    starts = repeated_strings(docs, words, word_symbols(words))
+    return docs.join(starts, F.col("_key") == F.col("_of"), "left").withColumn(as_name, cut("_text", "_starts")).drop("_text", "_key", "_of", "_starts").withColumnsRenamed(names)

@@ -19,9 +19,9 @@ from quarterdeck.llm.language import detect_language, train
 from quarterdeck.llm.licenses import find_licenses
 from quarterdeck.llm.mixing import mix_sources
 from quarterdeck.llm.ngram_join import near_duplicates
-from quarterdeck.llm.passages import cut_repeated_words
+from quarterdeck.llm.passages import cut_repeated_words, word_symbols
 from quarterdeck.llm.quality import fit_quality, quality_score
-from quarterdeck.llm.repeats import cut_repeats
+from quarterdeck.llm.repeats import cut_repeats, repeated_strings
 from quarterdeck.llm.scoring import score_texts, vocabulary
 from quarterdeck.llm.token_files import count_tokens, read_token_files
 
@@ -95,6 +95,17 @@ def test_pipeline_cuts_every_repeated_run_of_over_50_words(spark):
         assert row.n_chars == len(row.text or "")
 
 
+@pytest.mark.parametrize("length", [1, 3, 20])
+def test_repeated_strings_of_words_match_counted_runs(spark, length):
+    texts = ["a b c d", "B c  d e", "", prose(3), *[f"{prose(9)} {PASSAGE[:300]} {prose(5, ['x', 'y'])}" for _ in range(3)], "x y " * 30]
+    lower = {i: t.lower().split() for i, t in enumerate(texts)}
+    times = Counter(tuple(ws[i : i + length]) for ws in lower.values() for i in range(len(ws) - length + 1))
+    rows = spark.createDataFrame([(t, i) for i, t in enumerate(texts)], "_text string, _key long")
+    got = {r._of: {k for run in r._starts for k in range(run["first"], run["last"] + 1)} for r in repeated_strings(rows, length, word_symbols(length)).collect()}
+    want = {key: {i for i in range(len(ws) - length + 1) if times[tuple(ws[i : i + length])] > 1} for key, ws in lower.items()}
+    assert got == {key: starts for key, starts in want.items() if starts}
+
+
 def test_benchmark_hits_match_scanned_windows(spark, docs):
     items = [(1, " ".join(PASSAGE.split()[5:30])), (2, "one"), (3, None), (4, "")]
     found = {r.doc_id: r.f for r in find_benchmark(docs, spark.createDataFrame(items, "item_id int, text string"), as_name="f").select("doc_id", "f").collect()}

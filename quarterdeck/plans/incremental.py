@@ -102,14 +102,20 @@ def batch_order(raw: DataFrame) -> list[str]:
 
 
 def apply_batches(layers: IncrementalLayers, raw: DataFrame, at_once: int = 8) -> None:
-    """Merge every not-yet-merged batch of ``raw``, in ingest order, up to ``at_once`` in a step.
+    """Merge every not-yet-merged batch of ``raw``, in ingest order, ``at_once`` or more in a step.
 
-    A step of several batches gives the same layers as one step for each.
+    A step of several batches gives the same layers as one step for each. As a
+    step rewrites the stored rows of the banks it touches, it takes up to three
+    times as many batches as are merged already. So a long backlog needs few
+    steps, and the rows they rewrite stay in proportion to it.
     """
     done = layers.merged()
     new = [b for b in batch_order(raw) if b not in done]
-    for k in range(0, len(new), at_once):
-        layers.merge(raw.filter(F.col("batch_id").isin(new[k : k + at_once])), new[k : k + at_once])
+    merged = len(done)
+    while new:
+        step, new = new[: max(at_once, 3 * merged)], new[max(at_once, 3 * merged) :]
+        layers.merge(raw.filter(F.col("batch_id").isin(step)), step)
+        merged += len(step)
 
 
 def silver_incremental_merge(spark: SparkSession, raw_dir: str, store: TableStore | None = None) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarterdeck.operators.conform import conform
 from quarterdeck.operators.dedup import keep_latest
 from quarterdeck.operators.panel import gold_metrics
 from quarterdeck.plans.medallion import SILVER_FLAGGED_COLUMNS, run_store, build_silver, filings
@@ -67,8 +68,8 @@ class IncrementalLayers:
 
     def merge(self, raw_batch: DataFrame, batch_ids: list[str]) -> None:
         """Merge raw filings; ``batch_ids`` names the ingest batches that are whole with them."""
-        incoming = build_silver(raw_batch).withColumn("bucket", cert_bucket())
-        touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
+        incoming = build_silver(raw_batch)
+        touched = [r.bucket for r in conform(raw_batch).select(cert_bucket().alias("bucket")).distinct().collect()]
         if touched:
             current = self.store.read("silver").filter(F.col("bucket").isin(touched))
             merged = merge_silver(current, incoming).withColumn("bucket", cert_bucket())

@@ -5,8 +5,10 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from quarterdeck.plans.incremental import _raw_schema
+from quarterdeck.plans.medallion import run_store
 from quarterdeck.session import new_run_dir
-from quarterdeck.streaming import files
+from quarterdeck.streaming import files, filings
 
 
 def _land(root: Path, rel: str, lines):
@@ -41,3 +43,18 @@ def test_ndjson_stream_loads_each_file_once(spark):
     _land(root, "failures/failures_20240102T000000Z.json", [json.dumps({"data": {"CERT": 1}})])
     recs, _ = run_once()
     assert recs.count() == 4
+
+
+def test_bank_counts_keep_their_state_on_disk(spark):
+    run = new_run_dir(spark, "test_counts")
+    # Made-up filings for the test.
+    raw = spark.createDataFrame([("20230331", 1), ("20230331", 1), ("20230331", 2)], "REPDTE string, CERT long")
+    raw = spark.createDataFrame([], _raw_schema()).unionByName(raw, allowMissingColumns=True)
+    raw.write.parquet(f"{run}/in")
+    store = run_store(spark, "test_counts")
+    started = filings.bank_counts(spark.readStream.schema(raw.schema).parquet(f"{run}/in"), store, f"{run}/ck")
+    for query in started:
+        query.awaitTermination()
+        assert all("rocksdbGetCount" in s["customMetrics"] for s in query.recentProgress[0]["stateOperators"])
+    assert [(r.rows, r.banks) for r in filings.current_bank_counts(store).collect()] == [(3, 2)]
+    assert spark.conf.get(filings.STATE_STORE, None) in (None, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")

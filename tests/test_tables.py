@@ -1,6 +1,7 @@
 """Stored layers: round trips, whole-table replacement, schema modes, views."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,3 +54,13 @@ def test_properties_and_comment(spark):
     store.write(spark.createDataFrame([(1,)], "k int"), "t", comment="A table", properties={"quality": "gold"})
     assert store.properties("t")["quality"] == "gold"
     assert store.comment("t") == "A table"
+
+
+def test_partitions_are_replaced_from_themselves_in_one_write(spark):
+    store = run_store(spark, "test_replace")
+    store.write(spark.range(6).selectExpr("id", "id % 3 AS part"), "t", ["part"])
+    doubled = store.read("t").filter("part < 2").selectExpr("id * 10 AS id", "part")
+    store.overwrite_partitions(doubled, "t", count=False)
+    assert sorted((r.part, r.id) for r in store.read("t").collect()) == [(0, 0), (0, 30), (1, 10), (1, 40), (2, 2), (2, 5)]
+    assert not list(Path(store.root.removeprefix("file:")).glob("t/_staged*"))
+    assert store.overwrite_partitions(doubled, "t") == 4

@@ -48,16 +48,20 @@ def ingest_pages(
     ensure_epoch_table(store, "page_candidates", CANDIDATE_SCHEMA)
 
     def load(batch: DataFrame, epoch: int) -> None:
-        accepted = pages.accepted_pages(batch)
-        recs = pages.page_records(batch, accepted)
-        recs = recs.join(accepted.select("run_id", "page_offset", "request_id"), ["run_id", "page_offset"])
-        write_epoch(
-            store,
-            recs.select("request_id", "run_id", "endpoint", "page_offset", "item_no",
-                        F.to_json("rec").alias("record")),
-            "page_records", epoch,
-        )
-        write_epoch(store, accepted.select(*CANDIDATE_SCHEMA.fieldNames()), "page_candidates", epoch)
+        # One small row per page, kept so that the bodies are parsed once to find it.
+        accepted = pages.accepted_pages(batch).persist()
+        try:
+            recs = pages.page_records(batch, accepted)
+            recs = recs.join(accepted.select("run_id", "page_offset", "request_id"), ["run_id", "page_offset"])
+            write_epoch(
+                store,
+                recs.select("request_id", "run_id", "endpoint", "page_offset", "item_no",
+                            F.to_json("rec").alias("record")),
+                "page_records", epoch,
+            )
+            write_epoch(store, accepted.select(*CANDIDATE_SCHEMA.fieldNames()), "page_candidates", epoch)
+        finally:
+            accepted.unpersist()
 
     writer = responses.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
     return _start(writer, available_now)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quarterdeck.plans.incremental import _raw_schema
 from quarterdeck.plans.medallion import run_store
 from quarterdeck.session import new_run_dir
-from quarterdeck.streaming import files, filings
+from quarterdeck.streaming import files, filings, pages
 
 
 def _land(root: Path, rel: str, lines):
@@ -58,3 +58,17 @@ def test_bank_counts_keep_their_state_on_disk(spark):
         assert all("rocksdbGetCount" in s["customMetrics"] for s in query.recentProgress[0]["stateOperators"])
     assert [(r.rows, r.banks) for r in filings.current_bank_counts(store).collect()] == [(3, 2)]
     assert spark.conf.get(filings.STATE_STORE, None) in (None, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
+
+
+def test_responses_are_read_twice_at_most(spark):
+    run = new_run_dir(spark, "test_pages")
+    # Made-up responses for the test: the second attempt at a page replaces the first.
+    rows = [(i, "r", "history", 0, 2, 200, i, json.dumps({"data": [{"data": {"ID": i}}]})) for i in (1, 2)]
+    columns = "request_id long, run_id string, endpoint string, page_offset long, page_limit int, status int, attempt int, body string"
+    responses = spark.createDataFrame(rows, columns).withColumn("fetched_at", F.timestamp_seconds("request_id"))
+    responses.write.parquet(f"{run}/in")
+    store = run_store(spark, "test_pages")
+    query = pages.ingest_pages(spark.readStream.schema(responses.schema).parquet(f"{run}/in"), store, f"{run}/ck")
+    query.awaitTermination()
+    assert [r.record for r in pages.current_page_records(store).collect()] == ['{"ID":2}']
+    assert sum(p["numInputRows"] for p in query.recentProgress) <= 2 * len(rows)

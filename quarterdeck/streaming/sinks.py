@@ -23,7 +23,7 @@ def write_epoch(store: TableStore, df: DataFrame, name: str, epoch: int) -> None
     sink is exactly-once. A replay has the same rows, so an empty batch has
     nothing to clear.
     """
-    store.overwrite_partitions(df.withColumn(EPOCH, F.lit(epoch).cast("long")), name, count=False)
+    store.overwrite_partitions(df.withColumn(EPOCH, F.lit(epoch).cast("long")), name, count=False, rebalance=False)
 
 
 def read_epochs(store: TableStore, name: str) -> DataFrame:

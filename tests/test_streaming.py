@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quarterdeck.plans.incremental import _raw_schema
 from quarterdeck.plans.medallion import run_store
 from quarterdeck.session import new_run_dir
-from quarterdeck.streaming import files, filings, pages
+from quarterdeck.streaming import files, filings, pages, sinks
 
 
 def _land(root: Path, rel: str, lines):
@@ -72,3 +72,13 @@ def test_responses_are_read_twice_at_most(spark):
     query.awaitTermination()
     assert [r.record for r in pages.current_page_records(store).collect()] == ['{"ID":2}']
     assert sum(p["numInputRows"] for p in query.recentProgress) <= 2 * len(rows)
+
+
+def test_a_micro_batch_is_written_by_the_tasks_that_hold_it(spark):
+    store = run_store(spark, "test_epochs")
+    rows = spark.range(0, 40, 1, 4)
+    sinks.ensure_epoch_table(store, "t", rows.schema)
+    for _ in range(2):  # a repeated attempt replaces the first
+        sinks.write_epoch(store, rows, "t", 7)
+    assert sinks.read_epochs(store, "t").count() == 40
+    assert len(store.read("t").inputFiles()) == 4

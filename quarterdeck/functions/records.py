@@ -25,13 +25,13 @@ def parse_json_value(text: Column | str, kind: str | None = None) -> Column:
     """Parse text holding exactly one JSON value into a VARIANT, NULL if it does not.
 
     ``kind`` may be ``"object"`` or ``"array"`` to also require that kind. The
-    parser skips what follows a first value, so the text must also parse as the
-    only element of an array and as the value of a field.
+    parser skips what follows a first value, so the text must parse as the only
+    element of an array, which is the value returned, and as the value of a field.
     """
     text = _col(text)
-    parsed = F.try_parse_json(text)
-    alone = F.size(elements(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))) == 1
-    ok = alone & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull() & parsed.isNotNull()
+    alone = elements(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
+    parsed = F.get(alone, F.lit(0))
+    ok = (F.size(alone) == 1) & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
     if kind == "object":
         ok &= is_object(parsed)
     elif kind == "array":

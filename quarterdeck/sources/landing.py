@@ -35,7 +35,7 @@ def path_parts(df: DataFrame) -> DataFrame:
 
 
 def _is_blank(line: Column) -> Column:
-    return F.regexp_replace(line, r"\s", "") == ""
+    return ~line.rlike(r"\S")
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
@@ -178,6 +178,34 @@ def field_drift(lines: DataFrame) -> DataFrame:
     )
 
 
+def judged_files(lines: DataFrame, style: str = "arrays") -> DataFrame:
+    """Per file of one style: ``file_path``, its number of ``bad_lines`` and ``loaded_at``, when its records landed."""
+    parsed = parsed_lines(lines.select("file_path", "line", "landed_at")).filter(F.col("style") == style)
+    holds = F.when(F.col("style") == "arrays", F.size(elements("value")) > 0).otherwise(F.col("value").isNotNull())
+    return parsed.groupBy("file_path").agg(
+        F.count_if(~F.col("blank") & F.col("value").isNull()).alias("bad_lines"),
+        F.max(F.when(holds, F.col("landed_at"))).alias("loaded_at"),
+    )
+
+
+def rejected_files(files: DataFrame) -> DataFrame:
+    """Those of the ``judged_files`` that have bad lines."""
+    return files.filter("bad_lines > 0").select("file_path", "bad_lines")
+
+
+def file_documents(lines: DataFrame, files: DataFrame, style: str = "arrays") -> DataFrame:
+    """Documents of the ``judged_files`` without bad lines; all their lines parse, so none is judged again."""
+    good = files.filter("bad_lines = 0").select("file_path", "loaded_at")
+    value = F.try_parse_json("line")
+    items = elements(value) if style == "arrays" else F.when(value.isNotNull(), F.array(value))
+    return (
+        path_parts(lines.drop("landed_at")).filter(F.col("style") == style).join(good, "file_path")
+        .select("dataset", F.col("file_name").alias("source_file"), "line_no", F.posexplode(items).alias("item_no", "rec"), "loaded_at")
+        .withColumns({"item_no": F.col("item_no").cast("int"), "raw_data": F.to_json("rec")})
+        .select("dataset", "source_file", "line_no", "item_no", "raw_data", "loaded_at")
+    )
+
+
 def documents(lines: DataFrame, style: str = "arrays") -> tuple[DataFrame, DataFrame]:
     """``(documents, rejected)`` for files of one style.
 
@@ -186,19 +214,8 @@ def documents(lines: DataFrame, style: str = "arrays") -> tuple[DataFrame, DataF
     loaded_at (the file's landing time). A file with any bad line yields no
     documents and one rejected row with its bad-line count.
     """
-    parsed = parsed_lines(lines).filter(F.col("style") == style)
-    rejected = bad_files(parsed)
-    recs = records(parsed, whole_files_only=True, envelope=False)
-    landed = recs.groupBy("file_path").agg(F.max("landed_at").alias("file_landed_at"))
-    docs = recs.join(landed, "file_path").select(
-        "dataset",
-        F.col("file_name").alias("source_file"),
-        "line_no",
-        "item_no",
-        F.to_json("rec").alias("raw_data"),
-        F.col("file_landed_at").alias("loaded_at"),
-    )
-    return docs, rejected
+    files = judged_files(lines, style)
+    return file_documents(lines, files, style), rejected_files(files)
 
 
 def text_lines(raw: DataFrame) -> DataFrame:

@@ -73,9 +73,14 @@ def load_documents_stream(
     stream = landed_file_stream(spark, arrays_root, max_files, "landing/arrays")
 
     def load(batch: DataFrame, epoch: int) -> None:
-        docs, rejected = landing.documents(landing.number_lines(batch), style="arrays")
-        write_epoch(store, docs.select(*DOCUMENT_COLUMNS), "documents", epoch)
-        write_epoch(store, rejected, "rejected_files", epoch)
+        # One small row per file, kept so that the lines are judged once.
+        files = landing.judged_files(batch).persist()
+        try:
+            docs = landing.file_documents(landing.number_lines(batch), files)
+            write_epoch(store, docs.select(*DOCUMENT_COLUMNS), "documents", epoch)
+            write_epoch(store, landing.rejected_files(files), "rejected_files", epoch)
+        finally:
+            files.unpersist()
 
     writer = stream.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
     return _start(writer, available_now)

@@ -74,6 +74,23 @@ def test_responses_are_read_twice_at_most(spark):
     assert sum(p["numInputRows"] for p in query.recentProgress) <= 2 * len(rows)
 
 
+def test_landed_files_are_read_three_times_at_most(spark):
+    run = new_run_dir(spark, "test_documents")
+    root = Path(run) / "landing" / "arrays"
+    # Made-up landed files for the test, one with a truncated line.
+    _land(root, "history/history_20240101T000000Z.json", ['[{"ID": 1}, {"ID": 2}]', " ", "[]", "[null]"])
+    _land(root, "history/history_20240102T000000Z.json", ['[{"ID": 3}]', '[{"ID": 4'])
+    store = run_store(spark, "test_documents")
+    query = files.load_documents_stream(spark, str(root), store, f"{run}/ck")
+    query.awaitTermination()
+    got = sorted((r.source_file, r.line_no, r.item_no, r.raw_data) for r in files.loaded_documents(store).collect())
+    name = "history_20240101T000000Z.json"
+    assert got == [(name, 1, 0, '{"ID":1}'), (name, 1, 1, '{"ID":2}'), (name, 4, 0, "null")]
+    rejected = sinks.read_epochs(store, "rejected_files").collect()
+    assert [(r.file_path, r.bad_lines) for r in rejected] == [("landing/arrays/history/history_20240102T000000Z.json", 1)]
+    assert sum(p["numInputRows"] for p in query.recentProgress) <= 3 * 6
+
+
 def test_a_micro_batch_is_written_by_the_tasks_that_hold_it(spark):
     store = run_store(spark, "test_epochs")
     rows = spark.range(0, 40, 1, 4)

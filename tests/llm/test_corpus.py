@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import cut_repeated_passages
+from quarterdeck.llm import arrays
 from quarterdeck.llm.context_mixing import branch_counts
 from quarterdeck.llm.decontaminate import find_benchmark
 from quarterdeck.llm.fingerprints import fingerprint, likeness
@@ -170,6 +171,26 @@ def test_benchmark_items_without_id_count_as_hits(spark):
     assert (found.n_hit, found.items) == (45, ["7"])
 
 
+def test_scoring_reads_texts_three_times_at_most(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def text(n):
+        read.add(1)
+        return f"some words of text number {n}"
+
+    docs = spark.range(40).select("id", text("id").alias("text"), (F.col("id") % 4 > 0).alias("learned"))
+    assert len(score_texts(docs, "learned").collect()) == 40
+    assert read.value <= 3 * 40
+
+
+def test_powers_are_kept_for_the_length_needed(monkeypatch):
+    monkeypatch.setattr(arrays, "_powers", (np.ones(1, np.uint64), np.ones(1, np.uint64)))
+    up, down = arrays.power_tables(1000)
+    assert 1000 <= len(up) < 2000
+    assert (up * down == 1).all()
+
+
 def test_scores_follow_the_order_of_words(spark):
     learned = [" ".join(LEXICON[(7 * i + k) % 400] for k in range(60)) for i in range(200)]
     text = learned[11]

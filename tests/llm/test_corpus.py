@@ -23,7 +23,7 @@ from quarterdeck.llm.ngram_join import near_duplicates
 from quarterdeck.llm.passages import cut_repeated_words, word_symbols
 from quarterdeck.llm.quality import fit_quality, quality_score
 from quarterdeck.llm.repeats import cut_repeats, repeated_strings
-from quarterdeck.llm.scoring import score_texts, vocabulary
+from quarterdeck.llm.scoring import carrier, score_texts, vocabulary
 from quarterdeck.llm.token_files import count_tokens, read_token_files
 
 rng = random.Random(5)
@@ -184,6 +184,36 @@ def test_scoring_reads_texts_three_times_at_most(spark):
     assert read.value <= 3 * 40
 
 
+def test_python_workers_of_scoring_are_those_of_sql_steps(spark, monkeypatch):
+    """RDD steps would start workers of their own, which hold memory beside the others."""
+    def refuse(*_):
+        raise AssertionError("an RDD of Python rows")
+
+    docs = spark.createDataFrame([(i, prose(30), i % 5 > 0) for i in range(40)], "doc_id int, text string, learned boolean")
+    monkeypatch.setattr(type(docs), "rdd", property(refuse))
+    assert len(score_texts(docs, "learned").collect()) == 40
+
+
+@pytest.mark.parametrize("width", [8, 51, 60, 64])
+@pytest.mark.parametrize("size", [0, 1, 5000])
+def test_stable_order_matches_argsort(width, size):
+    keys = np.random.default_rng(3).integers(0, 1 << width, size, np.uint64) if width < 64 else np.random.default_rng(3).integers(0, 1 << 63, size, np.uint64) * np.uint64(2)
+    keys = np.append(keys, keys[::2])
+    assert (arrays.stable_order(keys, width) == np.argsort(keys, kind="stable")).all()
+
+
+@pytest.mark.parametrize("size", [0, 1, 3000])
+def test_look_up_matches_searchsorted(size):
+    hashes = np.random.default_rng(4).integers(-(1 << 63), (1 << 63) - 1, 2 * size + 5, np.int64)
+    known = np.sort(np.append(hashes[:size], np.arange(min(size, 9))))
+    assert (arrays.look_up(known, arrays.first_places(known), hashes) == np.searchsorted(known, hashes)).all()
+
+
+def test_tokens_of_first_blocks_travel_with_many_parts():
+    parts = [carrier((task << 32) + block, 256) for task in range(32) for block in range(6)]
+    assert max(Counter(parts).values()) <= 6
+
+
 def test_powers_are_kept_for_the_length_needed(monkeypatch):
     monkeypatch.setattr(arrays, "_powers", (np.ones(1, np.uint64), np.ones(1, np.uint64)))
     up, down = arrays.power_tables(1000)
